@@ -136,7 +136,11 @@ def merge_average(
     merges, most = [], int(own.sum()) - keep
     while queue and len(merges) < most:
         length, a, b = heapq.heappop(queue)
-        if graph.of[a].get(b) != length or length > min(ceiling[a], ceiling[b]):
+        if graph.of[a].get(b) != length:
+            continue
+        if length > min(ceiling[a], ceiling[b]):
+            # This link has to wait, and so do all longer links of both its ends.
+            ceiling[a], ceiling[b] = min(ceiling[a], length), min(ceiling[b], length)
             continue
         kept, gone = (a, b) if len(graph.of[a]) >= len(graph.of[b]) else (b, a)
         merges.append(Merge(kept, gone, int(sizes[kept]), int(sizes[gone]), length))

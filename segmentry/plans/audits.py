@@ -136,3 +136,6 @@ def geolocation_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_city_agrees": "sum(if(kind = 'city' AND confirmed, count, 0))",
     }
     return aggregate(claimed.join(known.selectExpr("*", "true AS confirmed"), keys, "left"), ["customer_state"], measures)
+
+
+JOBS = (source_profile, source_key_audit, time_parse_report, merge_fanout_report, geolocation_redundancy)

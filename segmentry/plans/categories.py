@@ -33,3 +33,6 @@ def category_component_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     component = first_component(mixes)
     log.info("The first component explains a share of %s of the variance", component.explained_ratio)
     return component.score(mixes)
+
+
+JOBS = (category_shares, category_component_loadings, category_component_scores)

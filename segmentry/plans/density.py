@@ -48,3 +48,6 @@ def approx_dbscan_segments(
     """Group a very dense customer base on the weighted features, allowing the radius a share of slack."""
     labels = approximate_dbscan(customer_points(spark, data_dir, WEIGHTED), radius, slack, MIN_POINTS)
     return labels.selectExpr(f"id AS {CUSTOMER}", "segment")
+
+
+JOBS = (dbscan_segments, dbscan_radius_sweep, approx_dbscan_segments)

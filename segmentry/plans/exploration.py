@@ -92,3 +92,6 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     dates = small_table(spark, zip(months), "months int").selectExpr("months", f"{calendar.ref_date} AS ref_date")
     return dates.join(aggregate(calendar.spread(periods), ["months"], counts), "months", "left").fillna(0)
+
+
+JOBS = (correlation_report, feature_histograms, feature_drift, approx_feature_quantiles, approx_active_customers)

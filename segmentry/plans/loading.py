@@ -122,3 +122,6 @@ def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     store_initial_orders(orders, shop.table("shop_orders"))
     merge_export_lines(orders, shop.table("order_export_lines"))
     return orders.read().drop("source_line")
+
+
+JOBS = (load_csv_sources, merged_orders, merged_csv_handover, ingest_order_exports, upsert_orders)

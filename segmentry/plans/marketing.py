@@ -72,3 +72,6 @@ def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate(persons.join(waits, CUSTOMER, "left"), ["n_orders"], measures).selectExpr(
         "n_orders", "n_persons", "n_persons / sum(n_persons) OVER () AS person_share", "mean_days_to_second"
     )
+
+
+JOBS = (payment_type_counts, rfm_cell_summary, rfm_migration, repeat_customers)

@@ -51,3 +51,6 @@ def scaled_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled.join(base, CUSTOMER, "left").selectExpr(
         "months", f"{calendar.ref_date} AS ref_date", CUSTOMER, "coalesce(in_base, false) AS in_base", *FEATURES
     )
+
+
+JOBS = (scaled_features, weighted_features, robust_scaled_features, feature_snapshots, scaled_snapshots)

@@ -28,6 +28,9 @@ from segmentry.sources.shop import Shop
 from segmentry.sources.storage import OutputFolder, checkpoint
 from segmentry.sources.versioned import AppendTable
 
+# Where no customer has a purchase time, recency is 0 for want of anything better, but nobody is a recent buyer.
+_RECENCY_SCORE = f"if(longest_idle IS NULL, 1, {scores.recency_score(features.RECENCY)})"
+
 
 def _named(expressions: Mapping[str, str]) -> Iterator[str]:
     return (f"{sql} AS {name}" for name, sql in expressions.items())
@@ -60,7 +63,7 @@ def scored_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
         "recency",
         "frequency",
         "monetary_max",
-        f"if(longest_idle IS NULL, 1, {scores.recency_score('recency')}) AS recency_score",
+        f"{_RECENCY_SCORE} AS recency_score",
         f"{scores.frequency_score('frequency')} AS frequency_score",
         f"{scores.monetary_score('monetary_max')} AS monetary_score",
     )
@@ -110,7 +113,9 @@ def wrangle_customers(spark: SparkSession, data_dir: str, output_dir: str | None
 
     def write_customers() -> DataFrame:
         totals = totals_of(shop, purchases(shop, keep_idle_customers=True))
-        return output.write("customers", features.score_rfm(features.derive_features(totals, monetary="max")))
+        table = features.derive_features(totals, monetary="max", keep=(f"{_RECENCY_SCORE} AS recency_score",))
+        scored = features.score_rfm(table).withColumn("recency", table.recency_score.cast("double"))
+        return output.write("customers", scored.drop("recency_score"))
 
     return side_by_side(spark, write_customers, lambda: output.write("merged_orders", merge_orders(shop)))[0]
 
@@ -188,3 +193,19 @@ def refresh_customer_features(spark: SparkSession, data_dir: str, output_dir: st
         change = f"CASE WHEN first_purchase > {since} THEN 'new' WHEN last_purchase > {since} THEN 'bought_again' ELSE 'idle' END"
         store(version, f"purchased > {since}", change)
     return table.read_version(table.versions()[-1])
+
+
+JOBS = (
+    rfm_values,
+    rfm_scores,
+    products_per_order,
+    typical_product,
+    review_scores,
+    payment_shares,
+    wrangle_customers,
+    customer_features,
+    features_as_of,
+    features_a_year_ago,
+    customer_features_binned,
+    refresh_customer_features,
+)

@@ -93,3 +93,6 @@ def stream_segment_assignment(
 
     catch_up(arriving(shop, "shop_orders").writeStream.foreachBatch(score), output, "live_segments")
     return segments.read()
+
+
+JOBS = (stream_merged_orders, stream_rfm, stream_segment_assignment)

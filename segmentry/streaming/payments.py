@@ -35,3 +35,6 @@ def stream_payment_totals(spark: SparkSession, data_dir: str, output_dir: str |
 
     catch_up(totals.writeStream.outputMode("update").foreachBatch(upsert), output, "payment_totals")
     return table.read()
+
+
+JOBS = (stream_payment_totals,)

@@ -43,3 +43,6 @@ def stream_order_reviews(spark: SparkSession, data_dir: str, output_dir: str | N
     path = output.path("matched_reviews")
     catch_up(matches.writeStream.format("parquet").option("path", path), output, "matched_reviews")
     return spark.read.schema(matches.schema).parquet(path)
+
+
+JOBS = (stream_order_reviews,)
