@@ -122,24 +122,35 @@ class PointIndex:
             gaps = box_gap(queries[group].min(axis=0), queries[group].max(axis=0), self._low, self._high)
             yield group, rows, gaps, _PRODUCT_ERROR * (rows[:, -2].max() + self._extent)
 
+    def _first_look(self, rows: np.ndarray, gaps: np.ndarray, error: float, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The few leaves closest to a group of queries, and the radius within which each has ``count`` of theirs."""
+        by_gap = np.argsort(gaps, kind="stable")
+        closest = by_gap[: np.searchsorted(np.cumsum(self._sizes[by_gap]), count + 2 * _LEAF_SIZE) + 1]
+        if self._sizes[closest].sum() < count:
+            return closest, np.full(len(rows), np.inf)
+        squared = np.partition(rows @ self._targets[self._members(closest)].T, count - 1)[:, count - 1]
+        return closest, np.sqrt(squared + error) + TOLERANCE
+
+    def sure_radius(self, count: int) -> np.ndarray:
+        """For each of the index's own points, a radius that certainly holds ``count`` of them, or infinity."""
+        radius = np.empty(len(self.points))
+        for group, *search in self._query_groups(self.points):
+            radius[group] = self._first_look(*search, count)[1]
+        return radius
+
     def nearest(
         self, queries: np.ndarray, count: int, within: np.ndarray | float = np.inf, slack: float = 0.0
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each query's ``count`` nearest points no farther than ``within``, as (query, point, distance).
 
-        The result is ordered by query, rounded distance and the point's position. With ``slack``, boxes that
-        could improve on the farthest neighbour by less than a factor of ``1 + slack`` are not opened.
+        The result is ordered by query, rounded distance and the point's position. With ``slack``, boxes are
+        opened only if they are nearer than the search radius by a factor of ``1 + slack``.
         """
         within = np.broadcast_to(within, len(queries))
         found = []
         for group, rows, gaps, error in self._query_groups(queries):
-            radius = within[group]
-            by_gap = np.argsort(gaps, kind="stable")
-            closest = by_gap[: np.searchsorted(np.cumsum(self._sizes[by_gap]), count + 2 * _LEAF_SIZE) + 1]
-            if self._sizes[closest].sum() >= count:
-                farthest = np.partition(rows @ self._targets[self._members(closest)].T, count - 1)[:, count - 1]
-                radius = np.minimum(radius, np.sqrt(farthest + error))
-            radius = radius + TOLERANCE
+            closest, radius = self._first_look(rows, gaps, error, count)
+            radius = np.minimum(radius, within[group]) + TOLERANCE
 
             near = np.flatnonzero(gaps <= radius.max())
             spots = queries[group, None]

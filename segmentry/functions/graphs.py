@@ -10,6 +10,7 @@ import numpy as np
 # A sweep of Ward merges takes at most this share of the clusters, cheapest first. Merging all mutually
 # nearest pairs at once would run ahead of cheaper links that those very merges create.
 _SWEEP_SHARE = 0.08
+_MANY_LINKS = 128
 
 
 class Links(NamedTuple):
@@ -96,20 +97,38 @@ class _AverageLinks:
         self.of = defaultdict(dict)
         for a, b, length in zip(*(part.tolist() for part in links)):
             self.of[a][b] = self.of[b][a] = length
-
-    def apply(self, merge: Merge) -> Iterable[int]:
-        """Carry out a merge and return the neighbours whose link to the kept cluster is new or changed."""
-        kept, moved = self.of[merge.kept], self.of.pop(merge.gone, {})
-        kept.pop(merge.gone, None)
-        moved.pop(merge.kept, None)
+        # Clusters with many links keep them in a heap too, whose outdated entries are skipped when they surface.
+        self._heaps = {}
+
+    def shortest(self, cluster: int) -> tuple[float, int]:
+        """The length and the far end of a cluster's shortest link."""
+        links = self.of[cluster]
+        if cluster not in self._heaps:
+            if len(links) < _MANY_LINKS:
+                return min(zip(links.values(), links))
+            self._heaps[cluster] = sorted(zip(links.values(), links))
+        heap = self._heaps[cluster]
+        while links.get(heap[0][1]) != heap[0][0]:
+            heapq.heappop(heap)
+        return heap[0]
+
+    def apply(self, merge: Merge) -> None:
+        kept, gone, heaps = merge.kept, merge.gone, self._heaps
+        ours, moved = self.of[kept], self.of.pop(gone, {})
+        ours.pop(gone, None)
+        moved.pop(kept, None)
+        heaps.pop(gone, None)
         share = merge.gone_size / (merge.kept_size + merge.gone_size)
         for other, length in moved.items():
-            if other in kept:
-                length = kept[other] + (length - kept[other]) * share
+            if other in ours:
+                length = ours[other] + (length - ours[other]) * share
             theirs = self.of[other]
-            del theirs[merge.gone]
-            kept[other] = theirs[merge.kept] = length
-        return moved
+            del theirs[gone]
+            ours[other] = theirs[kept] = length
+            if kept in heaps:
+                heapq.heappush(heaps[kept], (length, other))
+            if other in heaps:
+                heapq.heappush(heaps[other], (length, kept))
 
     def to_links(self) -> Links:
         rows = [(a, b, length) for a, others in self.of.items() for b, length in others.items() if a < b]
@@ -124,6 +143,7 @@ def merge_average(
 
     Merges in other tasks change the links that lead there, but an average never falls below the shortest link
     that went into it. A cluster may therefore merge up to the length of its members' shortest outside link.
+    Its centre stays at one of its members, which is enough to place it in a cell.
     """
     ceiling = np.where(own, np.inf, -1.0)
     for inner, outer in ((links.a, links.b), (links.b, links.a)):
@@ -131,24 +151,28 @@ def merge_average(
     ceiling = ceiling.tolist()
 
     graph = _AverageLinks(links)
-    queue = [(length, a, b) for a, others in graph.of.items() for b, length in others.items() if a < b]
-    heapq.heapify(queue)
-    merges, most = [], int(own.sum()) - keep
+    # Links only lengthen, so an entry is at worst too early, and is then queued again.
+    queue = sorted((graph.shortest(a)[0], a) for a in graph.of if own[a])
+    merges, most, size = [], int(own.sum()) - keep, sizes.tolist()
     while queue and len(merges) < most:
-        length, a, b = heapq.heappop(queue)
-        if graph.of[a].get(b) != length:
-            continue
-        if length > min(ceiling[a], ceiling[b]):
-            # This link has to wait, and so do all longer links of both its ends.
-            ceiling[a], ceiling[b] = min(ceiling[a], length), min(ceiling[b], length)
+        queued, a = heapq.heappop(queue)
+        if not graph.of.get(a):
             continue
-        kept, gone = (a, b) if len(graph.of[a]) >= len(graph.of[b]) else (b, a)
-        merges.append(Merge(kept, gone, int(sizes[kept]), int(sizes[gone]), length))
-        sizes[kept] += sizes[gone]
-        centres[kept] += (centres[gone] - centres[kept]) * (sizes[gone] / sizes[kept])
-        ceiling[kept] = min(ceiling[a], ceiling[b])
-        for other in graph.apply(merges[-1]):
-            heapq.heappush(queue, (graph.of[kept][other], kept, other))
+        length, b = graph.shortest(a)
+        if length > queued:
+            heapq.heappush(queue, (length, a))
+        elif length > min(ceiling[a], ceiling[b]):
+            # This link has to wait for a later pass, and so does every cluster that prefers this one.
+            ceiling[a] = -1.0
+        else:
+            kept, gone = (a, b) if len(graph.of[a]) >= len(graph.of[b]) else (b, a)
+            merges.append(Merge(kept, gone, size[kept], size[gone], length))
+            graph.apply(merges[-1])
+            size[kept] += size[gone]
+            ceiling[kept] = min(ceiling[a], ceiling[b])
+            if kept == a:
+                heapq.heappush(queue, (length, a))
+    sizes[:] = size
     return merges, graph.to_links()
 
 

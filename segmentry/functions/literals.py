@@ -1,6 +1,6 @@
 """Putting a handful of computed values back into a query."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +25,12 @@ def lookup(key: str | None, values: Mapping) -> str:
     """The value listed for the row's key. Without a key, the only value there is."""
     if key is None or not values:
         return literal(next(iter(values.values()), None))
-    entries = ", ".join(f"{literal(name)}, {literal(value)}" for name, value in values.items())
-    return f"map({entries})[{key}]"
+    cases = " ".join(f"WHEN {literal(name)} THEN {literal(value)}" for name, value in values.items())
+    return f"(CASE {key} {cases} END)"
+
+
+def is_one_of(column: str, values: Collection) -> str:
+    return f"{column} IN ({', '.join(map(literal, values))})" if values else "false"
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

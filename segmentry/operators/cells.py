@@ -8,7 +8,7 @@ depends on the size of a cell alone.
 import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -21,15 +21,20 @@ from pyspark.sql.types import StructType
 from segmentry.functions.arrays import groups, matrix
 from segmentry.functions.geometry import TOLERANCE, SplitTree, box_gap
 from segmentry.operators.aggregates import aggregate
+from segmentry.operators.joins import skew_join
 from segmentry.operators.points import Points, chance, with_computed
 from segmentry.sources.storage import checkpoint
 
 SMALLEST_CELL = 2048
 LARGEST_CELL = 32_768
-# Cells grow rather than exceed about this number, which bounds the sample and the boxes sent to every task.
+# Cells grow rather than exceed about this number, which bounds the cuts and boxes sent to every task.
 MAX_CELLS = 32_768
-_SAMPLE_PER_CELL = 32
-_POINTS_PER_TASK = 65_536
+_SAMPLE_PER_CELL = 256
+_MAX_SAMPLE = 1_000_000
+_POINTS_PER_TASK = 16_384
+
+# Equal points are recognised by a 128-bit fingerprint, which sorts and joins much faster than an array of floats.
+SITE_KEY = ("fingerprint_high", "fingerprint_low")
 
 
 @dataclass(frozen=True)
@@ -53,46 +58,59 @@ class Boxes:
                 yield box, reaching
 
 
+def with_site_key(frame: DataFrame) -> DataFrame:
+    return frame.selectExpr("*", *(f"xxhash64({half}, set_id, vec) AS {name}" for half, name in enumerate(SITE_KEY)))
+
+
 @dataclass(frozen=True)
 class Cells:
-    """Checkpointed rows with a ``cell`` number, which is unique across sets."""
+    """Checkpointed ``rows`` with a ``cell`` number that is unique across sets, and the tasks to spread them on."""
 
+    points: Points
     rows: DataFrame
-    dimensions: int
     partitions: int
 
     @classmethod
-    def split(cls, points: Points, size: int | None = None, seed: int | None = None) -> "Cells":
-        """Assign cells by cutting a sample. Equal points share a cell, so collapse large groups of them first."""
+    def split(cls, points: Points, rows: DataFrame, size: int | None = None, seed: int | None = None) -> "Cells":
+        """Cut a sample of the points into cells of up to about ``size``, and place the given rows in them.
+
+        Equal rows share a cell, so ``rows`` should hold each distinct point only once or a few times.
+        """
         size = size or min(max(points.total // 12, SMALLEST_CELL), LARGEST_CELL)
         size = max(size, points.total // MAX_CELLS)
-        per_cell = min(_SAMPLE_PER_CELL * (8 if points.total < 1024 * size else 1), size)
-        sample = points.frame.where(f"{chance('vec', seed or 0)} < {per_cell / size}").select("set_id", "vec").toArrow()
+        share = min(_SAMPLE_PER_CELL / size, _MAX_SAMPLE / max(points.total, 1), 1.0)
+        sample = points.frame.where(f"{chance('id', seed or 0)} < {share}").select("set_id", "vec").toArrow()
         spots = matrix(sample["vec"]) if sample.num_rows else np.empty((0, points.dimensions))
 
         trees, first_cell, n_cells = {}, {}, 0
         for set_id in sorted(points.sizes):
             own = np.unique(spots[np.asarray(sample["set_id"]) == set_id], axis=0)
-            trees[set_id], first_cell[set_id] = SplitTree(own, per_cell, seed), n_cells
+            trees[set_id], first_cell[set_id] = SplitTree(own, round(share * size), seed), n_cells
             n_cells += trees[set_id].n_leaves
 
         def locate(set_id, vectors):
             return [(first_cell[set_id] + trees[set_id].locate(vectors)).astype(np.int32)]
 
-        cores = points.frame.sparkSession.sparkContext.defaultParallelism
+        cores = rows.sparkSession.sparkContext.defaultParallelism
         partitions = max(min(n_cells, max(cores, math.ceil(points.total / _POINTS_PER_TASK))), 1)
-        return cls(checkpoint(with_computed(points.frame, "cell int", locate)), points.dimensions, partitions)
+        return cls(points, checkpoint(with_computed(rows, "cell int", locate)), partitions)
 
     @classmethod
     def of_distinct(cls, points: Points) -> "Cells":
-        """Cells of the distinct points, each with a ``site`` number, its ``weight`` and its ``first_id``."""
-        sites = aggregate(points.frame, ["set_id", "vec"], {"weight": "count(*)", "first_id": "min(id)"})
-        return cls.split(replace(points, frame=sites.selectExpr("*", "monotonically_increasing_id() AS site")))
+        """Cells of the distinct points, each with ``SITE_KEY``, a ``site`` number, ``weight`` and ``first_id``."""
+        site = {"set_id": "min(set_id)", "vec": "first(vec)", "weight": "count(*)", "first_id": "min(id)"}
+        sites = aggregate(with_site_key(points.frame), SITE_KEY, site)
+        return cls.split(points, sites.selectExpr("*", "monotonically_increasing_id() AS site"))
+
+    def to_points(self, sites: DataFrame) -> DataFrame:
+        """Hand what was found for sites, given by ``SITE_KEY``, to the ``set_id`` and ``id`` of all their points."""
+        keyed = with_site_key(self.points.frame).select("set_id", "id", *SITE_KEY)
+        return skew_join(keyed, sites, SITE_KEY, n_rows=self.points.total).drop(*SITE_KEY)
 
     @cached_property
     def _summary(self) -> pa.Table:
         corners = {
-            name: f"array({', '.join(f'{extreme}(vec[{axis}])' for axis in range(self.dimensions))})"
+            name: f"array({', '.join(f'{extreme}(vec[{axis}])' for axis in range(self.points.dimensions))})"
             for name, extreme in (("low", "min"), ("high", "max"))
         }
         weight = "sum(weight)" if "weight" in self.rows.columns else "count(*)"
@@ -100,7 +118,7 @@ class Cells:
 
     @property
     def boxes(self) -> Boxes:
-        found, nothing = self._summary, np.empty((0, self.dimensions))
+        found, nothing = self._summary, np.empty((0, self.points.dimensions))
         corners = (matrix(found[name]) if found.num_rows else nothing for name in ("low", "high"))
         return Boxes(np.asarray(found["cell"]), np.asarray(found["set_id"]), *corners)
 
@@ -117,6 +135,16 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.Rec
             yield key // 2, bool(key % 2), batch.slice(rows[0], len(rows))
 
 
+def _union(one: DataFrame, other: DataFrame) -> DataFrame:
+    """All rows of both. A missing array becomes empty, as Arrow takes quadratic time over a run of null lists."""
+
+    def padded(frame: DataFrame, like: DataFrame) -> DataFrame:
+        missing = (name for name, kind in like.dtypes if kind.startswith("array") and name not in frame.columns)
+        return frame.selectExpr("*", *(f"array() AS {name}" for name in missing))
+
+    return padded(one, other).unionByName(padded(other, one), allowMissingColumns=True)
+
+
 def by_cell(
     residents: DataFrame,
     visitors: DataFrame | None,
@@ -151,6 +179,6 @@ def by_cell(
 
     rows = residents.selectExpr("*", "0 AS visiting")
     if visitors is not None:
-        rows = rows.unionByName(visitors.selectExpr("*", "1 AS visiting"), allowMissingColumns=True)
+        rows = _union(rows, visitors.selectExpr("*", "1 AS visiting"))
     dealt = rows.repartitionById(partitions, F.expr(f"CAST(pmod(cell, {partitions}) AS int)"))
     return dealt.sortWithinPartitions("cell", "visiting").mapInArrow(run, schema)

@@ -10,8 +10,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from segmentry.functions.arrays import flat
 from segmentry.functions.graphs import component_roots
 from segmentry.operators.aggregates import aggregate
 from segmentry.operators.joins import skew_join
@@ -21,14 +23,14 @@ LINKS_PER_TASK = 2_000_000
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    held, n_rows = [], 0
+    held, n_links = [], 0
     for batch in batches:
         held.append(batch)
-        n_rows += batch.num_rows
-        if n_rows > size:
+        n_links += len(flat(batch["neighbours"]))
+        if n_links > size:
             yield pa.Table.from_batches(held)
-            held, n_rows = [], 0
-    if n_rows:
+            held, n_links = [], 0
+    if held:
         yield pa.Table.from_batches(held)
 
 
@@ -45,17 +47,18 @@ def _local_roots(links: DataFrame, level: int) -> DataFrame:
 
     def contract(batches):
         for chunk in _chunks(batches, size):
-            ends = pa.concat_arrays([*chunk["a"].chunks, *chunk["b"].chunks]).dictionary_encode()
+            ends = pa.concat_arrays([*chunk["id"].chunks, flat(chunk["neighbours"])]).dictionary_encode()
             order = _shuffled(np.asarray(ends.dictionary), level)
             nodes = np.asarray(ends.dictionary)[order]
-            a, b = np.split(np.argsort(order)[np.asarray(ends.indices)], 2)
-            yield pa.record_batch({"node": nodes, "component": nodes[component_roots(len(nodes), a, b)]})
+            a, b = np.split(np.argsort(order)[np.asarray(ends.indices)], [chunk.num_rows])
+            roots = component_roots(len(nodes), np.repeat(a, pc.list_value_length(chunk["neighbours"])), b)
+            yield pa.record_batch({"id": nodes, "component": nodes[roots]})
 
-    return links.select("a", "b").mapInArrow(contract, "node bigint, component bigint")
+    return links.select("id", "neighbours").mapInArrow(contract, "id bigint, component bigint")
 
 
 def connected_components(links: DataFrame, n_links: int | None = None) -> DataFrame:
-    """Label each end of the links ``(a, b)``: ``node`` and ``component``, one of that component's nodes.
+    """Label all nodes of rows ``(id, neighbours)``: ``id`` and ``component``, one of that component's nodes.
 
     The first level uses the partitioning as it is, so it pays to pass links of one neighbourhood together.
     ``n_links`` is an upper bound on their number, if one is known.
@@ -63,16 +66,17 @@ def connected_components(links: DataFrame, n_links: int | None = None) -> DataFr
     levels = []
     while n_links is None or n_links > LINKS_PER_TASK:
         if levels:
-            links = links.repartitionByRange(math.ceil(n_links / LINKS_PER_TASK), "a", "b")
+            links = links.repartitionByRange(math.ceil(n_links / LINKS_PER_TASK), "id", "neighbours")
         seen = _local_roots(links, len(levels))
         # A node has at most one root for each chunk of links.
-        roots = scratch_table(aggregate(seen, ["node"], {"roots": "sort_array(collect_set(component))"}))
-        levels.append(roots.selectExpr("node", "roots[0] AS parent"))
-        links = roots.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b").distinct()
+        roots = scratch_table(aggregate(seen, ["id"], {"roots": "sort_array(collect_set(component))"}))
+        levels.append(roots.selectExpr("id", "roots[0] AS parent"))
+        links = roots.selectExpr("roots[0] AS id", "explode(slice(roots, 2, size(roots))) AS other").distinct()
+        links = links.selectExpr("id", "array(other) AS neighbours")
         n_links = links.count()
 
     labels = _local_roots(links.repartition(1), len(levels))
     for level in reversed(levels):
-        above = labels.withColumnRenamed("node", "parent")
-        labels = skew_join(level, above, "parent", "left").selectExpr("node", "coalesce(component, parent) AS component")
+        above = labels.withColumnRenamed("id", "parent")
+        labels = skew_join(level, above, "parent", "left").selectExpr("id", "coalesce(component, parent) AS component")
     return labels

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from segmentry.functions.arrays import vectors
-from segmentry.functions.literals import literal
+from segmentry.functions.literals import is_one_of
 from segmentry.operators.kmeans import SEED, fit_kmeans, nearest_centre
 from segmentry.operators.points import Points, with_computed
 
@@ -35,7 +35,7 @@ def bisect(points: Points, max_segments: int, seed: int = SEED) -> DataFrame:
     splits, halvings, untried = (), {}, {0: points.total} if points.total else {}
     while untried and len(splits) + 1 < max_segments:
         segments = _with_levels(points, splits).selectExpr(f"levels[{len(splits)}] AS set_id", "id", "vec")
-        fresh = Points(segments.where(f"array_contains({literal(list(untried))}, set_id)"), untried, points.dimensions)
+        fresh = Points(segments.where(is_one_of("set_id", untried)), untried, points.dimensions)
         fits = fit_kmeans(fresh, dict.fromkeys(untried, [2]), seed, _MOVING_SHARE)
         halvings |= {segment: fit for (segment, _), fit in fits.items() if len(fit.sizes) == 2}
         if not halvings:

@@ -36,14 +36,13 @@ def catalogue(shop: Shop) -> DataFrame:
     return skew_join(products, shop.table("category_translation"), "product_category_name", "left")
 
 
-def merge_orders(shop: Shop, keep_idle_customers: bool = True) -> DataFrame:
+def merge_orders(shop: Shop) -> DataFrame:
     """Attach orders, items, products, payments and reviews to the customer rows, with nulls where none exist.
 
     Products are looked up before the rows multiply, and the three joins on ``order_id`` follow each other,
     so that they share one partitioning and the multiplied rows need not be shuffled.
     """
-    how = "right" if keep_idle_customers else "inner"
-    merged = skew_join(_with_times(shop, "shop_orders"), shop.table("shop_customers"), "customer_id", how)
+    merged = skew_join(_with_times(shop, "shop_orders"), shop.table("shop_customers"), "customer_id", "right")
     items = skew_join(shop.table("order_items"), catalogue(shop), "product_id", "left")
     for details in (shop.table("order_payments"), _with_times(shop, "order_reviews"), items):
         merged = skew_join(details, merged, "order_id", "right")

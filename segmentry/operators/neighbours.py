@@ -1,10 +1,13 @@
 """Nearest neighbours and neighbour counts of every point, without comparing all pairs.
 
-Searches run once per distinct point, a *site*, so a crowd of identical customers costs as much as one.
+Searches run once per distinct point, a *site*, so a crowd of identical customers costs as much as one. A cell
+first gathers its *halo*, the sites of other cells that one of its own may have among its nearest. The search
+is then local, and the lists of neighbours, which are far larger than the points, are never shuffled.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,147 +15,152 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from segmentry.functions.arrays import flat, lists, matrix, vectors
-from segmentry.functions.geometry import DECIMALS, PointIndex, box_span, compact_groups, squared_distances
+from segmentry.functions.geometry import DECIMALS, PointIndex, box_span
 from segmentry.operators.aggregates import aggregate
-from segmentry.operators.cells import Cells, by_cell
+from segmentry.operators.cells import SITE_KEY, Cells, by_cell, with_site_key
 from segmentry.operators.joins import skew_join
 from segmentry.operators.points import Points
-from segmentry.sources.storage import checkpoint
 
 
-class _Candidates:
-    """The points of one cell that can be someone's neighbour, in the order of their ids."""
+def halo(cells: Cells, count: int, reach: Callable[[pa.Table], np.ndarray], slack: float = 0.0) -> DataFrame:
+    """Copies of sites, addressed to each ``cell`` that may need them, with their own cell as ``origin``.
 
-    def __init__(self, sites: pa.Table):
-        ids = flat(sites["members"])
-        by_id = pc.sort_indices(ids)
-        self.cell = sites["cell"][0].as_py()
-        self.ids = ids.take(by_id)
-        self.index = PointIndex(matrix(sites["vec"])[np.asarray(pc.list_parent_indices(sites["members"]).take(by_id))])
+    ``reach`` tells from a cell's sites how far each looks, negative for not at all. Every other cell within
+    that distance answers with its ``count`` nearest sites.
+    """
+    boxes, columns = cells.boxes, cells.rows.columns
+
+    def ask(residents, _):
+        home, spots, radius = residents["cell"][0].as_py(), matrix(residents["vec"]), reach(residents)
+        for box, going in boxes.reached(residents["set_id"][0].as_py(), spots, radius / (1 + slack)):
+            if boxes.cell[box] != home:
+                yield {"cell": boxes.cell[box], "origin": home, "vec": vectors(spots[going]), "radius": radius[going]}
 
-    def nearest(self, queries: np.ndarray, count: int, within, slack: float) -> tuple[pa.ListArray, np.ndarray]:
-        """Each query's list of neighbours, and the distance of its last one if the list is full."""
-        query, point, length = self.index.nearest(queries, count, within, slack)
-        distance = length.round(DECIMALS)
-        entries = pa.StructArray.from_arrays(
-            [distance, self.ids.take(point), np.full(len(point), self.cell, dtype=np.int32), length],
-            names=["distance", "id", "cell", "length"],
-        )
-        n_found = np.bincount(query, minlength=len(queries))
-        farthest = np.full(len(queries), np.inf)
-        farthest[n_found == count] = distance[np.cumsum(n_found)[n_found == count] - 1]
-        return lists(entries, n_found), farthest
+    def answer(residents, visitors):
+        residents, index, wanted = residents.sort_by("first_id").select(columns), None, np.empty(0, np.int64)
+        for batch in visitors:
+            index = index or PointIndex(matrix(residents["vec"]))
+            query, site, _ = index.nearest(matrix(batch["vec"]), count, np.asarray(batch["radius"]), slack)
+            wanted = np.union1d(wanted, np.asarray(batch["origin"], np.int64)[query] * residents.num_rows + site)
+        destination, site = np.divmod(wanted, residents.num_rows)
+        sent = residents.take(site)
+        yield {**dict(zip(columns, sent.columns)), "cell": destination, "origin": sent["cell"]}
+
+    questions = by_cell(cells.rows, None, ask, "cell int, origin int, vec array<double>, radius double", cells.partitions)
+    return by_cell(cells.rows, questions, answer, f"{cells.rows.schema.toNullable().toDDL()}, origin int", cells.partitions)
+
+
+def with_visitors(residents: pa.Table, visitors: Iterable[pa.RecordBatch]) -> pa.Table:
+    """A cell's own sites followed by its halo."""
+    return pa.Table.from_batches([*residents.to_batches(), *visitors]).combine_chunks()
+
+
+def _search_cell(count: int, slack: float, columns: tuple, crowded_only: bool, residents: pa.Table, halo_sites):
+    """The neighbours of every member of a cell's sites, or else of one further copy of each crowded site."""
+    searching = np.flatnonzero(np.asarray(pc.list_value_length(residents["members"])) > count * crowded_only)
+    if not len(searching):
+        return
+    sites = with_visitors(residents, halo_sites)
+    by_id = pc.sort_indices(flat(sites["members"]))
+    ids, site_of = flat(sites["members"]).take(by_id), np.asarray(pc.list_parent_indices(sites["members"]).take(by_id))
+    spots = matrix(sites["vec"])
+    _, found, lengths = PointIndex(spots[site_of]).nearest(spots[searching], count + 1, slack=slack)
+
+    # A site's list serves all its members: each drops itself, or else the last entry.
+    chooser = np.flatnonzero(site_of < residents.num_rows)
+    row, chooser = (np.arange(len(searching)), np.full(len(searching), -1)) if crowded_only else (site_of[chooser], chooser)
+    found, lengths = found.reshape(len(searching), -1)[row], lengths.reshape(len(searching), -1)[row]
+    is_other = found != chooser[:, None]
+    is_other[is_other.all(axis=1), -1] = False
+    found, lengths, n_found = found[is_other], lengths[is_other], is_other.sum(axis=1)
+
+    own = residents.take(searching[row])
+    available = {
+        "neighbours": lambda: lists(ids.take(found), n_found),
+        "distances": lambda: lists(lengths.round(DECIMALS), n_found),
+        "lengths": lambda: lists(lengths, n_found),
+        "cells": lambda: lists(np.asarray(pc.coalesce(sites["origin"], sites["cell"]))[site_of[found]], n_found),
+        "vec": lambda: own["vec"],
+    }
+    whose = {"set_id": own["set_id"], "cell": own["cell"], "id": own["first_id"] if crowded_only else ids.take(chooser)}
+    yield whose | {name: available[name]() for name in columns}
 
 
 @dataclass(frozen=True)
-class Neighbourhoods:
-    """The outcome of a search.
+class NeighbourSearch:
+    """The ``count`` nearest other points of every point. Ties go to the smaller id.
 
-    ``sites`` has, per distinct point, ``set_id``, ``vec``, ``cell``, the first few ids of its copies as
-    ``members``, and its ``count`` nearest points, those copies included, as ``neighbours``. A neighbour has
-    its rounded ``distance``, its ``id``, its ``cell`` and the unrounded ``length``.
+    Copies tie, so nobody can choose more than the first ``count + 1`` of a site. These are its *members*; a
+    site that may have further copies is *crowded*.
     """
 
     points: Points
     count: int
+    slack: float
     cells: Cells
-    sites: DataFrame
+    halo_sites: DataFrame
+
+    @classmethod
+    def prepare(cls, points: Points, count: int, slack: float = 0.0) -> "NeighbourSearch":
+        """With ``slack`` the search is approximate: it skips regions in the outer part of a point's reach."""
+        key = ", ".join(SITE_KEY)
+        # Spark applies the filter on this number within each partition before it shuffles.
+        numbered = with_site_key(points.frame).selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY id) AS copy")
+        site = {"set_id": "min(set_id)", "vec": "first(vec)", "first_id": "min(id)", "members": "collect_list(id)"}
+        cells = Cells.split(points, aggregate(numbered.where(f"copy <= {count + 1}"), SITE_KEY, site))
+
+        def reach(residents):
+            return PointIndex(matrix(residents["vec"])).sure_radius(count + 1)
+
+        return cls(points, count, slack, cells, halo(cells, count + 1, reach, slack))
+
+    def _search(self, columns: tuple[str, ...], crowded_only: bool) -> DataFrame:
+        id_type = dict(self.points.frame.dtypes)["id"]
+        elements = {"neighbours": id_type, "cells": "int"}
+        schema = ", ".join([f"set_id int, cell int, id {id_type}", *(f"{c} array<{elements.get(c, 'double')}>" for c in columns)])
+        work = partial(_search_cell, self.count, self.slack, columns, crowded_only)
+        return by_cell(self.cells.rows, self.halo_sites, work, schema, self.cells.partitions)
+
+    def of_members(self, *columns: str) -> DataFrame:
+        """``set_id``, ``cell`` and ``id`` of all members, with any of the following.
+
+        ``vec`` is the point itself. The others are arrays from the nearest neighbour to the farthest: their ids
+        as ``neighbours``, their ``cells``, their rounded ``distances`` and the unrounded ``lengths``.
+        """
+        return self._search(columns, crowded_only=False)
+
+    def further_copies(self) -> DataFrame:
+        """``set_id`` and ``id`` of the points that are no members, with their site's first id as ``leader``."""
+        crowded = self.cells.rows.where(f"size(members) > {self.count}")
+        crowded = crowded.selectExpr(*SITE_KEY, "first_id AS leader", "array_max(members) AS last_member")
+        return self.cells.to_points(crowded).where("id > last_member").select("set_id", "id", "leader")
+
+    def of_all_points(self, *columns: str) -> DataFrame:
+        """Like ``of_members``, for every point."""
+        shared = self._search(columns, crowded_only=True).withColumnRenamed("id", "leader")
+        copies = skew_join(self.further_copies(), shared, ["set_id", "leader"], n_rows=self.points.total)
+        return self.of_members(*columns).unionByName(copies.drop("leader"))
 
-    def per_point(self, *columns: str) -> DataFrame:
-        """Every point with the given expressions over its site."""
-        sites = self.sites.selectExpr("set_id", "vec", *columns)
-        return skew_join(self.points.frame, sites, ["set_id", "vec"], n_rows=self.points.total)
 
-    def others(self, point_id: str = "id") -> str:
-        """SQL for the ``count - 1`` neighbours of a point other than itself."""
-        return f"slice(filter(neighbours, other -> other.id != {point_id}), 1, {self.count - 1})"
-
-
-def search_neighbours(points: Points, count: int, slack: float = 0.0) -> Neighbourhoods:
-    """Find the ``count`` nearest points of every point, itself included; ties go to the smaller id.
+def radius_counts(points: Points, radii: Mapping[int, float]) -> DataFrame:
+    """Every point's ``set_id`` and ``id`` with ``n_within``: the points within its set's radius, itself included.
 
-    A first search within the point's own cell bounds the distance of its last neighbour. It then visits the
-    few other cells within that bound. With ``slack`` the search is approximate: the distance at each rank is
-    at most ``1 + slack`` times the true one.
-    """
-    # Copies tie, and ties go to the smaller id, so nobody can choose a copy beyond the first ``count``.
-    # Spark applies this filter within each partition before it shuffles.
-    choosable = points.frame.selectExpr("*", "row_number() OVER (PARTITION BY set_id, vec ORDER BY id) AS copy")
-    sites = aggregate(choosable.where(f"copy <= {count}"), ["set_id", "vec"], {"members": "sort_array(collect_list(id))"})
-    cells = Cells.split(replace(points, frame=sites))
-    boxes = cells.boxes
-
-    def search_at_home(residents, _):
-        here, spots = _Candidates(residents), matrix(residents["vec"])
-        neighbours, bound = here.nearest(spots, count, np.inf, slack)
-        visits = [[] for _ in spots]
-        for box, reaching in boxes.reached(residents["set_id"][0].as_py(), spots, bound / (1 + slack)):
-            if (cell := int(boxes.cell[box])) != here.cell:
-                for site in reaching.tolist():
-                    visits[site].append(cell)
-        own_columns = {name: residents[name] for name in ("set_id", "vec", "cell", "members")}
-        yield {**own_columns, "neighbours": neighbours, "bound": bound, "visits": visits}
-
-    def search_for_visitors(residents, visitors):
-        here = _Candidates(residents)
-        for batch in visitors:
-            found, _ = here.nearest(matrix(batch["vec"]), count, np.asarray(batch["bound"]), slack)
-            useful = pc.greater(found.value_lengths(), 0)
-            yield {**{name: batch[name].filter(useful) for name in ("set_id", "site")}, "found": found.filter(useful)}
-
-    id_type = dict(points.frame.dtypes)["id"]
-    list_type = f"array<struct<distance: double, id: {id_type}, cell: int, length: double>>"
-    home_columns = f"""set_id int, vec array<double>, cell int, members array<{id_type}>,
-                       neighbours {list_type}, bound double, visits array<int>"""
-    home = checkpoint(by_cell(cells.rows, None, search_at_home, home_columns, cells.partitions))
-
-    travelling = home.where("size(visits) > 0").selectExpr("*", "members[0] AS site")
-    visitors = travelling.selectExpr("explode(visits) AS cell", "set_id", "site", "vec", "bound")
-    away_columns = f"set_id int, site {id_type}, found {list_type}"
-    away = by_cell(cells.rows, visitors, search_for_visitors, away_columns, cells.partitions)
-    away = aggregate(away, ["set_id", "site"], {"found": "flatten(collect_list(found))"})
-
-    site_columns = ("set_id", "vec", "cell", "members")
-    merged = f"coalesce(slice(sort_array(concat(neighbours, found)), 1, {count}), neighbours) AS neighbours"
-    improved = travelling.join(away, ["set_id", "site"], "left").selectExpr(*site_columns, merged)
-    settled = home.where("size(visits) = 0").selectExpr(*site_columns, "neighbours")
-    return Neighbourhoods(points, count, cells, settled.unionByName(improved))
-
-
-def _plainly_dense(spots: np.ndarray, weights: np.ndarray, radius: float, enough: int) -> np.ndarray:
-    """Which points have enough neighbours among just the few points next to them."""
-    dense = np.zeros(len(spots), dtype=bool)
-    for group in compact_groups(spots):
-        centred = spots[group] - spots[group[0]]
-        close = squared_distances(centred, centred) <= (0.99 * radius) ** 2 - 1e-12 * (centred**2).max()
-        dense[group] = close @ weights[group] >= enough
-    return dense
-
-
-def count_within(cells: Cells, radii: Mapping[int, float], enough: int | None = None) -> DataFrame:
-    """For each ``site`` of ``Cells.of_distinct``, the number ``n_within`` of points within its set's radius.
-
-    Cells that lie wholly within the radius are counted without a visit, and no pair is ever emitted. With
-    ``enough``, only the sites that stay below that count are returned, which saves most of the work.
+    A site visits the cells that its radius cuts through. Those wholly inside count without a visit.
     """
+    cells = Cells.of_distinct(points)
     boxes, cell_weights = cells.boxes, cells.weights
 
     def route(residents, _):
-        set_id = residents["set_id"][0].as_py()
-        radius, spots, sites = radii[set_id], matrix(residents["vec"]), np.asarray(residents["site"])
-        if enough:
-            unsure = ~_plainly_dense(spots, np.asarray(residents["weight"]), radius, enough)
-            spots, sites = spots[unsure], sites[unsure]
-        if not len(spots):
-            return
-        home, counted = residents["cell"][0].as_py(), np.zeros(len(spots), dtype=np.int64)
-        for box, reaching in boxes.reached(set_id, spots, radius):
+        set_id, home = residents["set_id"][0].as_py(), residents["cell"][0].as_py()
+        spots, sites = matrix(residents["vec"]), np.asarray(residents["site"])
+        counted = np.zeros(len(spots), dtype=np.int64)
+        for box, reaching in boxes.reached(set_id, spots, radii[set_id]):
             if boxes.cell[box] != home:
-                covers = box_span(spots[reaching], spots[reaching], boxes.low[box], boxes.high[box]) <= radius
+                covers = box_span(spots[reaching], spots[reaching], boxes.low[box], boxes.high[box]) <= radii[set_id]
                 counted[reaching[covers]] += cell_weights[box]
                 going = reaching[~covers]
                 yield {"cell": boxes.cell[box], "site": sites[going], "vec": vectors(spots[going]), "counted": 0}
-        yield {"cell": home, "site": sites, "vec": vectors(spots), "counted": counted}
+        yield {"cell": home, "site": sites, "vec": residents["vec"], "counted": counted}
 
     def count(residents, visitors):
         index, weights = PointIndex(matrix(residents["vec"])), np.asarray(residents["weight"])
@@ -161,15 +169,8 @@ def count_within(cells: Cells, radii: Mapping[int, float], enough: int | None =
             found = index.weight_within(matrix(batch["vec"]), radius, weights)
             yield {"site": batch["site"], "counted": found + np.asarray(batch["counted"])}
 
-    sites = cells.rows.drop("first_id")
+    sites = cells.rows.select("set_id", "cell", "site", "vec", "weight")
     visits = by_cell(sites, None, route, "cell int, site bigint, vec array<double>, counted bigint", cells.partitions)
-    partial = by_cell(sites, visits, count, "site bigint, counted bigint", cells.partitions)
-    counts = aggregate(partial, ["site"], {"n_within": "sum(counted)"})
-    return counts.where(f"n_within < {enough}") if enough else counts
-
-
-def radius_counts(points: Points, radii: Mapping[int, float]) -> DataFrame:
-    """Every point with ``n_within``, the number of points within its set's radius, itself included."""
-    cells = Cells.of_distinct(points)
-    sites = cells.rows.join(count_within(cells, radii), "site").select("set_id", "vec", "n_within")
-    return skew_join(points.frame, sites, ["set_id", "vec"], n_rows=points.total)
+    partial_counts = by_cell(sites, visits, count, "site bigint, counted bigint", cells.partitions)
+    counts = aggregate(partial_counts, ["site"], {"n_within": "sum(counted)"})
+    return cells.to_points(cells.rows.join(counts, "site").select(*SITE_KEY, "n_within"))

@@ -116,3 +116,8 @@ def order_facts(shop: Shop, orders: DataFrame, measures: Collection[str] = ALL_M
         factor = repeats(*(other for other in parts if other != part))
         columns += [name if name == TOP_PRICE else f"coalesce({name}, 0D) * {factor} AS {name}" for name in wanted]
     return orders.selectExpr(*columns)
+
+
+def dated_facts(shop: Shop, measures: Collection[str] = ALL_MEASURES) -> DataFrame:
+    """The facts of all orders whose customer row and purchase time are known."""
+    return order_facts(shop, dated_purchases(shop), measures)

@@ -39,12 +39,13 @@ class Ranges:
 
 def apply_ranges(features: DataFrame, ranges: Mapping[int | None, Ranges], by: str | None = None) -> DataFrame:
     """The rows without a null feature, with the ranges of their group mapped to 0 to 1. Nothing is clipped."""
-    scaled = {}
-    for place, name in enumerate(FEATURES):
-        low = lookup(by, {key: found.minimum[place] for key, found in ranges.items()})
-        width = lookup(by, {key: found.divisor[place] for key, found in ranges.items()})
-        scaled[name] = f"({name} - {low}) / {width} AS {name}"
-    return features.where(IS_COMPLETE).selectExpr(*(scaled.get(name, name) for name in features.columns))
+    if not ranges:
+        return features.limit(0)
+    low = lookup(by, {key: found.minimum for key, found in ranges.items()})
+    width = lookup(by, {key: found.divisor for key, found in ranges.items()})
+    scaled = {name: f"({name} - low[{place}]) / width[{place}] AS {name}" for place, name in enumerate(FEATURES)}
+    complete = features.where(IS_COMPLETE).selectExpr("*", f"{low} AS low", f"{width} AS width")
+    return complete.selectExpr(*(scaled.get(name, name) for name in features.columns))
 
 
 def weighted_vector(weights: Sequence[float]) -> str:
@@ -64,7 +65,6 @@ class Scaled:
     @classmethod
     def fit(cls, features: DataFrame, by: str | None = None) -> "Scaled":
         """Leave out the customers with a null feature and scale the rest, within each value of ``by``."""
-        features = checkpoint(features)
         measures = {"n_rows": "count(*)", "n_complete": "count_if(complete)"}
         measures |= {f"{end}_{name}": f"{end}(if(complete, {name}, NULL))" for name in FEATURES for end in ("min", "max")}
         ranges, sizes = {}, {}

@@ -6,7 +6,7 @@ from segmentry.functions import scores
 from segmentry.functions.times import DAY
 from segmentry.operators import features
 from segmentry.operators.aggregates import aggregate
-from segmentry.operators.order_facts import dated_purchases, order_facts, purchases, repeats, with_row_counts
+from segmentry.operators.order_facts import dated_facts, purchases, repeats, with_row_counts
 from segmentry.operators.snapshots import SNAPSHOT_MONTHS, snapshot_totals
 from segmentry.plans.wrangling import scored_rfm
 from segmentry.sources.schemas import CUSTOMER
@@ -39,8 +39,7 @@ def rfm_cell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how customers move between total scores after the reference date; newcomers start from 0."""
-    shop = Shop(spark, data_dir)
-    totals, _ = snapshot_totals(order_facts(shop, dated_purchases(shop), ["price_cents"]), SNAPSHOT_MONTHS)
+    totals, _ = snapshot_totals(dated_facts(Shop(spark, data_dir), ["price_cents"]), SNAPSHOT_MONTHS)
     parts = (
         scores.recency_score(features.RECENCY),
         scores.frequency_score("frequency"),

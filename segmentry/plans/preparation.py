@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentry.functions.literals import literal
+from segmentry.functions.literals import is_one_of
 from segmentry.operators.features import FEATURES
 from segmentry.operators.scaling import RFM_WEIGHTS, Scaled, robust_scale
 from segmentry.operators.snapshots import SNAPSHOT_MONTHS, feature_history
@@ -40,7 +40,7 @@ def feature_snapshots(
     in_base = f"first_purchase <= {calendar.cutoff(0)} AS in_base"
     history = history.selectExpr("months", f"{calendar.ref_date} AS ref_date", CUSTOMER, in_base, *FEATURES)
     stored = OutputFolder(spark, output_dir).write_partitions("feature_snapshots", history, "months")
-    return stored.where(f"array_contains({literal(months)}, months)")
+    return stored.where(is_one_of("months", months))
 
 
 def scaled_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

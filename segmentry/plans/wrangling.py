@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.functions import scores
-from segmentry.functions.times import MONTH, YEAR, seconds_of
+from segmentry.functions.times import MONTH, NEVER, YEAR, parse_seconds, seconds_of
 from segmentry.operators import features
 from segmentry.operators.aggregates import aggregate
 from segmentry.operators.merge import merge_orders
@@ -178,20 +178,22 @@ def refresh_customer_features(spark: SparkSession, data_dir: str, output_dir: st
     """
     shop, output = Shop(spark, data_dir), OutputFolder(spark, output_dir)
     running, table = RunningTotals(output, "feature"), AppendTable(spark, output.path("feature_versions"))
-    orders = checkpoint(dated_purchases(shop))
-    latest = latest_purchase(orders)
+    latest = latest_purchase(dated_purchases(shop))
 
-    def store(version: int, period: str, change: str) -> None:
-        running.add(order_facts(shop, orders.where(period)), version)
-        table.write(features.derive_features(running.table.read(), keep=(f"{change} AS change",)), version)
+    def store(version: int, since: int, until: int) -> None:
+        bought = f"{parse_seconds('order_purchase_timestamp')} BETWEEN {since + 1} AND {until}"
+        running.add(dated_facts(shop.limited_to(shop.table("shop_orders").where(bought))), version)
+        change = f"""CASE WHEN first_purchase > {since} THEN 'new'
+                          WHEN last_purchase > {since} THEN 'bought_again'
+                          ELSE 'idle' END AS change"""
+        table.write(features.derive_features(running.table.read(), keep=(change,)), version)
 
     if not table.versions():
-        store(0, f"purchased <= {latest - MONTH}", "'new'")
+        store(0, NEVER, latest - MONTH)
     version = table.next_version()
     since = latest_purchase(running.table.read(before=version), "last_purchase")
     if since < latest:
-        change = f"CASE WHEN first_purchase > {since} THEN 'new' WHEN last_purchase > {since} THEN 'bought_again' ELSE 'idle' END"
-        store(version, f"purchased > {since}", change)
+        store(version, since, latest)
     return table.read_version(table.versions()[-1])
 
 

@@ -33,9 +33,14 @@ class Shop:
         """A table under the schema found in its files."""
         return self.spark.read.parquet(self.path(name))
 
-    def replacing(self, **tables: DataFrame) -> "Shop":
-        """The same shop with some tables swapped, for instance for one batch of new orders."""
-        return replace(self, stand_ins={**self.stand_ins, **tables})
+    def limited_to(self, orders: DataFrame) -> "Shop":
+        """The shop as far as it concerns some rows of ``shop_orders``, such as one batch of new ones.
+
+        The other tables are cut down as they are read, so that a small batch does not shuffle all of them.
+        """
+        keys = {"shop_customers": "customer_id"} | dict.fromkeys(("order_items", "order_payments", "order_reviews"), "order_id")
+        concerned = {name: self.table(name).join(orders, key, "left_semi") for name, key in keys.items()}
+        return replace(self, stand_ins={**concerned, "shop_orders": orders})
 
     def check_schemas(self, names: Iterable[str]) -> None:
         """Refuse missing and mistyped columns; a missing one would otherwise be read as all null."""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from segmentry.functions.times import time_of
 from segmentry.operators import features
 from segmentry.operators.merge import merge_orders
-from segmentry.operators.order_facts import TOP_PRICE, dated_purchases, order_facts
+from segmentry.operators.order_facts import TOP_PRICE, dated_facts
 from segmentry.operators.running_totals import RunningTotals
 from segmentry.plans.final_model import MODEL_TABLE, fit_final_model, load_model, save_model
 from segmentry.plans.inputs import scaled_customers
@@ -42,7 +42,7 @@ def stream_merged_orders(spark: SparkSession, data_dir: str, output_dir: str | N
     merged = AppendTable(spark, output.path("streamed_orders"))
 
     def append(orders: DataFrame, batch: int) -> None:
-        rows = merge_orders(shop.replacing(shop_orders=orders), keep_idle_customers=False)
+        rows = merge_orders(shop.limited_to(orders))
         merged.write(rows.selectExpr(*STREAMED_COLUMNS), batch)
 
     catch_up(arriving(shop, "shop_orders").writeStream.foreachBatch(append), output, "streamed_orders")
@@ -59,7 +59,7 @@ def stream_rfm(spark: SparkSession, data_dir: str, output_dir: str | None = None
     running = RunningTotals(output, "rfm")
 
     def add(orders: DataFrame, batch: int) -> None:
-        running.add(order_facts(shop, dated_purchases(shop.replacing(shop_orders=orders)), [TOP_PRICE]), batch)
+        running.add(dated_facts(shop.limited_to(orders), [TOP_PRICE]), batch)
 
     catch_up(arriving(shop, "shop_orders").writeStream.foreachBatch(add), output, "rfm")
     return features.with_context(running.table.read()).selectExpr(
@@ -88,7 +88,7 @@ def stream_segment_assignment(
     running, segments = RunningTotals(output, "live"), KeyedTable(spark, output.path("live_segments"), CUSTOMER)
 
     def score(orders: DataFrame, batch: int) -> None:
-        running.add(order_facts(shop, dated_purchases(shop.replacing(shop_orders=orders))), batch)
+        running.add(dated_facts(shop.limited_to(orders)), batch)
         segments.upsert(model.score(features.derive_features(running.table.read(), keep=("n_orders",))), batch)
 
     catch_up(arriving(shop, "shop_orders").writeStream.foreachBatch(score), output, "live_segments")

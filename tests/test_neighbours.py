@@ -9,7 +9,7 @@ from hypothesis.extra.numpy import arrays
 from segmentry.functions.geometry import PointIndex
 from segmentry.operators.components import connected_components
 from segmentry.operators.graph import NeighbourGraph, connectivity
-from segmentry.operators.neighbours import radius_counts, search_neighbours
+from segmentry.operators.neighbours import NeighbourSearch, radius_counts
 from tests import brute_force
 from tests.brute_force import all_distances, as_points, cloud
 
@@ -22,9 +22,10 @@ TRICKY_POINTS = arrays(
 )
 
 
-def neighbour_lists(search) -> dict[int, list]:
-    rows = sorted(search.per_point("neighbours").selectExpr("set_id", "id", search.others()).collect())
-    return {set_id: [row[2] for row in rows if row.set_id == set_id] for set_id in search.points.sizes}
+def neighbour_lists(points, count: int, slack: float = 0.0) -> dict[int, list]:
+    rows = NeighbourSearch.prepare(points, count, slack).of_all_points("neighbours", "distances").collect()
+    rows.sort(key=lambda row: row.id)
+    return {set_id: [row for row in rows if row.set_id == set_id] for set_id in points.sizes}
 
 
 @given(TRICKY_POINTS, st.integers(1, 40))
@@ -39,24 +40,24 @@ def test_index_agrees_with_all_pairs(spots, count):
 
 def test_nearest_neighbours_are_exact_in_every_set(spark, tiny_tasks):
     sets = cloud(1), cloud(2) * 3, cloud(3)[:4], np.zeros((30, 4)), np.ones((1, 4))
-    found = neighbour_lists(search_neighbours(as_points(spark, *sets), 13))
+    found = neighbour_lists(as_points(spark, *sets), 12)
     for set_id, spots in enumerate(sets):
         expected = brute_force.nearest_others(spots, 12)
-        assert [[int(other.id) for other in others] for others in found[set_id]] == expected.tolist()
+        assert [list(map(int, row.neighbours)) for row in found[set_id]] == expected.tolist()
         distances = np.take_along_axis(all_distances(spots).round(9), expected, axis=1)
-        assert [[other.distance for other in others] for others in found[set_id]] == distances.tolist()
+        assert [row.distances for row in found[set_id]] == distances.tolist()
 
 
 def test_lists_longer_than_a_cell_are_filled_from_other_cells(spark, tiny_tasks):
     spots = cloud(4)
-    found = neighbour_lists(search_neighbours(as_points(spark, spots), 151))[0]
-    assert [[int(other.id) for other in others] for others in found] == brute_force.nearest_others(spots, 150).tolist()
+    found = neighbour_lists(as_points(spark, spots), 150)[0]
+    assert [list(map(int, row.neighbours)) for row in found] == brute_force.nearest_others(spots, 150).tolist()
 
 
 def test_approximate_search_keeps_its_bound(spark, tiny_tasks):
     spots = np.random.default_rng(0).uniform(size=(1500, 6))
-    found = neighbour_lists(search_neighbours(as_points(spark, spots), 11, slack=0.5))[0]
-    distances = np.array([[other.distance for other in others] for others in found])
+    found = neighbour_lists(as_points(spark, spots), 10, slack=0.5)[0]
+    distances = np.array([row.distances for row in found])
     exact = np.sort(all_distances(spots), axis=1)[:, 1:11]
     assert (distances <= 1.5 * exact + 1e-9).all()
     assert 0.9 <= (distances <= exact[:, -1:] + 1e-9).mean() < 1
@@ -81,10 +82,10 @@ def test_components_over_several_levels(spark, tiny_tasks, shape):
     linked = np.zeros((n, n), dtype=bool)
     linked[tuple(np.transpose(links))] = True
     expected = brute_force.pieces_of(linked | linked.T)
-    rows = connected_components(spark.createDataFrame(links, "a long, b long").repartition(7)).collect()
-    assert sorted(row.node for row in rows) == np.unique(links).tolist()
-    assert all(expected[row.node] == expected[row.component] for row in rows)
-    assert len({row.component for row in rows}) == len({expected[row.node] for row in rows})
+    rows = connected_components(spark.createDataFrame([(a, [b]) for a, b in links], "id long, neighbours array<long>").repartition(7)).collect()
+    assert sorted(row.id for row in rows) == np.unique(links).tolist()
+    assert all(expected[row.id] == expected[row.component] for row in rows)
+    assert len({row.component for row in rows}) == len({expected[row.id] for row in rows})
 
 
 def test_connectivity_for_several_neighbour_counts(spark, tiny_tasks):
@@ -97,6 +98,6 @@ def test_connectivity_for_several_neighbour_counts(spark, tiny_tasks):
 
 def test_every_two_pieces_are_bridged_by_their_closest_pair(spark, tiny_tasks):
     spots = np.unique(cloud(7), axis=0)
-    links = NeighbourGraph.build(as_points(spark, spots), 1).connected_links().select("a", "b").collect()
+    links = NeighbourGraph.build(as_points(spark, spots), 1).connected_links().selectExpr("id", "explode(neighbours)").collect()
     expected = np.argwhere(np.triu(brute_force.neighbour_links(spots, 1)))
     assert {tuple(sorted(link)) for link in links} == set(map(tuple, expected.tolist()))
