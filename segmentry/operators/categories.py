@@ -11,7 +11,7 @@ from segmentry.functions.literals import literal
 from segmentry.operators.aggregates import aggregate
 from segmentry.operators.joins import skew_join
 from segmentry.operators.merge import catalogue
-from segmentry.operators.order_facts import purchases, repeats, with_row_counts
+from segmentry.operators.order_facts import purchases, repeats, with_all_customers, with_row_counts
 from segmentry.operators.points import sum_arrays
 from segmentry.sources.schemas import CUSTOMER
 from segmentry.sources.shop import Shop
@@ -25,8 +25,8 @@ def category_mixes(shop: Shop) -> DataFrame:
     categories = catalogue(shop).selectExpr("product_id", "product_category_name_english AS category")
     items = shop.table("order_items").where("product_id IS NOT NULL").select("order_id", "product_id")
     per_order = aggregate(skew_join(items, categories, "product_id", "left"), ["order_id", "category"], {"n": "count(*)"})
-    orders = purchases(shop, keep_idle_customers=True).where(f"{CUSTOMER} IS NOT NULL")
-    bought = with_row_counts(shop, orders, "payments", "reviews").join(per_order, "order_id", "left")
+    bought = with_row_counts(shop, purchases(shop), "payments", "reviews").join(per_order, "order_id")
+    bought = with_all_customers(shop, bought).where(f"{CUSTOMER} IS NOT NULL")
     per_customer = aggregate(bought, [CUSTOMER, "category"], {"n_rows": f"sum(n * {repeats('payments', 'reviews')})"})
     entries = "sort_array(collect_list(if(category IS NULL, NULL, struct(category, n_rows))))"
     return aggregate(per_customer, [CUSTOMER], {"entries": entries, "n_products": "sum(n_rows)"}).selectExpr(

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key with more rows than this is spread over several tasks.
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 1_000_000
 # Input files below this size cannot overload a task, whatever their keys.
-BYTES_PER_TASK = 128 * 2**20
+BYTES_PER_TASK = 64 * 2**20
 # Bounds the broadcast list of hot keys. Keys beyond it are joined the ordinary way.
 MAX_HOT_KEYS = 10_000
 
+# Hot keys are recognised in a sample that holds about this many rows of a key at the limit.
+_SAMPLED_PER_TASK = 100
+
 
 def _input_bytes(frame: DataFrame) -> int:
     """Spark's estimate of the size of everything the frame reads."""
@@ -19,16 +22,13 @@ def _input_bytes(frame: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
-def _hot_keys(frame: DataFrame, keys: list[str]) -> DataFrame:
-    """The most frequent keys, each with the number of lanes over which its rows are spread."""
-    return (
-        frame.groupBy(*keys)
-        .count()
-        .where(f"count > {ROWS_PER_TASK}")
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(*keys, f"CAST(ceil(count / {ROWS_PER_TASK}) AS int) AS lanes")
-    )
+def _hot_keys(frame: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The most frequent keys, each with the number of lanes that its rows need, or None if none needs two."""
+    share = min(_SAMPLED_PER_TASK / ROWS_PER_TASK, 1.0)
+    counts = frame.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    lanes = counts.selectExpr(*keys, f"CAST(ceil(count / {share * ROWS_PER_TASK}) AS int) AS lanes")
+    hot = lanes.where("lanes > 1").orderBy(F.desc("lanes")).limit(MAX_HOT_KEYS).toArrow()
+    return frame.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
 def skew_join(
@@ -36,23 +36,25 @@ def skew_join(
 ) -> DataFrame:
     """``heavy.join(other, keys, how)`` for 'inner', 'left' and 'right', where ``heavy`` may have hot keys.
 
-    The rows of a hot key are dealt into lanes and their partners in ``other`` are copied to each lane. All
-    other keys keep a single lane. Small inputs, judged by ``n_rows`` or else by file size, are joined as is.
+    The rows of a hot key are dealt into lanes and their partners in ``other`` are copied to each lane. Without
+    a hot key this is the plain join. Inputs that are small, by ``n_rows`` or else by file size, are not even
+    looked at. Unlike adaptive execution, this also covers the inner side of an outer join.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     is_small = _input_bytes(heavy) <= BYTES_PER_TASK if n_rows is None else n_rows <= ROWS_PER_TASK
-    if is_small:
+    hot = None if is_small else _hot_keys(heavy, keys)
+    if hot is None:
         return heavy.join(other, keys, how)
 
-    hot = F.broadcast(_hot_keys(heavy, keys))
     # Lanes follow the row's content, so that a task that is run again deals its rows the same way.
     # Null keys match nothing and may take any lane.
     content = f"hash({', '.join(heavy.columns)})"
     has_null = " OR ".join(f"{key} IS NULL" for key in keys)
-    dealt = heavy.join(hot, keys, "left").selectExpr(
+    dealt = heavy.join(F.broadcast(hot), keys, "left").selectExpr(
         *heavy.columns, f"if({has_null}, {content}, pmod({content}, coalesce(lanes, 1))) AS lane", "true AS dealt"
     )
-    copied = other.join(hot, keys, "left").selectExpr("*", "explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane")
+    copied = other.join(F.broadcast(hot), keys, "left")
+    copied = copied.selectExpr("*", "explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane")
     joined = dealt.join(copied, [*keys, "lane"], how)
     # A hot key has partners for certain, so a copy that finds its lane empty is not an unmatched row.
     return joined.where("dealt OR lanes IS NULL").drop("lane", "lanes", "dealt")

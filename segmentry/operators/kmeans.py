@@ -44,12 +44,17 @@ class KMeansFit:
         """The mean squared distance to the own segment's mean."""
         return self.cost / float(self.sizes.sum())
 
+    @property
+    def between_variances(self) -> np.ndarray:
+        """The variance of the segments' means along each axis, each counted once per point."""
+        offsets = self.means - self.means[0]
+        offsets -= np.average(offsets, axis=0, weights=self.sizes)
+        return np.average(offsets**2, axis=0, weights=self.sizes)
+
     @property
     def total_inertia(self) -> float:
         """The mean squared distance to the overall mean."""
-        offsets = self.means - self.means[0]
-        spread = distances(offsets, np.average(offsets, axis=0, weights=self.sizes)) ** 2
-        return self.within_inertia + float(np.average(spread, weights=self.sizes))
+        return self.within_inertia + float(self.between_variances.sum())
 
     @property
     def r2(self) -> float | None:

@@ -37,13 +37,20 @@ def catalogue(shop: Shop) -> DataFrame:
 
 
 def merge_orders(shop: Shop) -> DataFrame:
-    """Attach orders, items, products, payments and reviews to the customer rows, with nulls where none exist.
+    """The orders of known customers with their items, products, payments and reviews, or nulls for none.
 
     Products are looked up before the rows multiply, and the three joins on ``order_id`` follow each other,
     so that they share one partitioning and the multiplied rows need not be shuffled.
     """
-    merged = skew_join(_with_times(shop, "shop_orders"), shop.table("shop_customers"), "customer_id", "right")
+    customers, orders = shop.table("shop_customers"), _with_times(shop, "shop_orders")
+    merged = skew_join(orders, customers, "customer_id")
     items = skew_join(shop.table("order_items"), catalogue(shop), "product_id", "left")
     for details in (shop.table("order_payments"), _with_times(shop, "order_reviews"), items):
         merged = skew_join(details, merged, "order_id", "right")
     return merged.selectExpr(*MERGED_COLUMNS)
+
+
+def merged_table(shop: Shop) -> DataFrame:
+    """``merge_orders``, plus one row for each customer row without an order."""
+    idle = shop.table("shop_customers").join(shop.table("shop_orders").select("customer_id").distinct(), "customer_id", "left_anti")
+    return merge_orders(shop).unionByName(idle, allowMissingColumns=True)

@@ -61,13 +61,21 @@ PRODUCT_MEASURES = ("price_cents", "n_prices", "freight_cents", "n_freights", "d
 ALL_MEASURES = tuple(name for measures in _MEASURES.values() for name in measures)
 
 
-def purchases(shop: Shop, keep_idle_customers: bool = False) -> DataFrame:
-    """The orders of known customers: person, ``order_id`` and ``purchased`` in seconds, null if unreadable."""
+def purchases(shop: Shop) -> DataFrame:
+    """The orders with a customer row: person, ``order_id`` and ``purchased`` in seconds, null if unreadable."""
     orders = shop.table("shop_orders").selectExpr(
         "customer_id", "order_id", f"{parse_seconds('order_purchase_timestamp')} AS purchased"
     )
     customers = shop.table("shop_customers").selectExpr("customer_id", CUSTOMER)
-    return skew_join(orders, customers, "customer_id", "right" if keep_idle_customers else "inner").drop("customer_id")
+    return skew_join(orders, customers, "customer_id").drop("customer_id")
+
+
+def with_all_customers(shop: Shop, rows: DataFrame) -> DataFrame:
+    """Add a row of nulls for each customer, so that those who never ordered turn up when rows are grouped.
+
+    An outer join would do the same, but would send its null order ids through all later joins as one hot key.
+    """
+    return rows.unionByName(shop.table("shop_customers").selectExpr(CUSTOMER), allowMissingColumns=True)
 
 
 def dated_purchases(shop: Shop) -> DataFrame:
@@ -97,7 +105,7 @@ def _details(shop: Shop, part: str, measures: Collection[str]) -> DataFrame:
     rows = shop.table(f"order_{part}")
     if part == "items" and "description_chars" in measures:
         descriptions = shop.table("products").selectExpr("product_id", "product_description_lenght")
-        items = rows.selectExpr("order_id", "product_id", "price", "freight_value")
+        items = rows.selectExpr("order_id", "order_item_id", "product_id", "price", "freight_value")
         return skew_join(items, descriptions, "product_id", "left")
     if part == "reviews":
         delay = f"{parse_seconds('review_answer_timestamp')} - {parse_seconds('review_creation_date')}"

@@ -69,8 +69,9 @@ class Scaled:
         measures |= {f"{end}_{name}": f"{end}(if(complete, {name}, NULL))" for name in FEATURES for end in ("min", "max")}
         ranges, sizes = {}, {}
         for key, row in statistics(features.selectExpr("*", f"{IS_COMPLETE} AS complete"), by, measures).items():
-            where = f" with {by} = {key}" if by else ""
-            log.info("%d of %d customers%s are left out for a null feature", row.n_rows - row.n_complete, row.n_rows, where)
+            n_left_out, group = row.n_rows - row.n_complete, f" with {by} = {key}" if by else ""
+            level = logging.WARNING if n_left_out else logging.INFO
+            log.log(level, "%d of %d customers%s are left out for a null feature", n_left_out, row.n_rows, group)
             if row.n_complete:
                 ranges[key] = Ranges(*([row[f"{end}_{name}"] for name in FEATURES] for end in ("min", "max")))
                 sizes[key] = row.n_complete
@@ -109,3 +110,14 @@ def robust_scale(features: DataFrame) -> DataFrame:
         value = f"({name} - {literal(median)}) / {literal(upper - lower or 1.0)}"
         scaled[name] = f"if(abs({value}) < 1e-9, 0D, {value}) AS {name}"
     return complete.selectExpr(*(scaled.get(name, name) for name in features.columns))
+
+
+def standard_scale(features: DataFrame) -> DataFrame:
+    """The rows without a null feature, as population standard deviations from the mean; 0 where none varies."""
+    complete = features.where(IS_COMPLETE)
+    found = statistics(complete, None, {name: f"array(avg({name}), stddev_pop({name}))" for name in FEATURES})[None]
+    scaled = {
+        name: f"coalesce(try_divide({name} - {literal(mean)}, {literal(deviation)}), 0D) AS {name}"
+        for name, (mean, deviation) in found.asDict().items()
+    }
+    return complete.selectExpr(*(scaled.get(name, name) for name in features.columns))

@@ -65,10 +65,12 @@ def approx_feature_quantiles(
     """Estimate the quantiles of every feature from sketches, to set class edges and outlier limits."""
     shares = literal([percentile / 100 for percentile in percentiles])
     measures = {"n_filled": "count(value)", "found": f"percentile_approx(value, {shares}, {QUANTILE_ACCURACY})"}
+    sketched = aggregate(current_features(spark, data_dir).selectExpr(FEATURE_VALUES), ["feature"], measures)
     return (
-        aggregate(current_features(spark, data_dir).selectExpr(FEATURE_VALUES), ["feature"], measures)
+        small_table(spark, zip(FEATURES), "feature string")
+        .join(sketched, "feature", "left")
         .selectExpr("*", f"posexplode({literal(percentiles)}) AS (place, percentile)")
-        .selectExpr("feature", "percentile", "n_filled", "found[place] AS value")
+        .selectExpr("feature", "percentile", "coalesce(n_filled, 0) AS n_filled", "found[place] AS value")
     )
 
 

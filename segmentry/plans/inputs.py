@@ -1,13 +1,13 @@
 """The inputs that many jobs share, and the two variants of the feature space that the study compares."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.functions.literals import literal
 from segmentry.operators.features import FEATURES, customer_totals, derive_features
-from segmentry.operators.order_facts import ALL_MEASURES, dated_purchases, latest_purchase, order_facts
+from segmentry.operators.order_facts import dated_facts, latest_purchase
 from segmentry.operators.points import Points
 from segmentry.operators.scaling import EQUAL_WEIGHTS, RFM_WEIGHTS, Scaled
 from segmentry.sources.shop import Shop
@@ -40,16 +40,15 @@ WARD_NEIGHBOURS = 30
 FEATURE_VALUES = f"stack({len(FEATURES)}, {', '.join(f'{literal(name)}, {name}' for name in FEATURES)}) AS (feature, value)"
 
 
-def totals_of(shop: Shop, orders: DataFrame, measures: Collection[str] = ALL_MEASURES) -> DataFrame:
-    """Checkpointed customer totals of some purchases, the latest of which is "now"."""
-    facts = checkpoint(order_facts(shop, orders, measures))
+def totals_of(facts: DataFrame) -> DataFrame:
+    """Checkpointed customer totals of some order facts, whose latest purchase is "now"."""
+    facts = checkpoint(facts)
     return checkpoint(customer_totals(facts, latest_purchase(facts)))
 
 
 def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of all customers with a dated purchase, with spending per order as monetary value."""
-    shop = Shop(spark, data_dir)
-    return derive_features(totals_of(shop, dated_purchases(shop)))
+    return derive_features(totals_of(dated_facts(Shop(spark, data_dir))))
 
 
 def scaled_customers(spark: SparkSession, data_dir: str) -> Scaled:

@@ -5,10 +5,10 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentry.functions.literals import small_table
+from segmentry.functions.literals import is_one_of, small_table
 from segmentry.functions.times import parse_time
 from segmentry.operators.aggregates import aggregate
-from segmentry.operators.merge import merge_orders
+from segmentry.operators.merge import merged_table
 from segmentry.session import side_by_side
 from segmentry.sources.csv_files import read_csv, write_csv
 from segmentry.sources.order_exports import ORDER_COLUMNS, check_lines, merge_export_lines, store_initial_orders
@@ -40,37 +40,41 @@ HANDOVER_COLUMNS = (
 )
 
 
-def _cells_of(name: str, table: DataFrame) -> DataFrame:
-    """One row for each cell of the table, with its value as text."""
-    cells = (f"'{column}', CAST({column}{' + 0D' * (kind == 'double')} AS string)" for column, kind in table.dtypes)
-    stacked = f"stack({len(table.columns)}, {', '.join(cells)}) AS (column_name, value)"
-    return table.selectExpr(f"'{name}' AS table_name", stacked)
+def control_totals(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Counts and sums per column, to hold against those of the system that made the files.
+
+    All cells go through one aggregation as text, so that a table is read once and not once per column.
+    """
+    columns = list(enumerate((name, *column) for name, table in tables.items() for column in table.dtypes))
 
+    def cells_of(name: str) -> DataFrame:
+        # Adding 0 makes the two zeros of a float the same text.
+        own = [(slot, f"{column} + 0D" if kind == "double" else column) for slot, (table, column, kind) in columns if table == name]
+        cells = ", ".join(f"{slot}, CAST({value} AS string)" for slot, value in own)
+        return tables[name].selectExpr(f"stack({len(own)}, {cells}) AS (slot, value)")
 
-def control_totals(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Counts and sums per column, to hold against those of the system that made the files."""
-    keys = ["table_name", "column_name"]
-    cells = reduce(DataFrame.union, (_cells_of(name, table) for name, table in tables.items()))
+    is_amount = is_one_of("slot", [slot for slot, (_, _, kind) in columns if kind.startswith("decimal")])
     measures = {
         "n_rows": "sum(count)",
         "n_filled": "sum(count) FILTER (WHERE value IS NOT NULL)",
         "n_distinct": "count(value)",
         "chars": "sum(count * length(value))",
-        "amount": r"sum(count * if(value RLIKE r'\A-?\d+\.\d\d\z', try_cast(value AS decimal(16, 2)), NULL))",
+        "amount": f"sum(count * CAST(if({is_amount}, value, NULL) AS decimal(16, 2)))",
     }
-    totals = aggregate(cells.groupBy(*keys, "value").count(), keys, measures)
-    columns = [(name, *column) for name, table in tables.items() for column in table.dtypes]
-    listed = small_table(spark, columns, "table_name string, column_name string, data_type string")
+    totals = aggregate(reduce(DataFrame.union, map(cells_of, tables)).groupBy("slot", "value").count(), ["slot"], measures)
+    schema = "slot int, table_name string, column_name string, data_type string"
     return (
-        listed.join(totals, keys, "left")
+        small_table(spark, ((slot, *column) for slot, column in columns), schema)
+        .join(totals, "slot", "left")
         .fillna(0)
         .selectExpr(
-            *keys,
+            "table_name",
+            "column_name",
             "n_rows",
             "n_filled",
             "n_distinct",
             "if(data_type = 'string', chars, NULL) AS total_chars",
-            "CAST(if(data_type LIKE 'decimal%', amount, NULL) AS decimal(38, 2)) AS total_amount",
+            f"CAST(if({is_amount}, amount, NULL) AS decimal(38, 2)) AS total_amount",
         )
     )
 
@@ -93,12 +97,12 @@ def load_csv_sources(
 
 def merged_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the wide table of customers, orders, items, products, payments and reviews."""
-    return OutputFolder(spark, output_dir).write("merged_orders", merge_orders(Shop(spark, data_dir)))
+    return OutputFolder(spark, output_dir).write("merged_orders", merged_table(Shop(spark, data_dir)))
 
 
 def merged_csv_handover(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the merged table as CSV for tools outside Spark, and return what a reader of the files gets."""
-    merged, folder = merge_orders(Shop(spark, data_dir)), OutputFolder(spark, output_dir).path("merged_orders.csv")
+    merged, folder = merged_table(Shop(spark, data_dir)), OutputFolder(spark, output_dir).path("merged_orders.csv")
     write_csv(merged, folder)
     return read_csv(spark, folder, merged.schema).selectExpr(*HANDOVER_COLUMNS)
 

@@ -6,7 +6,8 @@ from segmentry.functions import scores
 from segmentry.functions.times import DAY
 from segmentry.operators import features
 from segmentry.operators.aggregates import aggregate
-from segmentry.operators.order_facts import dated_facts, purchases, repeats, with_row_counts
+from segmentry.operators.evaluation import migration
+from segmentry.operators.order_facts import dated_facts, purchases, repeats, with_all_customers, with_row_counts
 from segmentry.operators.snapshots import SNAPSHOT_MONTHS, snapshot_totals
 from segmentry.plans.wrangling import scored_rfm
 from segmentry.sources.schemas import CUSTOMER
@@ -45,21 +46,16 @@ def rfm_migration(spark: SparkSession, data_dir: str) -> DataFrame:
         scores.frequency_score("frequency"),
         scores.monetary_score(features.MONETARY_FORMS["mean"]),
     )
-    moves = (
-        features.with_context(totals, by="months")
-        .selectExpr("months", CUSTOMER, f"{' + '.join(parts)} AS to_score")
-        .selectExpr("*", f"max(if(months = 0, to_score, 0)) OVER (PARTITION BY {CUSTOMER}) AS from_score")
-        .where("months > 0")
-    )
-    counted = aggregate(moves, ["months", "from_score", "to_score"], {"n_customers": "count(*)"})
-    return counted.selectExpr("*", "n_customers / sum(n_customers) OVER (PARTITION BY months, from_score) AS share")
+    scored = features.with_context(totals, by="months").selectExpr("months", CUSTOMER, f"{' + '.join(parts)} AS score")
+    return migration(scored, "score", newcomer=0)
 
 
 def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many persons place each number of orders, and how soon the second one follows."""
-    orders = purchases(Shop(spark, data_dir), keep_idle_customers=True).where(f"{CUSTOMER} IS NOT NULL")
-    orders = checkpoint(orders.selectExpr(CUSTOMER, "order_id IS NOT NULL AS ordered", "purchased"))
-    persons = aggregate(orders, [CUSTOMER], {"n_orders": "count_if(ordered)"})
+    shop = Shop(spark, data_dir)
+    orders = checkpoint(purchases(shop).selectExpr(CUSTOMER, "true AS ordered", "purchased"))
+    known = with_all_customers(shop, orders).where(f"{CUSTOMER} IS NOT NULL")
+    persons = aggregate(known, [CUSTOMER], {"n_orders": "count(ordered)"})
     # Spark applies the filter on the row number before it shuffles, so a busy account sends two rows per task.
     first_two = (
         orders.where("purchased IS NOT NULL")

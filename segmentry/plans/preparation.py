@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.functions.literals import is_one_of
 from segmentry.operators.features import FEATURES
-from segmentry.operators.scaling import RFM_WEIGHTS, Scaled, robust_scale
+from segmentry.operators.scaling import RFM_WEIGHTS, Scaled, robust_scale, standard_scale
 from segmentry.operators.snapshots import SNAPSHOT_MONTHS, feature_history
 from segmentry.plans.inputs import current_features, scaled_customers
 from segmentry.sources.schemas import CUSTOMER
@@ -29,6 +29,11 @@ def robust_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return robust_scale(current_features(spark, data_dir))
 
 
+def standard_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scale by mean and standard deviation, so that every feature adds the same variance to the distances."""
+    return standard_scale(current_features(spark, data_dir))
+
+
 def feature_snapshots(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, months: Sequence[int] = SNAPSHOT_MONTHS
 ) -> DataFrame:
@@ -53,4 +58,11 @@ def scaled_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-JOBS = (scaled_features, weighted_features, robust_scaled_features, feature_snapshots, scaled_snapshots)
+JOBS = (
+    scaled_features,
+    weighted_features,
+    robust_scaled_features,
+    standard_scaled_features,
+    feature_snapshots,
+    scaled_snapshots,
+)

@@ -9,16 +9,19 @@ from segmentry.functions import scores
 from segmentry.functions.times import MONTH, NEVER, YEAR, parse_seconds, seconds_of
 from segmentry.operators import features
 from segmentry.operators.aggregates import aggregate
-from segmentry.operators.merge import merge_orders
+from segmentry.operators.merge import merged_table
 from segmentry.operators.order_facts import (
+    ALL_MEASURES,
     PAYMENT_MEASURES,
     PRODUCT_MEASURES,
     REVIEW_MEASURES,
     TOP_PRICE,
+    dated_facts,
     dated_purchases,
     latest_purchase,
     order_facts,
     purchases,
+    with_all_customers,
 )
 from segmentry.operators.running_totals import RunningTotals
 from segmentry.plans.inputs import current_features, totals_of
@@ -36,16 +39,19 @@ def _named(expressions: Mapping[str, str]) -> Iterator[str]:
     return (f"{sql} AS {name}" for name, sql in expressions.items())
 
 
+def _facts_of_everyone(shop: Shop, measures: Collection[str] = ALL_MEASURES) -> DataFrame:
+    """Order facts that cover all customers, also those without an order or a purchase time."""
+    return with_all_customers(shop, order_facts(shop, purchases(shop), measures))
+
+
 def _timeless_totals(spark: SparkSession, data_dir: str, measures: Collection[str]) -> DataFrame:
     """Totals of every known customer, with or without orders, for features that need no "now"."""
-    shop = Shop(spark, data_dir)
-    facts = order_facts(shop, purchases(shop, keep_idle_customers=True).where(f"{CUSTOMER} IS NOT NULL"), measures)
+    facts = _facts_of_everyone(Shop(spark, data_dir), measures).where(f"{CUSTOMER} IS NOT NULL")
     return aggregate(facts, [CUSTOMER], {"n_orders": "count(order_id)", **features.measure_totals(facts)})
 
 
 def _rfm_totals(spark: SparkSession, data_dir: str, measures: Collection[str]) -> DataFrame:
-    shop = Shop(spark, data_dir)
-    totals = features.with_context(totals_of(shop, purchases(shop, keep_idle_customers=True), measures))
+    totals = features.with_context(totals_of(_facts_of_everyone(Shop(spark, data_dir), measures)))
     return totals.selectExpr("*", f"{features.RECENCY} AS recency", f"{features.MONETARY_FORMS['max']} AS monetary_max")
 
 
@@ -112,12 +118,12 @@ def wrangle_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     shop, output = Shop(spark, data_dir), OutputFolder(spark, output_dir)
 
     def write_customers() -> DataFrame:
-        totals = totals_of(shop, purchases(shop, keep_idle_customers=True))
+        totals = totals_of(_facts_of_everyone(shop))
         table = features.derive_features(totals, monetary="max", keep=(f"{_RECENCY_SCORE} AS recency_score",))
         scored = features.score_rfm(table).withColumn("recency", table.recency_score.cast("double"))
         return output.write("customers", scored.drop("recency_score"))
 
-    return side_by_side(spark, write_customers, lambda: output.write("merged_orders", merge_orders(shop)))[0]
+    return side_by_side(spark, write_customers, lambda: output.write("merged_orders", merged_table(shop)))[0]
 
 
 def customer_features(
@@ -136,11 +142,10 @@ def customer_features(
     'max' for the highest price. ``scored`` turns recency, frequency and monetary value into scores, and
     ``binned`` turns basket size and the three product features into classes.
     """
-    shop = Shop(spark, data_dir)
-    orders = dated_purchases(shop)
+    facts = dated_facts(Shop(spark, data_dir))
     if ref_date is not None:
-        orders = orders.where(f"purchased <= {seconds_of(ref_date)}")
-    table = features.derive_features(totals_of(shop, orders), monetary)
+        facts = facts.where(f"purchased <= {seconds_of(ref_date)}")
+    table = features.derive_features(totals_of(facts), monetary)
     table = features.score_rfm(table) if scored else table
     table = features.bin_products(table) if binned else table
     return OutputFolder(spark, output_dir).write("customer_features", table)
@@ -153,10 +158,10 @@ def features_as_of(
 
     Monetary value is the highest price. "Now" is the latest purchase that is kept, not the date itself.
     """
-    shop = Shop(spark, data_dir)
-    orders = dated_purchases(shop)
-    cutoff = (latest_purchase(orders) if ref_date is None else seconds_of(ref_date)) - months_back * MONTH
-    return features.derive_features(totals_of(shop, orders.where(f"purchased <= {cutoff}")), monetary="max")
+    facts = checkpoint(dated_facts(Shop(spark, data_dir)))
+    cutoff = (latest_purchase(facts) if ref_date is None else seconds_of(ref_date)) - months_back * MONTH
+    kept = facts.where(f"purchased <= {cutoff}")
+    return features.derive_features(checkpoint(features.customer_totals(kept, latest_purchase(kept))), monetary="max")
 
 
 def features_a_year_ago(spark: SparkSession, data_dir: str) -> DataFrame:
