@@ -122,7 +122,7 @@ class PointIndex:
             gaps = box_gap(queries[group].min(axis=0), queries[group].max(axis=0), self._low, self._high)
             yield group, rows, gaps, _PRODUCT_ERROR * (rows[:, -2].max() + self._extent)
 
-    def _first_look(self, rows: np.ndarray, gaps: np.ndarray, error: float, count: int) -> tuple[np.ndarray, np.ndarray]:
+    def _first_look(self, rows: np.ndarray, gaps: np.ndarray, error: float, count: int) -> tuple[np.ndarray, ...]:
         """The few leaves closest to a group of queries, and the radius within which each has ``count`` of theirs."""
         by_gap = np.argsort(gaps, kind="stable")
         closest = by_gap[: np.searchsorted(np.cumsum(self._sizes[by_gap]), count + 2 * _LEAF_SIZE) + 1]

@@ -1,4 +1,4 @@
-"""Putting a handful of computed values back into a query."""
+"""Putting a handful of names or computed values into a query."""
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
@@ -29,6 +29,12 @@ def lookup(key: str | None, values: Mapping) -> str:
     return f"(CASE {key} {cases} END)"
 
 
+def stack(rows: Iterable[Sequence], names: str) -> str:
+    """A generator that turns each input row into the given rows of SQL expressions, under the listed names."""
+    rows = list(rows)
+    return f"stack({len(rows)}, {', '.join(str(cell) for row in rows for cell in row)}) AS ({names})"
+
+
 def is_one_of(column: str, values: Collection) -> str:
     return f"{column} IN ({', '.join(map(literal, values))})" if values else "false"
 

@@ -23,8 +23,9 @@ def category_mixes(shop: Shop) -> DataFrame:
     Rows count as in the merged table. An array is at most as long as the table of translated categories.
     """
     categories = catalogue(shop).selectExpr("product_id", "product_category_name_english AS category")
-    items = shop.table("order_items").where("product_id IS NOT NULL").select("order_id", "product_id")
-    per_order = aggregate(skew_join(items, categories, "product_id", "left"), ["order_id", "category"], {"n": "count(*)"})
+    items = shop.table("order_items").where("product_id IS NOT NULL").select("order_id", "order_item_id", "product_id")
+    items = skew_join(items, categories, "product_id", "left")
+    per_order = aggregate(items, ["order_id", "category"], {"n": "count(*)"})
     bought = with_row_counts(shop, purchases(shop), "payments", "reviews").join(per_order, "order_id")
     bought = with_all_customers(shop, bought).where(f"{CUSTOMER} IS NOT NULL")
     per_customer = aggregate(bought, [CUSTOMER, "category"], {"n_rows": f"sum(n * {repeats('payments', 'reviews')})"})

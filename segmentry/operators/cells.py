@@ -145,6 +145,11 @@ def _union(one: DataFrame, other: DataFrame) -> DataFrame:
     return padded(one, other).unionByName(padded(other, one), allowMissingColumns=True)
 
 
+def columns_of(frame: DataFrame) -> str:
+    """A frame's columns as DDL."""
+    return frame.schema.toNullable().toDDL()
+
+
 def by_cell(
     residents: DataFrame,
     visitors: DataFrame | None,

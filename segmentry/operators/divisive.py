@@ -40,7 +40,7 @@ def bisect(points: Points, max_segments: int, seed: int = SEED) -> DataFrame:
         halvings |= {segment: fit for (segment, _), fit in fits.items() if len(fit.sizes) == 2}
         if not halvings:
             break
-        gains = {segment: (fit.total_inertia - fit.within_inertia) * fit.sizes.sum() for segment, fit in halvings.items()}
+        gains = {segment: fit.between_variances.sum() * fit.sizes.sum() for segment, fit in halvings.items()}
         segment = max(gains, key=gains.get)
         fit = halvings.pop(segment)
         splits += ((segment, fit.centres),)

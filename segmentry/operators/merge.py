@@ -52,5 +52,6 @@ def merge_orders(shop: Shop) -> DataFrame:
 
 def merged_table(shop: Shop) -> DataFrame:
     """``merge_orders``, plus one row for each customer row without an order."""
-    idle = shop.table("shop_customers").join(shop.table("shop_orders").select("customer_id").distinct(), "customer_id", "left_anti")
+    buyers = shop.table("shop_orders").select("customer_id").distinct()
+    idle = shop.table("shop_customers").join(buyers, "customer_id", "left_anti")
     return merge_orders(shop).unionByName(idle, allowMissingColumns=True)

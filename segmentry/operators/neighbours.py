@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from segmentry.functions.arrays import flat, lists, matrix, vectors
 from segmentry.functions.geometry import DECIMALS, PointIndex, box_span
 from segmentry.operators.aggregates import aggregate
-from segmentry.operators.cells import SITE_KEY, Cells, by_cell, with_site_key
+from segmentry.operators.cells import SITE_KEY, Cells, by_cell, columns_of, with_site_key
 from segmentry.operators.joins import skew_join
 from segmentry.operators.points import Points
 
@@ -46,8 +46,8 @@ def halo(cells: Cells, count: int, reach: Callable[[pa.Table], np.ndarray], slac
         sent = residents.take(site)
         yield {**dict(zip(columns, sent.columns)), "cell": destination, "origin": sent["cell"]}
 
-    questions = by_cell(cells.rows, None, ask, "cell int, origin int, vec array<double>, radius double", cells.partitions)
-    return by_cell(cells.rows, questions, answer, f"{cells.rows.schema.toNullable().toDDL()}, origin int", cells.partitions)
+    asked = by_cell(cells.rows, None, ask, "cell int, origin int, vec array<double>, radius double", cells.partitions)
+    return by_cell(cells.rows, asked, answer, f"{columns_of(cells.rows)}, origin int", cells.partitions)
 
 
 def with_visitors(residents: pa.Table, visitors: Iterable[pa.RecordBatch]) -> pa.Table:
@@ -55,20 +55,23 @@ def with_visitors(residents: pa.Table, visitors: Iterable[pa.RecordBatch]) -> pa
     return pa.Table.from_batches([*residents.to_batches(), *visitors]).combine_chunks()
 
 
-def _search_cell(count: int, slack: float, columns: tuple, crowded_only: bool, residents: pa.Table, halo_sites):
-    """The neighbours of every member of a cell's sites, or else of one further copy of each crowded site."""
-    searching = np.flatnonzero(np.asarray(pc.list_value_length(residents["members"])) > count * crowded_only)
+def _search_cell(count: int, slack: float, columns: tuple, for_copies: bool, residents: pa.Table, halo_sites):
+    """The neighbours of every member of a cell's sites or, ``for_copies``, of a further copy of each crowded one."""
+    n_members = np.asarray(pc.list_value_length(residents["members"]))
+    searching = np.flatnonzero(n_members > count) if for_copies else np.arange(residents.num_rows)
     if not len(searching):
         return
     sites = with_visitors(residents, halo_sites)
-    by_id = pc.sort_indices(flat(sites["members"]))
+    spots, by_id = matrix(sites["vec"]), pc.sort_indices(flat(sites["members"]))
     ids, site_of = flat(sites["members"]).take(by_id), np.asarray(pc.list_parent_indices(sites["members"]).take(by_id))
-    spots = matrix(sites["vec"])
     _, found, lengths = PointIndex(spots[site_of]).nearest(spots[searching], count + 1, slack=slack)
 
-    # A site's list serves all its members: each drops itself, or else the last entry.
-    chooser = np.flatnonzero(site_of < residents.num_rows)
-    row, chooser = (np.arange(len(searching)), np.full(len(searching), -1)) if crowded_only else (site_of[chooser], chooser)
+    # A site's list serves all its points: each drops itself from it, or else the last entry.
+    if for_copies:
+        chooser, row = np.full(len(searching), -1), np.arange(len(searching))
+    else:
+        chooser = np.flatnonzero(site_of < residents.num_rows)
+        row = site_of[chooser]
     found, lengths = found.reshape(len(searching), -1)[row], lengths.reshape(len(searching), -1)[row]
     is_other = found != chooser[:, None]
     is_other[is_other.all(axis=1), -1] = False
@@ -82,7 +85,7 @@ def _search_cell(count: int, slack: float, columns: tuple, crowded_only: bool, r
         "cells": lambda: lists(np.asarray(pc.coalesce(sites["origin"], sites["cell"]))[site_of[found]], n_found),
         "vec": lambda: own["vec"],
     }
-    whose = {"set_id": own["set_id"], "cell": own["cell"], "id": own["first_id"] if crowded_only else ids.take(chooser)}
+    whose = {"set_id": own["set_id"], "cell": own["cell"], "id": own["first_id"] if for_copies else ids.take(chooser)}
     yield whose | {name: available[name]() for name in columns}
 
 
@@ -103,22 +106,23 @@ class NeighbourSearch:
     @classmethod
     def prepare(cls, points: Points, count: int, slack: float = 0.0) -> "NeighbourSearch":
         """With ``slack`` the search is approximate: it skips regions in the outer part of a point's reach."""
-        key = ", ".join(SITE_KEY)
         # Spark applies the filter on this number within each partition before it shuffles.
-        numbered = with_site_key(points.frame).selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY id) AS copy")
+        copy = f"row_number() OVER (PARTITION BY {', '.join(SITE_KEY)} ORDER BY id) AS copy"
+        members = with_site_key(points.frame).selectExpr("*", copy).where(f"copy <= {count + 1}")
         site = {"set_id": "min(set_id)", "vec": "first(vec)", "first_id": "min(id)", "members": "collect_list(id)"}
-        cells = Cells.split(points, aggregate(numbered.where(f"copy <= {count + 1}"), SITE_KEY, site))
+        cells = Cells.split(points, aggregate(members, SITE_KEY, site))
 
         def reach(residents):
             return PointIndex(matrix(residents["vec"])).sure_radius(count + 1)
 
         return cls(points, count, slack, cells, halo(cells, count + 1, reach, slack))
 
-    def _search(self, columns: tuple[str, ...], crowded_only: bool) -> DataFrame:
+    def _search(self, columns: tuple[str, ...], for_copies: bool) -> DataFrame:
         id_type = dict(self.points.frame.dtypes)["id"]
         elements = {"neighbours": id_type, "cells": "int"}
-        schema = ", ".join([f"set_id int, cell int, id {id_type}", *(f"{c} array<{elements.get(c, 'double')}>" for c in columns)])
-        work = partial(_search_cell, self.count, self.slack, columns, crowded_only)
+        arrays = (f"{name} array<{elements.get(name, 'double')}>" for name in columns)
+        schema = ", ".join([f"set_id int, cell int, id {id_type}", *arrays])
+        work = partial(_search_cell, self.count, self.slack, columns, for_copies)
         return by_cell(self.cells.rows, self.halo_sites, work, schema, self.cells.partitions)
 
     def of_members(self, *columns: str) -> DataFrame:
@@ -127,7 +131,7 @@ class NeighbourSearch:
         ``vec`` is the point itself. The others are arrays from the nearest neighbour to the farthest: their ids
         as ``neighbours``, their ``cells``, their rounded ``distances`` and the unrounded ``lengths``.
         """
-        return self._search(columns, crowded_only=False)
+        return self._search(columns, for_copies=False)
 
     def further_copies(self) -> DataFrame:
         """``set_id`` and ``id`` of the points that are no members, with their site's first id as ``leader``."""
@@ -137,7 +141,7 @@ class NeighbourSearch:
 
     def of_all_points(self, *columns: str) -> DataFrame:
         """Like ``of_members``, for every point."""
-        shared = self._search(columns, crowded_only=True).withColumnRenamed("id", "leader")
+        shared = self._search(columns, for_copies=True).withColumnRenamed("id", "leader")
         copies = skew_join(self.further_copies(), shared, ["set_id", "leader"], n_rows=self.points.total)
         return self.of_members(*columns).unionByName(copies.drop("leader"))
 

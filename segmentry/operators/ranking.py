@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from segmentry.functions.literals import literal, small_table
+from segmentry.functions.literals import literal, small_table, stack
 from segmentry.operators.aggregates import aggregate, statistics
 from segmentry.sources.storage import checkpoint
 
@@ -50,12 +50,12 @@ def values_at(
     brackets = statistics(frame, None, sketches)[None]
 
     clamped = [
-        f"'{name}', {place}L, least(greatest({name}, {literal(low)}), {literal(high)})"
+        (literal(name), f"{place}L", f"least(greatest({name}, {literal(low)}), {literal(high)})")
         for name in columns
         for place, low, high in zip(places, brackets[name][::2], brackets[name][1::2])
     ]
     counted = (
-        frame.selectExpr(f"stack({len(clamped)}, {', '.join(clamped)}) AS (name, place, value)")
+        frame.selectExpr(stack(clamped, "name, place, value"))
         .groupBy("name", "place", "value")
         .count()
         .withColumn("through", F.sum("count").over(Window.partitionBy("name", "place").orderBy("value")))

@@ -66,14 +66,15 @@ class Scaled:
     def fit(cls, features: DataFrame, by: str | None = None) -> "Scaled":
         """Leave out the customers with a null feature and scale the rest, within each value of ``by``."""
         measures = {"n_rows": "count(*)", "n_complete": "count_if(complete)"}
-        measures |= {f"{end}_{name}": f"{end}(if(complete, {name}, NULL))" for name in FEATURES for end in ("min", "max")}
+        for end in ("min", "max"):
+            measures[end] = f"array({', '.join(f'{end}(if(complete, {name}, NULL))' for name in FEATURES)})"
         ranges, sizes = {}, {}
         for key, row in statistics(features.selectExpr("*", f"{IS_COMPLETE} AS complete"), by, measures).items():
             n_left_out, group = row.n_rows - row.n_complete, f" with {by} = {key}" if by else ""
             level = logging.WARNING if n_left_out else logging.INFO
             log.log(level, "%d of %d customers%s are left out for a null feature", n_left_out, row.n_rows, group)
             if row.n_complete:
-                ranges[key] = Ranges(*([row[f"{end}_{name}"] for name in FEATURES] for end in ("min", "max")))
+                ranges[key] = Ranges(row["min"], row["max"])
                 sizes[key] = row.n_complete
         return cls(apply_ranges(features, ranges, by), by, ranges, sizes)
 

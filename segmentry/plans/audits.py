@@ -4,6 +4,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segmentry.functions.literals import literal, stack
 from segmentry.functions.times import parse_time
 from segmentry.operators.aggregates import aggregate
 from segmentry.operators.merge import TIME_COLUMNS
@@ -33,11 +34,13 @@ KEY_RULES = {
 
 def _profile(shop: Shop, name: str) -> DataFrame:
     table = shop.as_stored(name)
-    values = [f"nanvl(`{column}`, NULL)" if kind in ("float", "double") else f"`{column}`" for column, kind in table.dtypes]
-    counts = table.selectExpr("count(*) AS n_rows", f"array({', '.join(f'count({value})' for value in values)}) AS filled")
-    entries = (f"'{column}', {place}, '{kind}', n_rows, filled[{place}]" for place, (column, kind) in enumerate(table.dtypes))
-    stacked = f"stack({len(values)}, {', '.join(entries)}) AS (column_name, position, data_type, n_rows, n_filled)"
-    return counts.selectExpr(f"'{name}' AS table_name", stacked)
+    counts, rows = {"n_rows": "count(*)"}, []
+    for place, (column, kind) in enumerate(table.dtypes):
+        value = f"nanvl(`{column}`, NULL)" if kind in ("float", "double") else f"`{column}`"
+        counts[f"filled_{place}"] = f"count({value})"
+        rows.append((literal(name), literal(column), place, literal(kind), "n_rows", f"filled_{place}"))
+    per_column = stack(rows, "table_name, column_name, position, data_type, n_rows, n_filled")
+    return aggregate(table, [], counts).selectExpr(per_column)
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +104,9 @@ def merge_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far the merge inflates rows and amounts, by the shape of the order, without running it."""
     shop = Shop(spark, data_dir)
     orders = purchases(shop)
-    for part, amounts in (("items", {"price": "sum(price)"}), ("payments", {"paid": "sum(payment_value)"}), ("reviews", {})):
-        per_order = aggregate(shop.table(f"order_{part}"), ["order_id"], {f"n_{part}": "count(*)", **amounts})
+    amounts = {"items": {"price": "sum(price)"}, "payments": {"paid": "sum(payment_value)"}, "reviews": {}}
+    for part, sums in amounts.items():
+        per_order = aggregate(shop.table(f"order_{part}"), ["order_id"], {f"n_{part}": "count(*)", **sums})
         orders = orders.join(per_order, "order_id", "left")
     shape = ["n_items", "n_payments", "n_reviews"]
     totals = {"n_orders": "count(*)", "price": "coalesce(sum(price), 0)", "paid": "coalesce(sum(paid), 0)"}
@@ -120,8 +124,8 @@ def merge_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _address_claims(table: DataFrame, prefix: str) -> DataFrame:
     """What each row says about its zip code prefix: that it exists, its state and its city."""
-    claims = f"'zip', '', 'state', {prefix}_state, 'city', lower(trim({prefix}_city))"
-    return table.selectExpr(f"{prefix}_state", f"{prefix}_zip_code_prefix AS zip", f"stack(3, {claims}) AS (kind, claim)")
+    claims = [("'zip'", "''"), ("'state'", f"{prefix}_state"), ("'city'", f"lower(trim({prefix}_city))")]
+    return table.selectExpr(f"{prefix}_state", f"{prefix}_zip_code_prefix AS zip", stack(claims, "kind, claim"))
 
 
 def geolocation_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +139,8 @@ def geolocation_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_state_agrees": "sum(if(kind = 'state' AND confirmed, count, 0))",
         "n_city_agrees": "sum(if(kind = 'city' AND confirmed, count, 0))",
     }
-    return aggregate(claimed.join(known.selectExpr("*", "true AS confirmed"), keys, "left"), ["customer_state"], measures)
+    checked = claimed.join(known.selectExpr("*", "true AS confirmed"), keys, "left")
+    return aggregate(checked, ["customer_state"], measures)
 
 
 JOBS = (source_profile, source_key_audit, time_parse_report, merge_fanout_report, geolocation_redundancy)

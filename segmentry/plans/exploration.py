@@ -54,7 +54,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "min_value": "min(value)",
         "max_value": "max(value)",
     }
-    mean, spread = (f"max(if(months = 0, {name}, NULL)) OVER (PARTITION BY feature)" for name in ("mean_value", "std_value"))
+    mean = "max(if(months = 0, mean_value, NULL)) OVER (PARTITION BY feature)"
+    spread = "max(if(months = 0, std_value, NULL)) OVER (PARTITION BY feature)"
     described = aggregate(history.selectExpr("months", FEATURE_VALUES), ["months", "feature"], measures)
     return described.selectExpr("*", f"try_divide(mean_value - {mean}, {spread}) AS shift")
 

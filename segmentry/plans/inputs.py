@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentry.functions.literals import literal
+from segmentry.functions.literals import literal, stack
 from segmentry.operators.features import FEATURES, customer_totals, derive_features
 from segmentry.operators.order_facts import dated_facts, latest_purchase
 from segmentry.operators.points import Points
@@ -37,7 +37,7 @@ TREE_NEIGHBOURS = 20
 WARD_NEIGHBOURS = 30
 
 # Turns a row of features into one row for each ``feature`` with its ``value``.
-FEATURE_VALUES = f"stack({len(FEATURES)}, {', '.join(f'{literal(name)}, {name}' for name in FEATURES)}) AS (feature, value)"
+FEATURE_VALUES = stack(((literal(name), name) for name in FEATURES), "feature, value")
 
 
 def totals_of(facts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentry.functions.literals import is_one_of, small_table
+from segmentry.functions.literals import is_one_of, small_table, stack
 from segmentry.functions.times import parse_time
 from segmentry.operators.aggregates import aggregate
 from segmentry.operators.merge import merged_table
@@ -49,9 +49,12 @@ def control_totals(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
 
     def cells_of(name: str) -> DataFrame:
         # Adding 0 makes the two zeros of a float the same text.
-        own = [(slot, f"{column} + 0D" if kind == "double" else column) for slot, (table, column, kind) in columns if table == name]
-        cells = ", ".join(f"{slot}, CAST({value} AS string)" for slot, value in own)
-        return tables[name].selectExpr(f"stack({len(own)}, {cells}) AS (slot, value)")
+        cells = (
+            (slot, f"string({column} + 0D)" if kind == "double" else f"string({column})")
+            for slot, (table, column, kind) in columns
+            if table == name
+        )
+        return tables[name].selectExpr(stack(cells, "slot, value"))
 
     is_amount = is_one_of("slot", [slot for slot, (_, _, kind) in columns if kind.startswith("decimal")])
     measures = {
@@ -61,7 +64,8 @@ def control_totals(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
         "chars": "sum(count * length(value))",
         "amount": f"sum(count * CAST(if({is_amount}, value, NULL) AS decimal(16, 2)))",
     }
-    totals = aggregate(reduce(DataFrame.union, map(cells_of, tables)).groupBy("slot", "value").count(), ["slot"], measures)
+    value_counts = reduce(DataFrame.union, map(cells_of, tables)).groupBy("slot", "value").count()
+    totals = aggregate(value_counts, ["slot"], measures)
     schema = "slot int, table_name string, column_name string, data_type string"
     return (
         small_table(spark, ((slot, *column) for slot, column in columns), schema)
@@ -89,7 +93,8 @@ def load_csv_sources(
     output = OutputFolder(spark, output_dir)
 
     def load(name: str) -> DataFrame:
-        return output.write(f"{name}.parquet", read_csv(spark, f"{data_dir}/{name}.csv", schema_of(name), line_separator))
+        rows = read_csv(spark, f"{data_dir}/{name}.csv", schema_of(name), line_separator)
+        return output.write(f"{name}.parquet", rows)
 
     loaded = side_by_side(spark, *(partial(load, name) for name in SOURCE_TABLES))
     return control_totals(spark, dict(zip(SOURCE_TABLES, loaded)))

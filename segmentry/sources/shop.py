@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.sources.schemas import SCHEMAS, schema_of
 
+# The column by which each table is tied to shop_orders.
+_ORDER_KEYS = {
+    "shop_customers": "customer_id",
+    "order_items": "order_id",
+    "order_payments": "order_id",
+    "order_reviews": "order_id",
+}
+
 
 class SchemaMismatch(ValueError):
     """A source does not have the declared columns and types."""
@@ -38,8 +46,7 @@ class Shop:
 
         The other tables are cut down as they are read, so that a small batch does not shuffle all of them.
         """
-        keys = {"shop_customers": "customer_id"} | dict.fromkeys(("order_items", "order_payments", "order_reviews"), "order_id")
-        concerned = {name: self.table(name).join(orders, key, "left_semi") for name, key in keys.items()}
+        concerned = {name: self.table(name).join(orders, key, "left_semi") for name, key in _ORDER_KEYS.items()}
         return replace(self, stand_ins={**concerned, "shop_orders": orders})
 
     def check_schemas(self, names: Iterable[str]) -> None:

@@ -20,4 +20,5 @@ def arriving(shop: Shop, table: str) -> DataFrame:
 
 def catch_up(writer: DataStreamWriter, output: OutputFolder, name: str) -> None:
     """Process all that has arrived. Progress is kept beside the output, where the next run finds it."""
-    writer.option("checkpointLocation", output.path(f"{name}_progress")).trigger(availableNow=True).start().awaitTermination()
+    resuming = writer.option("checkpointLocation", output.path(f"{name}_progress"))
+    resuming.trigger(availableNow=True).start().awaitTermination()

@@ -11,7 +11,9 @@ from segmentry.operators.points import Points
 def cloud(seed: int = 0, n: int = 300, dimensions: int = 4) -> np.ndarray:
     """Blobs of unequal density, a lattice full of ties, a crowd of equal points and a few outliers."""
     random = np.random.default_rng(seed)
-    parts = [random.normal(random.uniform(0, 2, dimensions), spread, (n // 7, dimensions)) for spread in (0.02, 0.06, 0.15)]
+    parts = [
+        random.normal(random.uniform(0, 2, dimensions), spread, (n // 7, dimensions)) for spread in (0.02, 0.06, 0.15)
+    ]
     parts.append(random.integers(0, 3, (n // 6, dimensions)) * 0.15 - 1)
     parts.append(np.tile(parts[1][0], (n // 3, 1)))
     parts.append(random.uniform(-3, 5, (n - sum(map(len, parts)), dimensions)))
@@ -20,7 +22,9 @@ def cloud(seed: int = 0, n: int = 300, dimensions: int = 4) -> np.ndarray:
 
 def as_points(spark, *sets: np.ndarray) -> Points:
     """Matrices as sets of points whose ids sort like their row numbers."""
-    rows = [(set_id, f"{number:06d}", vec) for set_id, spots in enumerate(sets) for number, vec in enumerate(spots.tolist())]
+    rows = [
+        (set_id, f"{number:06d}", vec) for set_id, spots in enumerate(sets) for number, vec in enumerate(spots.tolist())
+    ]
     schema = pa.schema({"set_id": pa.int32(), "id": pa.string(), "vec": pa.list_(pa.float64())})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     sizes = {set_id: len(spots) for set_id, spots in enumerate(sets) if len(spots)}

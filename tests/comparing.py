@@ -1,5 +1,7 @@
 """Comparing a job's result with its SQL definition or with another result."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,16 @@ from segmentry.definitions import definition
 from segmentry.sources.schemas import SCHEMAS
 
 
+def run_jobs(spark, jobs: Iterable[Callable], data_dir: str) -> dict[str, Future]:
+    """Each job's rows or error by name. On small inputs jobs mostly wait for Spark, so several run at a time."""
+
+    def rows_of(job: Callable) -> pa.Table:
+        return job(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {job.__name__: pool.submit(rows_of, job) for job in jobs}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -43,5 +55,5 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert actual[name].to_pylist() == expected[name].to_pylist(), name
 
 
-def assert_matches_definition(actual: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_definition(actual: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     assert_same_rows(actual, run_sql(definition(name), data_dir))

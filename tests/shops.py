@@ -30,7 +30,7 @@ AWKWARD_TEXTS = (
     "007",
     "null",
     "São José 🙂",
-    "﻿marked",
+    "\ufeffmarked",
     "nul\x00byte",
     "long " * 6000,
 )
@@ -59,7 +59,9 @@ class ShopBuilder:
         """Add a row from its leading columns; the others are null."""
         self.rows[table].append(dict(zip(SCHEMAS[table], values)))
 
-    def order(self, person, purchased=NOW, items=((None, 10, 1),), payments=(("boleto", 11),), reviews=((5, 1),)) -> str:
+    def order(
+        self, person, purchased=NOW, items=((None, 10, 1),), payments=(("boleto", 11),), reviews=((5, 1),)
+    ) -> str:
         """Add an order with items (product, price, freight), payments (type, value) and reviews (mark, days)."""
         number = len(self.rows["shop_customers"])
         order_id, customer_id = f"o{number}", f"c{number}"
@@ -72,7 +74,9 @@ class ShopBuilder:
         for place, (mark, days) in enumerate(reviews, start=1):
             asked = datetime(2023, 3, 11)
             answered = asked + timedelta(days=days) if isinstance(days, int | float) else days
-            self.add("order_reviews", f"r{number}.{place}", order_id, mark, None, None, text_of(asked), text_of(answered))
+            self.add(
+                "order_reviews", f"r{number}.{place}", order_id, mark, None, None, text_of(asked), text_of(answered)
+            )
         return order_id
 
     def table(self, name: str) -> pa.Table:
@@ -123,12 +127,16 @@ def odd_shop(seed: int = 7) -> ShopBuilder:
     def sometimes(odd_values, usual):
         return draw.choice(odd_values) if draw.random() < 0.12 else usual
 
-    for local, english in (("livros", "books"), ("revistas", "books"), ("jogos", "kids' games"), ("casa", None), ("é", "é")):
+    for local, english in (
+        ("livros", "books"), ("revistas", "books"), ("jogos", "kids' games"), ("casa", None), ("é", "é")
+    ):
         shop.add("category_translation", local, english)
     for number in range(25):
         category = draw.choice(["livros", "revistas", "jogos", "casa", "é", "JOGOS", "jogos ", None])
         shop.add("products", f"p{number}", category, 30, sometimes([None, 100, 2000], draw.randrange(3000)))
-    broken_times = (None, "", "pending", "2023-02-30 10:00:00", "2023-05-01", "2023-05-01T10:00:00", "2023-05-01 10:00:00\n")
+    broken_times = (
+        None, "", "pending", "2023-02-30 10:00:00", "2023-05-01", "2023-05-01T10:00:00", "2023-05-01 10:00:00\n"
+    )
     for _ in range(300):
         bought = sometimes([*broken_times, "2023-03-12 02:30:00"], NOW - timedelta(seconds=draw.randrange(70_000_000)))
         items = [
@@ -140,7 +148,12 @@ def odd_shop(seed: int = 7) -> ShopBuilder:
             for _ in range(draw.choice([0, 1, 1, 1, 2, 3, 7]))
         ]
         payments = [
-            (sometimes([None, "", "BOLETO", "boleto "], draw.choice(["credit_card", "credit_card", "boleto", "voucher"])), value)
+            (
+                sometimes(
+                    [None, "", "BOLETO", "boleto "], draw.choice(["credit_card", "credit_card", "boleto", "voucher"])
+                ),
+                value,
+            )
             for value in sometimes([(), (None,), (30, -30), (-5,), (40, -10, 3)], (draw.uniform(5, 500),))
         ]
         reviews = [

@@ -55,8 +55,12 @@ def test_a_mean_on_an_edge_belongs_to_the_class_starting_there(spark, tmp_path):
     shop = ShopBuilder()
     for person, paid in prices.items():
         shop.order(person, items=[(None, price, 5) for price in paid])
-    found = by_customer(wrangling.typical_product(spark, shop.write(tmp_path)), "price_bin", "description_bin", "freight_bin")
-    assert found == {"below": (1, None, 2), "on": (2, None, 2), "top": (5, None, 2), "refund": (None, None, 2), "none": (1, None, 2)}
+    found = by_customer(
+        wrangling.typical_product(spark, shop.write(tmp_path)), "price_bin", "description_bin", "freight_bin"
+    )
+    assert found == {
+        "below": (1, None, 2), "on": (2, None, 2), "top": (5, None, 2), "refund": (None, None, 2), "none": (1, None, 2)
+    }
 
 
 def test_review_scores_take_halves_to_even_and_fill_marks_with_the_mean_of_means(spark, tmp_path):
@@ -67,7 +71,9 @@ def test_review_scores_take_halves_to_even_and_fill_marks_with_the_mean_of_means
     shop.order("late", reviews=[(1, 30)])
     shop.order("blank", reviews=[(None, None)])
     shop.order("silent", reviews=[])
-    found = by_customer(wrangling.review_scores(spark, shop.write(tmp_path)), "delay_score", "count_score", "mark_score", "review")
+    found = by_customer(
+        wrangling.review_scores(spark, shop.write(tmp_path)), "delay_score", "count_score", "mark_score", "review"
+    )
     assert found == {
         "halves down": (2, 2, 2, 6),
         "halves up": (4, 2, 4, 10),
@@ -105,9 +111,13 @@ def test_options_for_date_monetary_form_scores_and_classes(spark, tmp_path):
 
 def test_refreshing_month_after_month_equals_building_afresh(spark, odd_dir, tmp_path):
     earlier, cut = odd_shop(), text_of(months_ago(1) + timedelta(days=2))
-    earlier.rows["shop_orders"] = [row for row in earlier.rows["shop_orders"] if (row["order_purchase_timestamp"] or "") <= cut]
+    earlier.rows["shop_orders"] = [
+        row for row in earlier.rows["shop_orders"] if (row["order_purchase_timestamp"] or "") <= cut
+    ]
     output = str(tmp_path / "output")
     wrangling.refresh_customer_features(spark, earlier.write(tmp_path / "earlier"), output)
     for _ in range(2):
-        assert_matches_definition(wrangling.refresh_customer_features(spark, odd_dir, output), "refresh_customer_features", odd_dir)
+        assert_matches_definition(
+            wrangling.refresh_customer_features(spark, odd_dir, output), "refresh_customer_features", odd_dir
+        )
     assert len(list((tmp_path / "output" / "feature_versions").iterdir())) == 3

@@ -45,7 +45,9 @@ def test_skew_join_spreads_a_hot_key(spark, tiny_tasks, plain_shuffles):
 
 
 def test_positions_run_through_groups_that_span_partitions(spark, plain_shuffles):
-    frame = spark.range(3000).selectExpr("id", "if(id % 10 = 0, 'small', 'large') AS part", "least(hash(id) % 50, 0) AS value")
+    frame = spark.range(3000).selectExpr(
+        "id", "if(id % 10 = 0, 'small', 'large') AS part", "least(hash(id) % 50, 0) AS value"
+    )
     found = with_position(frame, [F.desc("value"), "id"], by=["part"]).toPandas()
     expected = found.sort_values(["value", "id"], ascending=[False, True]).groupby("part").cumcount()
     assert found.position.tolist() == expected.sort_index().tolist()
@@ -54,7 +56,9 @@ def test_positions_run_through_groups_that_span_partitions(spark, plain_shuffles
 @pytest.mark.parametrize("n", [1, 2, 7, 40_002])
 def test_quantiles_are_exact(spark, n):
     random = np.random.default_rng(n)
-    table = pd.DataFrame({"smooth": random.lognormal(size=n), "lumpy": random.integers(3, size=n) * random.integers(9, size=n) / 2})
+    table = pd.DataFrame(
+        {"smooth": random.lognormal(size=n), "lumpy": random.integers(3, size=n) * random.integers(9, size=n) / 2}
+    )
     shares = (0, 0.25, 0.5, 0.99, 1)
     found = quantiles(spark.createDataFrame(table).repartition(5), list(table), shares, n)
     for name in table:

@@ -23,7 +23,10 @@ def blobs(n: int = 900, dimensions: int = 5) -> tuple[np.ndarray, np.ndarray]:
 
 
 def labelled(spark, spots: np.ndarray, *labelings: np.ndarray):
-    rows = [(0, f"{number:06d}", vec, labels) for number, (vec, labels) in enumerate(zip(spots.tolist(), np.transpose(labelings).tolist()))]
+    rows = [
+        (0, f"{number:06d}", vec, labels)
+        for number, (vec, labels) in enumerate(zip(spots.tolist(), np.transpose(labelings).tolist()))
+    ]
     return spark.createDataFrame(rows, "set_id int, id string, vec array<double>, labels array<int>")
 
 
@@ -102,7 +105,9 @@ def test_silhouette_of_equal_points_is_zero(spark):
 
 def test_samples_have_the_exact_size_in_any_row_order(spark):
     frame = as_points(spark, cloud(1), cloud(2)).frame
-    drawn = [set(sample(rows, {0: 37, 1: 0}).select("set_id", "id").collect()) for rows in (frame, frame.repartition(7))]
+    drawn = [
+        set(sample(rows, {0: 37, 1: 0}).select("set_id", "id").collect()) for rows in (frame, frame.repartition(7))
+    ]
     assert len(drawn[0]) == 37 and drawn[0] == drawn[1]
 
 

@@ -65,7 +65,9 @@ def test_approximate_search_keeps_its_bound(spark, tiny_tasks):
 
 def test_radius_counts_include_the_edge_and_whole_cells(spark, tiny_tasks):
     spots, radii = cloud(5), {0: 0.15, 1: 2.5, 2: 0.0}
-    rows = sorted(radius_counts(as_points(spark, spots, spots, spots), radii).select("set_id", "id", "n_within").collect())
+    rows = sorted(
+        radius_counts(as_points(spark, spots, spots, spots), radii).select("set_id", "id", "n_within").collect()
+    )
     for set_id, radius in radii.items():
         expected = (all_distances(spots).round(9) <= radius).sum(axis=1)
         assert [row.n_within for row in rows if row.set_id == set_id] == expected.tolist()
@@ -82,7 +84,8 @@ def test_components_over_several_levels(spark, tiny_tasks, shape):
     linked = np.zeros((n, n), dtype=bool)
     linked[tuple(np.transpose(links))] = True
     expected = brute_force.pieces_of(linked | linked.T)
-    rows = connected_components(spark.createDataFrame([(a, [b]) for a, b in links], "id long, neighbours array<long>").repartition(7)).collect()
+    frame = spark.createDataFrame([(a, [b]) for a, b in links], "id long, neighbours array<long>")
+    rows = connected_components(frame.repartition(7)).collect()
     assert sorted(row.id for row in rows) == np.unique(links).tolist()
     assert all(expected[row.id] == expected[row.component] for row in rows)
     assert len({row.component for row in rows}) == len({expected[row.id] for row in rows})
@@ -98,6 +101,7 @@ def test_connectivity_for_several_neighbour_counts(spark, tiny_tasks):
 
 def test_every_two_pieces_are_bridged_by_their_closest_pair(spark, tiny_tasks):
     spots = np.unique(cloud(7), axis=0)
-    links = NeighbourGraph.build(as_points(spark, spots), 1).connected_links().selectExpr("id", "explode(neighbours)").collect()
+    graph = NeighbourGraph.build(as_points(spark, spots), 1)
+    links = graph.connected_links().selectExpr("id", "explode(neighbours)").collect()
     expected = np.argwhere(np.triu(brute_force.neighbour_links(spots, 1)))
     assert {tuple(sorted(link)) for link in links} == set(map(tuple, expected.tolist()))

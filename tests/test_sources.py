@@ -23,7 +23,9 @@ def test_any_text_survives_csv(spark, tmp_path):
     rows = [(text, number, text) for number, text in enumerate([*AWKWARD_TEXTS, None])] + [(None, None, None)]
     frame = spark.createDataFrame(rows, "first string, number int, last string")
     write_csv(frame, str(tmp_path / "texts"))
-    read_back = {row.number: (row.first, row.last) for row in read_csv(spark, str(tmp_path / "texts"), frame.schema).collect()}
+    read_back = {
+        row.number: (row.first, row.last) for row in read_csv(spark, str(tmp_path / "texts"), frame.schema).collect()
+    }
     assert read_back == {number: (text or None, text or None) for text, number, _ in rows}
 
 
@@ -47,7 +49,8 @@ def test_loading_csv_sources_gives_typed_tables_and_their_totals(spark, odd_dir,
     assert len(totals) == sum(len(SCHEMAS[name]) for name in SOURCE_TABLES)
     source = odd_shop().rows
     for table, column, n_rows, n_filled, n_distinct, total_chars, total_amount in totals:
-        kind, values = SCHEMAS[table][column], [row[column] for row in source[table] if row.get(column) not in (None, "")]
+        kind = SCHEMAS[table][column]
+        values = [row[column] for row in source[table] if row.get(column) not in (None, "")]
         assert (n_rows, n_filled, n_distinct) == (len(source[table]), len(values), len(set(values)))
         assert total_chars == (sum(map(len, values)) if kind == "string" else None)
         assert total_amount == (sum(values) if kind.startswith("decimal") else None)
@@ -64,7 +67,9 @@ def test_profile_lists_empty_tables_and_does_not_count_nan(spark, odd_dir):
 
 
 def test_schema_check_names_what_is_wrong(spark, tmp_path):
-    spark.createDataFrame([(1, "x")], "seller_id int, seller_city string").write.parquet(str(tmp_path / "sellers.parquet"))
+    spark.createDataFrame([(1, "x")], "seller_id int, seller_city string").write.parquet(
+        str(tmp_path / "sellers.parquet")
+    )
     with pytest.raises(SchemaMismatch, match="seller_id should be string but is int.*seller_state .* missing"):
         Shop(spark, str(tmp_path)).check_schemas(["sellers"])
 
@@ -106,7 +111,7 @@ def test_keyed_table_across_full_copies_replays_and_a_broken_write(spark, tmp_pa
         table.upsert(rows, version)
         table.upsert(rows.selectExpr("key", "-1 AS value"), version)
         expected |= changes
-        assert sorted(table.read().collect(), key=str) == sorted(spark.createDataFrame(list(expected.items()), rows.schema).collect(), key=str)
+        assert sorted(map(tuple, table.read().collect()), key=str) == sorted(expected.items(), key=str)
     with pytest.raises(ValueError, match="lacks"):
         table.upsert(rows, 9)
 

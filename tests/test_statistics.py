@@ -17,7 +17,9 @@ from tests.comparing import defined
 from tests.shops import ShopBuilder
 
 
-@pytest.mark.parametrize("n, r", [(3, 0.5), (4, -0.9), (10, 0.632), (30, 0.01), (500, 0.6), (10**6, 0.0005), (10**6, 0.02)])
+@pytest.mark.parametrize(
+    "n, r", [(3, 0.5), (4, -0.9), (10, 0.632), (30, 0.01), (500, 0.6), (10**6, 0.0005), (10**6, 0.02)]
+)
 def test_p_value_is_the_tail_of_the_density_of_r(n, r):
     def mass(start: float) -> float:
         angles = np.linspace(math.asin(start), math.pi / 2, 4_000_001)
@@ -56,7 +58,8 @@ def test_category_component_matches_a_dense_decomposition(spark, request, shop):
     _, strengths, axes = np.linalg.svd(standard, full_matrices=False)
     axis = axes[0] * np.sign(axes[0][np.abs(axes[0]).argmax()])
 
-    loadings = categories.category_component_loadings(spark, data_dir).toPandas().set_index("category").loc[shares.columns]
+    rows = categories.category_component_loadings(spark, data_dir).toPandas()
+    loadings = rows.set_index("category").loc[shares.columns]
     ratio = np.full(len(axis), strengths[0] ** 2 / (strengths**2).sum())
     np.testing.assert_allclose(loadings, np.column_stack([shares.mean(), shares.std(ddof=0), axis, ratio]), atol=1e-10)
     scores = categories.category_component_scores(spark, data_dir).toPandas().set_index("customer_unique_id")
@@ -90,7 +93,9 @@ def test_rand_index_in_ordinary_and_degenerate_cases(spark):
     rows = [(name, int(a), int(b)) for name, pair in cases.items() for a, b in zip(*pair)]
     groups = spark.createDataFrame(list(zip(cases)), "name string")
     found = rand_index(spark.createDataFrame(rows, "name string, a int, b int"), groups).collect()
-    assert {row.name: row.ari for row in found} == pytest.approx({name: brute_force.adjusted_rand(*pair) for name, pair in cases.items()})
+    assert {row.name: row.ari for row in found} == pytest.approx(
+        {name: brute_force.adjusted_rand(*pair) for name, pair in cases.items()}
+    )
 
 
 def test_estimated_quantiles_are_values_near_the_right_place(spark, medium_dir):
@@ -100,7 +105,8 @@ def test_estimated_quantiles_are_values_near_the_right_place(spark, medium_dir):
     for feature, percentile, n_filled, value in rows:
         values = np.sort(features[feature].dropna())
         assert n_filled == len(values)
-        assert np.abs(np.flatnonzero(np.isclose(values, value, rtol=1e-12)) + 1 - n_filled * percentile / 100).min() <= n_filled / 1000 + 1
+        places = np.flatnonzero(np.isclose(values, value, rtol=1e-12)) + 1
+        assert np.abs(places - n_filled * percentile / 100).min() <= n_filled / 1000 + 1
 
 
 @pytest.mark.parametrize("shop", ["odd_dir", "medium_dir"])

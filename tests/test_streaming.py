@@ -68,7 +68,9 @@ def run_with_a_stop(job, deliveries: Deliveries):
     ],
 )
 def test_a_stopped_stream_neither_loses_nor_doubles_rows(spark, tmp_path, odd_dir, job, table):
-    result = run_with_a_stop(lambda folder: job(spark, folder, str(tmp_path / "output")), Deliveries(tmp_path / "shop", table))
+    result = run_with_a_stop(
+        lambda folder: job(spark, folder, str(tmp_path / "output")), Deliveries(tmp_path / "shop", table)
+    )
     assert_matches_definition(result, job.__name__, odd_dir)
 
 
@@ -76,7 +78,9 @@ def test_reviews_wait_for_their_orders_across_runs(spark, tmp_path):
     deliveries = Deliveries(tmp_path / "shop", "shop_orders", "order_reviews")
     for parts in ((2,), (0, 1)):
         folder = deliveries.deliver(*parts)
-        assert_matches_definition(reviews.stream_order_reviews(spark, folder, str(tmp_path / "output")), "stream_order_reviews", folder)
+        assert_matches_definition(
+            reviews.stream_order_reviews(spark, folder, str(tmp_path / "output")), "stream_order_reviews", folder
+        )
 
 
 def test_live_segments_end_up_where_the_batch_model_puts_them(spark, tmp_path, odd_dir):
