@@ -16,6 +16,9 @@ from segmentry.operators.points import sum_arrays
 from segmentry.sources.schemas import CUSTOMER
 from segmentry.sources.shop import Shop
 
+# Bounds the covariance matrix that every task holds.
+MAX_CATEGORIES = 2048
+
 
 def category_mixes(shop: Shop) -> DataFrame:
     """Every known customer with ``mix``: an array of ``category``, ``n_rows`` and ``share``, maybe empty.
@@ -59,7 +62,10 @@ def first_component(mixes: DataFrame) -> Component:
     """Fit on checkpointed ``category_mixes``. Tasks sum the covariance matrix, which has one row per category."""
     n_customers = mixes.count()
     measures = {"total": "sum(share)", "constant": f"count(*) = {n_customers} AND min(share) = max(share)"}
-    found = aggregate(mixes.selectExpr("inline(mix)"), ["category"], measures).toArrow().sort_by("category")
+    found = aggregate(mixes.selectExpr("inline(mix)"), ["category"], measures)
+    found = found.orderBy("category").limit(MAX_CATEGORIES + 1).toArrow()
+    if found.num_rows > MAX_CATEGORIES:
+        raise ValueError(f"There are more than {MAX_CATEGORIES} categories; translate them to coarser ones.")
     categories, varies = found["category"].combine_chunks(), ~np.asarray(found["constant"], dtype=bool)
     means = np.asarray(found["total"]) / n_customers
     if not varies.any():

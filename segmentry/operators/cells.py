@@ -28,9 +28,9 @@ from segmentry.sources.storage import checkpoint
 SMALLEST_CELL = 2048
 LARGEST_CELL = 32_768
 # Cells grow rather than exceed about this number, which bounds the cuts and boxes sent to every task.
-MAX_CELLS = 32_768
+MAX_CELLS = 131_072
 _SAMPLE_PER_CELL = 256
-_MAX_SAMPLE = 1_000_000
+_MAX_SAMPLE = 2_000_000
 _POINTS_PER_TASK = 16_384
 
 # Equal points are recognised by a 128-bit fingerprint, which sorts and joins much faster than an array of floats.

@@ -60,13 +60,15 @@ def _local_roots(links: DataFrame, level: int) -> DataFrame:
 def connected_components(links: DataFrame, n_links: int | None = None) -> DataFrame:
     """Label all nodes of rows ``(id, neighbours)``: ``id`` and ``component``, one of that component's nodes.
 
-    The first level uses the partitioning as it is, so it pays to pass links of one neighbourhood together.
-    ``n_links`` is an upper bound on their number, if one is known.
+    ``n_links`` is an upper bound on their number. Without it, the links must be checkpointed, and the first level
+    takes them as they lie, which pays if those of one neighbourhood lie together.
     """
     levels = []
     while n_links is None or n_links > LINKS_PER_TASK:
-        if levels:
-            links = links.repartitionByRange(math.ceil(n_links / LINKS_PER_TASK), "id", "neighbours")
+        if n_links is not None:
+            # Sorted, so that a task that is run again forms the same chunks and names the same roots.
+            spread = links.repartitionByRange(math.ceil(n_links / LINKS_PER_TASK), "id", "neighbours")
+            links = spread.sortWithinPartitions("id", "neighbours")
         seen = _local_roots(links, len(levels))
         # A node has at most one root for each chunk of links.
         roots = scratch_table(aggregate(seen, ["id"], {"roots": "sort_array(collect_set(component))"}))

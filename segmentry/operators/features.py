@@ -82,7 +82,7 @@ def customer_totals(facts: DataFrame, now: int | str, by: str | None = None) ->
     totals = {
         "first_purchase": "min(purchased)",
         "last_purchase": "max(purchased)",
-        "n_orders": "count(order_id)",
+        "n_orders": "count(ordered)",
         "frequency": f"count_if(purchased >= {now} - {FREQUENCY_WINDOW}L)",
         **measure_totals(facts),
     }

@@ -114,8 +114,8 @@ def _details(shop: Shop, part: str, measures: Collection[str]) -> DataFrame:
 
 
 def order_facts(shop: Shop, orders: DataFrame, measures: Collection[str] = ALL_MEASURES) -> DataFrame:
-    """Add the wanted measures to rows of ``purchases``, reading only the tables that they need."""
-    columns = list(orders.columns)
+    """Person, ``purchased`` and the wanted measures of rows of ``purchases``, from only the tables they need."""
+    columns = [CUSTOMER, "purchased", "true AS ordered"]
     parts = ["items"] if set(measures) == {TOP_PRICE} else list(_MEASURES)
     for part in parts:
         wanted = {name: sql for name, sql in _MEASURES[part].items() if name in measures}

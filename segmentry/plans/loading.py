@@ -107,8 +107,8 @@ def merged_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def merged_csv_handover(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the merged table as CSV for tools outside Spark, and return what a reader of the files gets."""
-    merged, folder = merged_table(Shop(spark, data_dir)), OutputFolder(spark, output_dir).path("merged_orders.csv")
-    write_csv(merged, folder)
+    merged = merged_table(Shop(spark, data_dir))
+    folder = write_csv(OutputFolder(spark, output_dir), "merged_orders", merged)
     return read_csv(spark, folder, merged.schema).selectExpr(*HANDOVER_COLUMNS)
 
 

@@ -47,7 +47,7 @@ def _facts_of_everyone(shop: Shop, measures: Collection[str] = ALL_MEASURES) ->
 def _timeless_totals(spark: SparkSession, data_dir: str, measures: Collection[str]) -> DataFrame:
     """Totals of every known customer, with or without orders, for features that need no "now"."""
     facts = _facts_of_everyone(Shop(spark, data_dir), measures).where(f"{CUSTOMER} IS NOT NULL")
-    return aggregate(facts, [CUSTOMER], {"n_orders": "count(order_id)", **features.measure_totals(facts)})
+    return aggregate(facts, [CUSTOMER], {"n_orders": "count(ordered)", **features.measure_totals(facts)})
 
 
 def _rfm_totals(spark: SparkSession, data_dir: str, measures: Collection[str]) -> DataFrame:
@@ -185,20 +185,20 @@ def refresh_customer_features(spark: SparkSession, data_dir: str, output_dir: st
     running, table = RunningTotals(output, "feature"), AppendTable(spark, output.path("feature_versions"))
     latest = latest_purchase(dated_purchases(shop))
 
-    def store(version: int, since: int, until: int) -> None:
-        bought = f"{parse_seconds('order_purchase_timestamp')} BETWEEN {since + 1} AND {until}"
-        running.add(dated_facts(shop.limited_to(shop.table("shop_orders").where(bought))), version)
+    def store(version: int, facts: DataFrame, since: int) -> None:
+        running.add(facts, version)
         change = f"""CASE WHEN first_purchase > {since} THEN 'new'
                           WHEN last_purchase > {since} THEN 'bought_again'
                           ELSE 'idle' END AS change"""
         table.write(features.derive_features(running.table.read(), keep=(change,)), version)
 
     if not table.versions():
-        store(0, NEVER, latest - MONTH)
+        store(0, dated_facts(shop).where(f"purchased <= {latest - MONTH}"), NEVER)
     version = table.next_version()
     since = latest_purchase(running.table.read(before=version), "last_purchase")
     if since < latest:
-        store(version, since, latest)
+        new_orders = shop.table("shop_orders").where(f"{parse_seconds('order_purchase_timestamp')} > {since}")
+        store(version, dated_facts(shop.limited_to(new_orders)), since)
     return table.read_version(table.versions()[-1])
 
 

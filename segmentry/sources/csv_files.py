@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from segmentry.functions.times import TIME_FORMAT
+from segmentry.sources.storage import OutputFolder
 
 # A stated line separator keeps the parser from rewriting carriage returns inside quoted text.
 DIALECT = {
@@ -21,9 +22,11 @@ DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(frame: DataFrame, folder: str) -> None:
-    """Export a frame as a folder of CSV files with headers, in place of an earlier export."""
+def write_csv(output: OutputFolder, name: str, frame: DataFrame) -> str:
+    """Export a frame as the folder ``<name>.csv`` of files with headers, in place of an earlier export."""
+    folder = output.path(f"{name}.csv")
     frame.write.mode("overwrite").options(**DIALECT, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
+    return folder
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_separator: str = "\n") -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.sources.schemas import SCHEMAS, schema_of
+from segmentry.sources.storage import scratch_table
 
 # The column by which each table is tied to shop_orders.
 _ORDER_KEYS = {
@@ -46,6 +47,8 @@ class Shop:
 
         The other tables are cut down as they are read, so that a small batch does not shuffle all of them.
         """
+        # Stored, the batch is read from its source only once and Spark knows whether it is small enough to broadcast.
+        orders = scratch_table(orders)
         concerned = {name: self.table(name).join(orders, key, "left_semi") for name, key in _ORDER_KEYS.items()}
         return replace(self, stand_ins={**concerned, "shop_orders": orders})
 

@@ -37,6 +37,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return file_system.exists(marker)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _hadoop_path(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def complete_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the completely written folders directly under a path, in ascending order."""
     file_system, markers = _hadoop_path(spark, f"{path}/*/_SUCCESS")

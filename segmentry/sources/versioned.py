@@ -4,6 +4,8 @@ Each batch is written to a folder of its own and counts only once that write is
 leaves the previous state readable, and a batch that is delivered again is recognised by its number.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,6 +66,10 @@ class KeyedTable(AppendTable):
             changes = self._overlay(self.read(before=version), changes)
         self.write(changes, version)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make the given rows the whole table, by skipping ahead to the next version that is a full copy."""
+        self.write(rows, math.ceil(self.next_version() / FULL_COPY_EVERY) * FULL_COPY_EVERY)
+
     def read(self, before: int | None = None) -> DataFrame:
         versions = self.versions(before)
         last_full = max(versions, default=0) // FULL_COPY_EVERY * FULL_COPY_EVERY

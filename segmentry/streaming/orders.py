@@ -78,7 +78,8 @@ def stream_segment_assignment(
     """Keep a live table of segments, scoring customers with the saved final model as their orders arrive.
 
     Without ``model_dir``, the first run fits the model on the tables at rest and saves it with the output.
-    Every batch scores all customers again from their stored totals, because those who did not buy have aged.
+    A batch upserts its own buyers. Once the stream has caught up, everyone is scored again from the stored
+    totals, because those who did not buy have aged.
     """
     shop, output = Shop(spark, data_dir), OutputFolder(spark, output_dir)
     if model_dir is None and not output.holds(MODEL_TABLE):
@@ -87,11 +88,17 @@ def stream_segment_assignment(
     model = load_model(OutputFolder(spark, model_dir or output.root))
     running, segments = RunningTotals(output, "live"), KeyedTable(spark, output.path("live_segments"), CUSTOMER)
 
-    def score(orders: DataFrame, batch: int) -> None:
-        running.add(dated_facts(shop.limited_to(orders)), batch)
-        segments.upsert(model.score(features.derive_features(running.table.read(), keep=("n_orders",))), batch)
+    def current_scores() -> DataFrame:
+        return model.score(features.derive_features(running.table.read(), keep=("n_orders",)))
 
-    catch_up(arriving(shop, "shop_orders").writeStream.foreachBatch(score), output, "live_segments")
+    def score_buyers(orders: DataFrame, batch: int) -> None:
+        concerned = shop.limited_to(orders)
+        running.add(dated_facts(concerned), batch)
+        buyers = concerned.table("shop_customers").select(CUSTOMER).distinct()
+        segments.upsert(current_scores().join(buyers, CUSTOMER, "left_semi"), segments.next_version())
+
+    catch_up(arriving(shop, "shop_orders").writeStream.foreachBatch(score_buyers), output, "live_segments")
+    segments.replace(current_scores())
     return segments.read()
 
 

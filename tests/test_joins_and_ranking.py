@@ -11,18 +11,6 @@ from segmentry.operators.ranking import quantiles, with_position
 from tests.comparing import assert_same_rows
 
 
-@pytest.fixture
-def plain_shuffles(spark):
-    """Without broadcasts and merged partitions, as on inputs too large for either."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
 def skewed_sides(spark):
     key = "CASE WHEN id < 1500 THEN 0 WHEN id < 1600 THEN 1 WHEN id < 2000 THEN NULL ELSE id END AS key"
     heavy = spark.range(2400).selectExpr(key, "if(id BETWEEN 1500 AND 1599, 0, id) AS payload")

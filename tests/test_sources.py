@@ -22,10 +22,8 @@ from tests.shops import AWKWARD_TEXTS, odd_shop
 def test_any_text_survives_csv(spark, tmp_path):
     rows = [(text, number, text) for number, text in enumerate([*AWKWARD_TEXTS, None])] + [(None, None, None)]
     frame = spark.createDataFrame(rows, "first string, number int, last string")
-    write_csv(frame, str(tmp_path / "texts"))
-    read_back = {
-        row.number: (row.first, row.last) for row in read_csv(spark, str(tmp_path / "texts"), frame.schema).collect()
-    }
+    folder = write_csv(OutputFolder(spark, tmp_path), "texts", frame)
+    read_back = {row.number: (row.first, row.last) for row in read_csv(spark, folder, frame.schema).collect()}
     assert read_back == {number: (text or None, text or None) for text, number, _ in rows}
 
 
@@ -43,7 +41,7 @@ def test_files_that_do_not_fit_the_schema_are_refused(spark, tmp_path, content):
 
 def test_loading_csv_sources_gives_typed_tables_and_their_totals(spark, odd_dir, tmp_path):
     for name in SOURCE_TABLES:
-        write_csv(Shop(spark, odd_dir).table(name), str(tmp_path / f"{name}.csv"))
+        write_csv(OutputFolder(spark, tmp_path), name, Shop(spark, odd_dir).table(name))
     totals = loading.load_csv_sources(spark, str(tmp_path), str(tmp_path / "loaded")).collect()
     Shop(spark, str(tmp_path / "loaded")).check_schemas(SOURCE_TABLES)
     assert len(totals) == sum(len(SCHEMAS[name]) for name in SOURCE_TABLES)
