@@ -4,10 +4,12 @@ Matrix products give squared distances quickly but inexactly, so they only selec
 that is returned, or that decides a close call, is computed again from coordinate differences.
 """
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
+from segmentry.functions.arrays import groups
+
 # Distances are compared after rounding to this many decimals, so that float noise does not break ties.
 DECIMALS = 9
 TOLERANCE = 10.0**-DECIMALS
@@ -96,8 +98,21 @@ class SplitTree:
 
 def compact_groups(points: np.ndarray) -> list[np.ndarray]:
     """Positions of the points in small groups that lie close together."""
-    leaf = SplitTree(points, _LEAF_SIZE).locate(points)
-    return np.split(np.argsort(leaf, kind="stable"), np.cumsum(np.bincount(leaf))[:-1])
+    return [members for _, members in groups(SplitTree(points, _LEAF_SIZE).locate(points))]
+
+
+class _Probe(NamedTuple):
+    """Queries that lie close together: their points and product rows, and how they relate to an index."""
+
+    spots: np.ndarray
+    rows: np.ndarray
+    leaf_gaps: np.ndarray
+    product_error: float
+
+
+def _radius_holding(count: int, squared: np.ndarray, probe: _Probe) -> np.ndarray:
+    """From rows of approximate squared distances, a radius that holds ``count`` points and all that tie with them."""
+    return np.sqrt(np.partition(squared, count - 1)[:, count - 1] + probe.product_error) + TOLERANCE
 
 
 class PointIndex:
@@ -107,35 +122,49 @@ class PointIndex:
         self.points = points
         self._leaves = compact_groups(points)
         self._sizes = np.array([len(leaf) for leaf in self._leaves])
-        self._low = np.array([points[leaf].min(axis=0) for leaf in self._leaves])
-        self._high = np.array([points[leaf].max(axis=0) for leaf in self._leaves])
+        by_leaf, starts = points[np.concatenate(self._leaves)], np.cumsum(self._sizes) - self._sizes
+        self._low, self._high = np.minimum.reduceat(by_leaf, starts), np.maximum.reduceat(by_leaf, starts)
+        self._means = np.add.reduceat(by_leaf, starts) / self._sizes[:, None]
         self._targets = as_targets(points)
         self._extent = self._targets[:, -1].max()
 
     def _members(self, leaves: np.ndarray) -> np.ndarray:
         return np.concatenate([self._leaves[leaf] for leaf in leaves] or [np.empty(0, dtype=np.int64)])
 
-    def _query_groups(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, float]]:
-        """Groups of queries, each with its product rows, its gap to every leaf and the products' error bound."""
-        for group in self._leaves if queries is self.points else compact_groups(queries):
-            rows = as_queries(queries[group])
-            gaps = box_gap(queries[group].min(axis=0), queries[group].max(axis=0), self._low, self._high)
-            yield group, rows, gaps, _PRODUCT_ERROR * (rows[:, -2].max() + self._extent)
-
-    def _first_look(self, rows: np.ndarray, gaps: np.ndarray, error: float, count: int) -> tuple[np.ndarray, ...]:
-        """The few leaves closest to a group of queries, and the radius within which each has ``count`` of theirs."""
-        by_gap = np.argsort(gaps, kind="stable")
-        closest = by_gap[: np.searchsorted(np.cumsum(self._sizes[by_gap]), count + 2 * _LEAF_SIZE) + 1]
+    def _probe(self, spots: np.ndarray) -> _Probe:
+        rows, gaps = as_queries(spots), box_gap(spots.min(axis=0), spots.max(axis=0), self._low, self._high)
+        return _Probe(spots, rows, gaps, _PRODUCT_ERROR * (rows[:, -2].max() + self._extent))
+
+    def _first_look(self, probe: _Probe, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The few leaves closest to the queries, and the radius within which each has ``count`` of their points."""
+        by_distance = np.argsort(probe.leaf_gaps + distances(self._means, probe.spots.mean(axis=0)))
+        closest = by_distance[: np.searchsorted(np.cumsum(self._sizes[by_distance]), count + 2 * _LEAF_SIZE) + 1]
         if self._sizes[closest].sum() < count:
-            return closest, np.full(len(rows), np.inf)
-        squared = np.partition(rows @ self._targets[self._members(closest)].T, count - 1)[:, count - 1]
-        return closest, np.sqrt(squared + error) + TOLERANCE
+            return closest, np.full(len(probe.rows), np.inf)
+        return closest, _radius_holding(count, probe.rows @ self._targets[self._members(closest)].T, probe)
+
+    def _shortlist(self, probe: _Probe, count: int, within: np.ndarray, slack: float) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query and a point, in ascending order, among which are each query's nearest."""
+        closest, radius = self._first_look(probe, count)
+        radius = np.minimum(radius, within + TOLERANCE)
+        near, spots = np.flatnonzero(probe.leaf_gaps * (1 + slack) <= radius.max()), probe.spots[:, None]
+        worthwhile = box_gap(spots, spots, self._low[near], self._high[near]) * (1 + slack) <= radius[:, None]
+        candidates = np.sort(self._members(np.union1d(near[worthwhile.any(axis=0)], closest)))
+
+        squared = probe.rows @ self._targets[candidates].T
+        hits = squared <= (radius**2 + probe.product_error)[:, None]
+        loose = np.flatnonzero(hits.sum(axis=1, dtype=np.int32) > 2 * count)
+        if len(loose):
+            tighter = _radius_holding(count, squared[loose], probe)
+            hits[loose] = squared[loose] <= (tighter**2 + probe.product_error)[:, None]
+        query, place = np.divmod(np.flatnonzero(hits), len(candidates))
+        return query, candidates[place]
 
     def sure_radius(self, count: int) -> np.ndarray:
         """For each of the index's own points, a radius that certainly holds ``count`` of them, or infinity."""
         radius = np.empty(len(self.points))
-        for group, *search in self._query_groups(self.points):
-            radius[group] = self._first_look(*search, count)[1]
+        for leaf in self._leaves:
+            radius[leaf] = self._first_look(self._probe(self.points[leaf]), count)[1]
         return radius
 
     def nearest(
@@ -146,22 +175,13 @@ class PointIndex:
         The result is ordered by query, rounded distance and the point's position. With ``slack``, boxes are
         opened only if they are nearer than the search radius by a factor of ``1 + slack``.
         """
-        within = np.broadcast_to(within, len(queries))
-        found = []
-        for group, rows, gaps, error in self._query_groups(queries):
-            closest, radius = self._first_look(rows, gaps, error, count)
-            radius = np.minimum(radius, within[group]) + TOLERANCE
-
-            near = np.flatnonzero(gaps <= radius.max())
-            spots = queries[group, None]
-            worthwhile = box_gap(spots, spots, self._low[near], self._high[near]) * (1 + slack) <= radius[:, None]
-            candidates = self._members(np.union1d(near[worthwhile.any(axis=0)], closest))
-            hits = np.flatnonzero(rows @ self._targets[candidates].T <= (radius**2 + error)[:, None])
-            query, point = group[hits // len(candidates)], candidates[hits % len(candidates)]
-
+        within, found = np.broadcast_to(within, len(queries)), []
+        for group in compact_groups(queries):
+            query, point = self._shortlist(self._probe(queries[group]), count, within[group], slack)
+            query = group[query]
             distance = distances(queries[query], self.points[point])
             rounded = distance.round(DECIMALS)
-            order = np.lexsort((point, rounded, query))
+            order = np.lexsort((rounded, query))
             rank = np.arange(len(order)) - np.searchsorted(query, query)
             order = order[(rank < count) & (rounded[order] <= within[query])]
             found.append((query[order], point[order], distance[order]))
@@ -173,8 +193,8 @@ class PointIndex:
         """The summed weight of the points at most ``radius`` from each query."""
         totals = np.zeros(len(queries), dtype=np.int64)
         leaf_weights = np.array([weights[leaf].sum() for leaf in self._leaves])
-        for group, rows, gaps, error in self._query_groups(queries):
-            spots = queries[group]
+        for group in compact_groups(queries):
+            spots, rows, gaps, error = self._probe(queries[group])
             inside = box_span(spots.min(axis=0), spots.max(axis=0), self._low, self._high) <= radius
             totals[group] += leaf_weights[inside].sum()
             candidates = self._members(np.flatnonzero((gaps <= radius + TOLERANCE) & ~inside))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A key with more rows than this is spread over several tasks.
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 500_000
 # Input files below this size cannot overload a task, whatever their keys.
 BYTES_PER_TASK = 64 * 2**20
 # Bounds the broadcast list of hot keys. Keys beyond it are joined the ordinary way.
@@ -14,6 +14,8 @@ MAX_HOT_KEYS = 10_000
 
 # Hot keys are recognised in a sample that holds about this many rows of a key at the limit.
 _SAMPLED_PER_TASK = 100
+# Lanes land in partitions at random, so many small ones even out better than a few full ones.
+_LANES_PER_TASK = 16
 
 
 def _input_bytes(frame: DataFrame) -> int:
@@ -23,11 +25,11 @@ def _input_bytes(frame: DataFrame) -> int:
 
 
 def _hot_keys(frame: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The most frequent keys, each with the number of lanes that its rows need, or None if none needs two."""
+    """The most frequent keys, each with the number of lanes for its rows, or None if no key is hot."""
     share = min(_SAMPLED_PER_TASK / ROWS_PER_TASK, 1.0)
     counts = frame.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    lanes = counts.selectExpr(*keys, f"CAST(ceil(count / {share * ROWS_PER_TASK}) AS int) AS lanes")
-    hot = lanes.where("lanes > 1").orderBy(F.desc("lanes")).limit(MAX_HOT_KEYS).toArrow()
+    lanes = counts.selectExpr(*keys, f"int(ceil({_LANES_PER_TASK} * count / {share * ROWS_PER_TASK})) AS lanes")
+    hot = lanes.where(f"lanes > {_LANES_PER_TASK}").orderBy(F.desc("lanes")).limit(MAX_HOT_KEYS).toArrow()
     return frame.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
