@@ -10,6 +10,8 @@ import numpy as np
 # A sweep of Ward merges takes at most this share of the clusters, cheapest first. Merging all mutually
 # nearest pairs at once would run ahead of cheaper links that those very merges create.
 _SWEEP_SHARE = 0.08
+# This many merges below the last one happen strictly in the order of their cost.
+_TOP_OF_TREE = 16
 _MANY_LINKS = 128
 
 
@@ -49,11 +51,31 @@ def _ward_links(centres: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.nda
     return Links(a, b, np.sqrt(2.0 * sizes[a] * sizes[b] / (sizes[a] + sizes[b]) * np.einsum("ij,ij->i", gap, gap)))
 
 
-def _least_at_both_ends(n: int, a: np.ndarray, b: np.ndarray, key: np.ndarray) -> np.ndarray:
-    least = np.full(n, key.max(initial=0))
+def _least_per_node(n: int, a: np.ndarray, b: np.ndarray, key: np.ndarray) -> np.ndarray:
+    least = np.full(n, np.inf)
     np.minimum.at(least, a, key)
     np.minimum.at(least, b, key)
-    return (key == least[a]) & (key == least[b])
+    return least
+
+
+def _ready_to_merge(links: Links, own: np.ndarray, reserve: int) -> np.ndarray:
+    """Places, cheapest first, of disjoint links between own clusters that are each other's cheapest partner.
+
+    A link counts only if ``reserve`` clusters have none cheaper. That many are then still apart at its height,
+    so it is not one of the last merges of the whole tree, whose order decides the segments.
+    """
+    a, b, height = links
+    cheapest = _least_per_node(len(own), a, b, height)
+    waiting = cheapest[own & np.isfinite(cheapest)]
+    if len(waiting) > reserve:
+        limit = np.partition(waiting, -reserve)[-reserve]
+    else:
+        limit = height.min() if own.all() else -1.0
+    ready = np.flatnonzero((height == cheapest[a]) & (height == cheapest[b]))
+    ready = ready[own[a[ready]] & own[b[ready]] & (height[ready] <= limit)]
+    first = _least_per_node(len(own), a[ready], b[ready], ready.astype(float))
+    ready = ready[(first[a[ready]] == ready) & (first[b[ready]] == ready)]
+    return ready[np.argsort(height[ready], kind="stable")]
 
 
 def merge_ward(
@@ -68,13 +90,10 @@ def merge_ward(
     links = _ward_links(centres, sizes, links.a, links.b)
     while remaining > keep:
         a, b, height = links
-        chosen = np.flatnonzero(_least_at_both_ends(n, a, b, height))
-        chosen = chosen[own[a[chosen]] & own[b[chosen]]]
-        chosen = chosen[_least_at_both_ends(n, a[chosen], b[chosen], chosen)]
+        quota = min(max(int(_SWEEP_SHARE * remaining), 1), remaining - keep)
+        chosen = _ready_to_merge(links, own, keep + _TOP_OF_TREE)[:quota]
         if not len(chosen):
             break
-        quota = min(max(int(_SWEEP_SHARE * remaining), 1), remaining - keep)
-        chosen = chosen[np.argsort(height[chosen], kind="stable")[:quota]]
         kept, gone = a[chosen], b[chosen]
         merges += map(Merge, *(part.tolist() for part in (kept, gone, sizes[kept], sizes[gone], height[chosen])))
         remaining -= len(chosen)

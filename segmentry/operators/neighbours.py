@@ -83,7 +83,6 @@ def _search_cell(count: int, slack: float, columns: tuple, for_copies: bool, res
         "distances": lambda: lists(lengths.round(DECIMALS), n_found),
         "lengths": lambda: lists(lengths, n_found),
         "cells": lambda: lists(np.asarray(pc.coalesce(sites["origin"], sites["cell"]))[site_of[found]], n_found),
-        "vec": lambda: own["vec"],
     }
     whose = {"set_id": own["set_id"], "cell": own["cell"], "id": own["first_id"] if for_copies else ids.take(chooser)}
     yield whose | {name: available[name]() for name in columns}
@@ -126,24 +125,29 @@ class NeighbourSearch:
         return by_cell(self.cells.rows, self.halo_sites, work, schema, self.cells.partitions)
 
     def of_members(self, *columns: str) -> DataFrame:
-        """``set_id``, ``cell`` and ``id`` of all members, with any of the following.
+        """``set_id``, ``cell`` and ``id`` of all members, with the arrays named in ``columns``.
 
-        ``vec`` is the point itself. The others are arrays from the nearest neighbour to the farthest: their ids
-        as ``neighbours``, their ``cells``, their rounded ``distances`` and the unrounded ``lengths``.
+        These run from the nearest neighbour to the farthest: their ids as ``neighbours``, their ``cells``, their
+        rounded ``distances`` and the unrounded ``lengths``.
         """
         return self._search(columns, for_copies=False)
 
-    def further_copies(self) -> DataFrame:
-        """``set_id`` and ``id`` of the points that are no members, with their site's first id as ``leader``."""
+    @property
+    def crowded_sites(self) -> DataFrame:
+        """``SITE_KEY``, ``first_id`` and ``last_id`` of the sites that may have further copies."""
         crowded = self.cells.rows.where(f"size(members) > {self.count}")
-        crowded = crowded.selectExpr(*SITE_KEY, "first_id AS leader", "array_max(members) AS last_member")
-        return self.cells.to_points(crowded).where("id > last_member").select("set_id", "id", "leader")
+        return crowded.selectExpr(*SITE_KEY, "first_id", "array_max(members) AS last_id")
+
+    def further_copies(self, crowded: DataFrame) -> DataFrame:
+        """``set_id`` and ``id`` of the points that are no members, with their row of ``crowded_sites``."""
+        return self.cells.to_points(crowded).where("id > last_id").drop("last_id")
 
     def of_all_points(self, *columns: str) -> DataFrame:
         """Like ``of_members``, for every point."""
-        shared = self._search(columns, for_copies=True).withColumnRenamed("id", "leader")
-        copies = skew_join(self.further_copies(), shared, ["set_id", "leader"], n_rows=self.points.total)
-        return self.of_members(*columns).unionByName(copies.drop("leader"))
+        shared = self._search(columns, for_copies=True).withColumnRenamed("id", "first_id")
+        copies = self.further_copies(self.crowded_sites)
+        copies = skew_join(copies, shared, ["set_id", "first_id"], n_rows=self.points.total)
+        return self.of_members(*columns).unionByName(copies.drop("first_id"))
 
 
 def radius_counts(points: Points, radii: Mapping[int, float]) -> DataFrame:

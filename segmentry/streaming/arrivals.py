@@ -15,7 +15,9 @@ def arriving(shop: Shop, table: str) -> DataFrame:
     """A table as a stream of its files, oldest first, under the declared schema."""
     # Written as a pattern, the path may name a single file as well as a folder of files.
     pattern = f"{shop.folder}/{{{table}.parquet}}"
-    return shop.spark.readStream.schema(schema_of(table)).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
+    # By default Spark would skip a late file that is dated more than a week before the newest one.
+    options = {"maxBytesPerTrigger": BYTES_PER_BATCH, "maxFileAge": "36500d"}
+    return shop.spark.readStream.schema(schema_of(table)).options(**options).parquet(pattern)
 
 
 def catch_up(writer: DataStreamWriter, output: OutputFolder, name: str) -> None:

@@ -40,6 +40,21 @@ def test_ward_segments_of_several_sets_match_the_greedy_cut(spark, tiny_tasks):
         assert sum_of_squares(spots, found) == pytest.approx(greedy)
 
 
+def test_remote_points_do_not_merge_before_their_turn(spark, tiny_tasks):
+    sets = [np.random.default_rng(seed).lognormal(0, 2, (250, 3)) for seed in range(8)]
+    hierarchy = agglomerate(as_points(spark, *sets), "ward", 4, dict.fromkeys(range(8), 5))
+    for set_id, found in hierarchy.segments().toPandas().sort_values("id").groupby("set_id").segment:
+        heights = brute_force.greedy_ward(sets[set_id], brute_force.neighbour_links(sets[set_id], 4))
+        assert sum_of_squares(sets[set_id], found.to_numpy()) == pytest.approx(sum(np.square(heights[:-4])) / 2)
+
+
+def test_crowds_closer_than_distances_can_tell_merge_along_their_links(spark):
+    random = np.random.default_rng(0)
+    spots = random.integers(3, size=(120, 1)) + random.integers(3, size=(120, 1)) * 1e-12
+    tree = agglomerate(as_points(spark, spots), "ward", 3, {0: 1}).tree().collect()
+    brute_force.assert_valid_tree(tree, spots, brute_force.neighbour_links(spots, 3), "ward")
+
+
 def test_unknown_linkage_is_refused(spark):
     with pytest.raises(ValueError, match="linkage"):
         agglomerate(as_points(spark, cloud()), "median", 5, {0: 1})

@@ -1,10 +1,14 @@
 """Streams that get their files out of order, in several batches and runs, and are stopped on the way."""
 
+import os
+import time
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from segmentry.functions.times import MONTH
 from segmentry.plans.final_model import segment_customers
 from segmentry.sources import versioned
 from segmentry.sources.schemas import SCHEMAS
@@ -34,7 +38,9 @@ class Deliveries:
             table = self.shop.table(name)
             for part in parts:
                 rows = np.array_split(np.arange(table.num_rows), DELIVERIES)[part]
-                pq.write_table(table.take(rows), self.folder / f"{name}.parquet" / f"part-{part}.parquet")
+                path = self.folder / f"{name}.parquet" / f"part-{part}.parquet"
+                pq.write_table(table.take(rows), path)
+                os.utime(path, (0, time.time() - (DELIVERIES - part) * MONTH))
         return str(self.folder)
 
 
