@@ -24,8 +24,14 @@ def _input_bytes(frame: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
-def _hot_keys(frame: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The most frequent keys, each with the number of lanes for its rows, or None if no key is hot."""
+def hot_keys(frame: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> DataFrame | None:
+    """The keys too frequent for one task, each with the number of ``lanes`` for its rows, or None.
+
+    Inputs that are small, by ``n_rows`` or else by file size, are not even looked at.
+    """
+    is_small = _input_bytes(frame) <= BYTES_PER_TASK if n_rows is None else n_rows <= ROWS_PER_TASK
+    if is_small:
+        return None
     share = min(_SAMPLED_PER_TASK / ROWS_PER_TASK, 1.0)
     counts = frame.select(*keys).sample(share, seed=0).groupBy(*keys).count()
     lanes = counts.selectExpr(*keys, f"int(ceil({_LANES_PER_TASK} * count / {share * ROWS_PER_TASK})) AS lanes")
@@ -33,30 +39,33 @@ def _hot_keys(frame: DataFrame, keys: list[str]) -> DataFrame | None:
     return frame.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
-def skew_join(
-    heavy: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "inner", n_rows: int | None = None
+def lane_join(
+    heavy: DataFrame, other: DataFrame, keys: list[str], hot: DataFrame | None, how: str = "inner"
 ) -> DataFrame:
-    """``heavy.join(other, keys, how)`` for 'inner', 'left' and 'right', where ``heavy`` may have hot keys.
-
-    The rows of a hot key are dealt into lanes and their partners in ``other`` are copied to each lane. Without
-    a hot key this is the plain join. Inputs that are small, by ``n_rows`` or else by file size, are not even
-    looked at. Unlike adaptive execution, this also covers the inner side of an outer join.
-    """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    is_small = _input_bytes(heavy) <= BYTES_PER_TASK if n_rows is None else n_rows <= ROWS_PER_TASK
-    hot = None if is_small else _hot_keys(heavy, keys)
+    """Join with the rows of ``heavy``'s ``hot_keys`` dealt into lanes, and their partners copied to each lane."""
     if hot is None:
         return heavy.join(other, keys, how)
-
-    # Lanes follow the row's content, so that a task that is run again deals its rows the same way.
-    # Null keys match nothing and may take any lane.
-    content = f"hash({', '.join(heavy.columns)})"
+    # A row's lane follows from its content and its partition. That spreads even exact copies, and unlike a random
+    # number it is the same when a task is run again. Null keys match nothing and may take any lane.
+    drawn = heavy.selectExpr("*", f"hash(spark_partition_id(), {', '.join(heavy.columns)}) AS draw")
     has_null = " OR ".join(f"{key} IS NULL" for key in keys)
-    dealt = heavy.join(F.broadcast(hot), keys, "left").selectExpr(
-        *heavy.columns, f"if({has_null}, {content}, pmod({content}, coalesce(lanes, 1))) AS lane", "true AS dealt"
+    dealt = drawn.join(F.broadcast(hot), keys, "left").selectExpr(
+        *heavy.columns, f"if({has_null}, draw, pmod(draw, coalesce(lanes, 1))) AS lane", "true AS dealt"
     )
     copied = other.join(F.broadcast(hot), keys, "left")
     copied = copied.selectExpr("*", "explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane")
     joined = dealt.join(copied, [*keys, "lane"], how)
     # A hot key has partners for certain, so a copy that finds its lane empty is not an unmatched row.
     return joined.where("dealt OR lanes IS NULL").drop("lane", "lanes", "dealt")
+
+
+def skew_join(
+    heavy: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "inner", n_rows: int | None = None
+) -> DataFrame:
+    """``heavy.join(other, keys, how)`` for 'inner', 'left' and 'right', where ``heavy`` may have hot keys.
+
+    Without a hot key this is the plain join. Unlike adaptive execution, it also splits the optional side of an
+    outer join, and joins whose other side is an aggregate.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return lane_join(heavy, other, keys, hot_keys(heavy, keys, n_rows), how)

@@ -1,13 +1,15 @@
 """Reading a table's files as they arrive, and running a stream until it has caught up."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from segmentry.operators.joins import hot_keys
 from segmentry.sources.schemas import schema_of
 from segmentry.sources.shop import Shop
 from segmentry.sources.storage import OutputFolder
 
-# Bounds a micro-batch, and with it the rows that one hot key can send to a single stateful task.
+# Bounds a micro-batch, and with it the work that a stop can undo.
 BYTES_PER_BATCH = 4 * 2**30
 
 
@@ -20,6 +22,22 @@ def arriving(shop: Shop, table: str) -> DataFrame:
     return shop.spark.readStream.schema(schema_of(table)).options(**options).parquet(pattern)
 
 
+def without_repeats(stream: DataFrame, at_rest: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row of each key. A repeat may come at any time, so the state store remembers every key.
+
+    Unlike the batch version, Spark's streaming deduplication shuffles all rows. If the files that have arrived,
+    ``at_rest``, show a huge group of copies, each task therefore drops its own repeats first.
+    """
+
+    def drop_local_repeats(batches):
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    if hot_keys(at_rest, keys) is not None:
+        stream = stream.mapInArrow(drop_local_repeats, stream.schema)
+    return stream.dropDuplicates(keys)
+
+
 def catch_up(writer: DataStreamWriter, output: OutputFolder, name: str) -> None:
     """Process all that has arrived. Progress is kept beside the output, where the next run finds it."""
     resuming = writer.option("checkpointLocation", output.path(f"{name}_progress"))

@@ -3,30 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.operators.aggregates import aggregate
+from segmentry.operators.joins import hot_keys, lane_join
 from segmentry.operators.order_facts import PAYMENT_KINDS, purchases
 from segmentry.sources.schemas import CUSTOMER
 from segmentry.sources.shop import Shop
 from segmentry.sources.storage import OutputFolder, checkpoint, scratch_table
 from segmentry.sources.versioned import KeyedTable
-from segmentry.streaming.arrivals import arriving, catch_up
+from segmentry.streaming.arrivals import arriving, catch_up, without_repeats
 
 _TOTALS = {"paid_credit_card": "credit_card", "paid_boleto": "boleto", "paid_other": "other_payment"}
 
 
 def stream_payment_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each customer's amounts per means of payment current, counting a redelivered payment once.
-
-    A payment may come again at any time, so there is no watermark: the state store remembers every key.
-    """
+    """Keep each customer's amounts per means of payment current, counting a redelivered payment once."""
     shop, output = Shop(spark, data_dir), OutputFolder(spark, output_dir)
     # Stored once, so that the micro-batches do not join orders to customers again and again.
     buyers = scratch_table(purchases(shop).where(f"{CUSTOMER} IS NOT NULL").select("order_id", CUSTOMER))
-    payments = arriving(shop, "order_payments").dropDuplicates(["order_id", "payment_sequential"])
+    arrived = shop.table("order_payments")
+    payments = without_repeats(arriving(shop, "order_payments"), arrived, ["order_id", "payment_sequential"])
+    paid = lane_join(payments, buyers, ["order_id"], hot_keys(arrived, ["order_id"]))
     amounts = {
         name: f"CAST(coalesce(sum(if({PAYMENT_KINDS[kind]}, payment_value, NULL)), 0) AS decimal(38, 2))"
         for name, kind in _TOTALS.items()
     }
-    totals = aggregate(payments.join(buyers, "order_id"), [CUSTOMER], {"n_payments": "count(*)", **amounts})
+    totals = aggregate(paid, [CUSTOMER], {"n_payments": "count(*)", **amounts})
     table = KeyedTable(spark, output.path("payment_totals"), CUSTOMER)
 
     def upsert(changed: DataFrame, batch: int) -> None:

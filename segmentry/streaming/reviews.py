@@ -2,11 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segmentry.functions.literals import small_table
 from segmentry.functions.times import DAY, parse_seconds
+from segmentry.operators.joins import hot_keys, lane_join
 from segmentry.sources.schemas import CUSTOMER
 from segmentry.sources.shop import Shop
 from segmentry.sources.storage import OutputFolder
-from segmentry.streaming.arrivals import arriving, catch_up
+from segmentry.streaming.arrivals import arriving, catch_up, without_repeats
+
+
+def _hot_orders(shop: Shop, output: OutputFolder) -> DataFrame | None:
+    """The orders with very many reviews at the first run. The join's state is laid out by them, so they stay."""
+    if not output.holds("review_lanes"):
+        hot = hot_keys(shop.table("order_reviews"), ["order_id"])
+        output.write("review_lanes", small_table(shop.spark, [], "order_id string, lanes int") if hot is None else hot)
+        return hot
+    stored = output.read("review_lanes")
+    return None if stored.isEmpty() else stored
 
 
 def stream_order_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -16,11 +28,9 @@ def stream_order_reviews(spark: SparkSession, data_dir: str, output_dir: str | N
     They are cut down to ids and numbers before that; the review's text never enters the state.
     """
     shop, output = Shop(spark, data_dir), OutputFolder(spark, output_dir)
-    orders = (
-        arriving(shop, "shop_orders")
-        .join(shop.table("shop_customers"), "customer_id", "left")
-        .selectExpr("order_id", CUSTOMER, f"{parse_seconds('order_purchase_timestamp')} AS purchased")
-    )
+    busy = hot_keys(shop.table("shop_orders"), ["customer_id"])
+    orders = lane_join(arriving(shop, "shop_orders"), shop.table("shop_customers"), ["customer_id"], busy, "left")
+    orders = orders.selectExpr("order_id", CUSTOMER, f"{parse_seconds('order_purchase_timestamp')} AS purchased")
     reviews = arriving(shop, "order_reviews").selectExpr(
         "order_id",
         "review_id",
@@ -28,17 +38,14 @@ def stream_order_reviews(spark: SparkSession, data_dir: str, output_dir: str | N
         f"{parse_seconds('review_creation_date')} AS asked",
         f"{parse_seconds('review_answer_timestamp')} AS answered",
     )
-    matches = (
-        reviews.dropDuplicates(["order_id", "review_id"])
-        .join(orders, "order_id")
-        .selectExpr(
-            "order_id",
-            "review_id",
-            CUSTOMER,
-            "review_score",
-            f"(answered - asked) / {DAY} AS delay_days",
-            f"(answered - purchased) / {DAY} AS days_since_purchase",
-        )
+    reviews = without_repeats(reviews, shop.table("order_reviews"), ["order_id", "review_id"])
+    matches = lane_join(reviews, orders, ["order_id"], _hot_orders(shop, output)).selectExpr(
+        "order_id",
+        "review_id",
+        CUSTOMER,
+        "review_score",
+        f"(answered - asked) / {DAY} AS delay_days",
+        f"(answered - purchased) / {DAY} AS days_since_purchase",
     )
     path = output.path("matched_reviews")
     catch_up(matches.writeStream.format("parquet").option("path", path), output, "matched_reviews")

@@ -32,6 +32,12 @@ def test_skew_join_spreads_a_hot_key(spark, tiny_tasks, plain_shuffles):
     assert max(loads) < 0.25 * sum(loads)
 
 
+def test_skew_join_spreads_exact_copies(spark, tiny_tasks, plain_shuffles):
+    copies = spark.range(0, 4000, numPartitions=40).selectExpr("id DIV 4000 AS key")
+    joined = skew_join(copies, spark.range(3).toDF("key"), "key")
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 4000 / 3
+
+
 def test_positions_run_through_groups_that_span_partitions(spark, plain_shuffles):
     frame = spark.range(3000).selectExpr(
         "id", "if(id % 10 = 0, 'small', 'large') AS part", "least(hash(id) % 50, 0) AS value"

@@ -2,6 +2,7 @@
 
 import os
 import time
+from decimal import Decimal
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -89,6 +90,20 @@ def test_reviews_wait_for_their_orders_across_runs(spark, tmp_path):
         )
 
 
+@pytest.mark.parametrize(
+    "job, table", [(payments.stream_payment_totals, "order_payments"), (reviews.stream_order_reviews, "order_reviews")]
+)
+@pytest.mark.parametrize("runs", [((2,), (0, 1)), ((0,), (1, 2))], ids=["hot from the start", "hot later"])
+def test_stateful_streams_with_a_hot_order_and_a_crowd_of_copies(spark, tmp_path, tiny_tasks, job, table, runs):
+    deliveries = Deliveries(tmp_path / "shop", table)
+    for number in [*range(100, 140), *[99] * 40]:
+        deliveries.shop.add("order_payments", "o5", number, "boleto", 1, Decimal(number))
+        deliveries.shop.add("order_reviews", f"r{number}", "o5", 3)
+    for parts in runs:
+        folder = deliveries.deliver(*parts)
+        assert_matches_definition(job(spark, folder, str(tmp_path / "output")), job.__name__, folder)
+
+
 def test_live_segments_end_up_where_the_batch_model_puts_them(spark, tmp_path, odd_dir):
     model_dir, key = str(tmp_path / "model"), "customer_unique_id"
     fitted = segment_customers(spark, odd_dir, model_dir).toPandas().set_index(key)
