@@ -21,9 +21,13 @@ def parse_time(text: str) -> str:
     return f"if({text} RLIKE r'{_TIME_SHAPE}', try_cast({text} AS timestamp_ntz), NULL)"
 
 
+def as_seconds(time: str) -> str:
+    """A time as whole seconds since 1970."""
+    return f"CAST({time} - {_EPOCH} AS bigint)"
+
+
 def parse_seconds(text: str) -> str:
-    """Like ``parse_time``, as whole seconds since 1970."""
-    return f"CAST({parse_time(text)} - {_EPOCH} AS bigint)"
+    return as_seconds(parse_time(text))
 
 
 def time_of(seconds: str) -> str:

@@ -23,17 +23,25 @@ _COLUMN_ORDER = (
     "order_reviews",
     "category_translation",
 )
-MERGED_COLUMNS = tuple(dict.fromkeys(_RENAMED.get(name, name) for table in _COLUMN_ORDER for name in SCHEMAS[table]))
+_PARSED = {name for names in TIME_COLUMNS.values() for name in names}
+MERGED_COLUMNS = {
+    _RENAMED.get(name, name): "timestamp_ntz" if name in _PARSED else data_type
+    for table in _COLUMN_ORDER
+    for name, data_type in SCHEMAS[table].items()
+}
 
 
 def _with_times(shop: Shop, table: str) -> DataFrame:
     return shop.table(table).withColumns({name: F.expr(parse_time(name)) for name in TIME_COLUMNS[table]})
 
 
+def products(shop: Shop) -> DataFrame:
+    return shop.table("products").withColumnsRenamed(_RENAMED)
+
+
 def catalogue(shop: Shop) -> DataFrame:
     """The products with the English names of their categories."""
-    products = shop.table("products").withColumnsRenamed(_RENAMED)
-    return skew_join(products, shop.table("category_translation"), "product_category_name", "left")
+    return skew_join(products(shop), shop.table("category_translation"), "product_category_name", "left")
 
 
 def merge_orders(shop: Shop) -> DataFrame:

@@ -12,9 +12,10 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from segmentry.functions.times import NEVER, parse_seconds
+from segmentry.functions.times import NEVER, as_seconds, parse_seconds
 from segmentry.operators.aggregates import aggregate
 from segmentry.operators.joins import skew_join
+from segmentry.operators.merge import products
 from segmentry.sources.schemas import CUSTOMER
 from segmentry.sources.shop import Shop
 
@@ -38,8 +39,8 @@ _MEASURES = {
         "n_products": "count(product_id)",
         "freight_cents": f"sum({_cents('freight_value')})",
         "n_freights": "count(freight_value)",
-        "description_chars": "sum(product_description_lenght)",
-        "n_descriptions": "count(product_description_lenght)",
+        "description_chars": "sum(product_description_length)",
+        "n_descriptions": "count(product_description_length)",
     },
     "payments": {
         f"{kind}_cents": f"sum(if({test}, {_cents('payment_value')}, NULL))" for kind, test in PAYMENT_KINDS.items()
@@ -104,7 +105,7 @@ def with_row_counts(shop: Shop, orders: DataFrame, *parts: str) -> DataFrame:
 def _details(shop: Shop, part: str, measures: Collection[str]) -> DataFrame:
     rows = shop.table(f"order_{part}")
     if part == "items" and "description_chars" in measures:
-        descriptions = shop.table("products").selectExpr("product_id", "product_description_lenght")
+        descriptions = products(shop).selectExpr("product_id", "product_description_length")
         items = rows.selectExpr("order_id", "order_item_id", "product_id", "price", "freight_value")
         return skew_join(items, descriptions, "product_id", "left")
     if part == "reviews":
@@ -129,3 +130,16 @@ def order_facts(shop: Shop, orders: DataFrame, measures: Collection[str] = ALL_M
 def dated_facts(shop: Shop, measures: Collection[str] = ALL_MEASURES) -> DataFrame:
     """The facts of all orders whose customer row and purchase time are known."""
     return order_facts(shop, dated_purchases(shop), measures)
+
+
+def facts_of_merged(merged: DataFrame) -> DataFrame:
+    """The same as ``dated_facts``, from rows of the merged table."""
+    rows = merged.selectExpr(
+        "*",
+        f"{as_seconds('order_purchase_timestamp')} AS purchased",
+        f"{as_seconds('review_answer_timestamp')} - {as_seconds('review_creation_date')} AS delay",
+    )
+    measures = {name: f"CAST({sql} AS double)" for part in _MEASURES.values() for name, sql in part.items()}
+    facts = aggregate(rows.where("purchased IS NOT NULL"), ["order_id", CUSTOMER, "purchased"], measures)
+    sums = (name if name == TOP_PRICE else f"coalesce({name}, 0D) AS {name}" for name in measures)
+    return facts.selectExpr(CUSTOMER, "purchased", "true AS ordered", *sums)

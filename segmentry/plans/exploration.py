@@ -49,7 +49,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     history, _ = feature_history(Shop(spark, data_dir))
     measures = {
         "n_filled": "count(value)",
-        "mean_value": "avg(value)",
+        # Whole parts add up exactly, so a huge amount and its refund do not drown the other values.
+        "mean_value": "try_divide(sum(rint(value)) + sum(value - rint(value)), count(value))",
         "std_value": "stddev_pop(value)",
         "min_value": "min(value)",
         "max_value": "max(value)",

@@ -11,7 +11,7 @@ from segmentry.operators.order_facts import dated_facts, latest_purchase
 from segmentry.operators.points import Points
 from segmentry.operators.scaling import EQUAL_WEIGHTS, RFM_WEIGHTS, Scaled
 from segmentry.sources.shop import Shop
-from segmentry.sources.storage import checkpoint
+from segmentry.sources.storage import OutputFolder, checkpoint, exists
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,7 @@ MIN_POINTS = 2 * len(FEATURES)
 TREE_NEIGHBOURS = 20
 WARD_NEIGHBOURS = 30
 
+FEATURE_TABLE = "customer_features"
 # Turns a row of features into one row for each ``feature`` with its ``value``.
 FEATURE_VALUES = stack(((literal(name), name) for name in FEATURES), "feature, value")
 
@@ -47,8 +48,14 @@ def totals_of(facts: DataFrame) -> DataFrame:
 
 
 def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of all customers with a dated purchase, with spending per order as monetary value."""
-    return derive_features(totals_of(dated_facts(Shop(spark, data_dir))))
+    """The features of all customers with a dated purchase, with spending per order as monetary value.
+
+    In place of the shop's tables, the folder may hold a feature table that an earlier job stored there.
+    """
+    shop, stored = Shop(spark, data_dir), OutputFolder(spark, data_dir)
+    if stored.holds(FEATURE_TABLE) and not exists(spark, shop.path("shop_orders")):
+        return stored.read(FEATURE_TABLE)
+    return derive_features(totals_of(dated_facts(shop)))
 
 
 def scaled_customers(spark: SparkSession, data_dir: str) -> Scaled:

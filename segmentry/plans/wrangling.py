@@ -9,7 +9,7 @@ from segmentry.functions import scores
 from segmentry.functions.times import MONTH, NEVER, YEAR, parse_seconds, seconds_of
 from segmentry.operators import features
 from segmentry.operators.aggregates import aggregate
-from segmentry.operators.merge import merged_table
+from segmentry.operators.merge import MERGED_COLUMNS, merged_table
 from segmentry.operators.order_facts import (
     ALL_MEASURES,
     PAYMENT_MEASURES,
@@ -18,14 +18,16 @@ from segmentry.operators.order_facts import (
     TOP_PRICE,
     dated_facts,
     dated_purchases,
+    facts_of_merged,
     latest_purchase,
     order_facts,
     purchases,
     with_all_customers,
 )
 from segmentry.operators.running_totals import RunningTotals
-from segmentry.plans.inputs import current_features, totals_of
+from segmentry.plans.inputs import FEATURE_TABLE, current_features, totals_of
 from segmentry.session import side_by_side
+from segmentry.sources.csv_files import read_csv
 from segmentry.sources.schemas import CUSTOMER
 from segmentry.sources.shop import Shop
 from segmentry.sources.storage import OutputFolder, checkpoint
@@ -148,7 +150,14 @@ def customer_features(
     table = features.derive_features(totals_of(facts), monetary)
     table = features.score_rfm(table) if scored else table
     table = features.bin_products(table) if binned else table
-    return OutputFolder(spark, output_dir).write("customer_features", table)
+    return OutputFolder(spark, output_dir).write(FEATURE_TABLE, table)
+
+
+def features_from_handover(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the same features from ``merged_orders.csv``, for a team that gets the export but not the tables."""
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in MERGED_COLUMNS.items())
+    facts = facts_of_merged(read_csv(spark, f"{data_dir}/merged_orders.csv", schema))
+    return OutputFolder(spark, output_dir).write(FEATURE_TABLE, features.derive_features(totals_of(facts)))
 
 
 def features_as_of(
@@ -211,6 +220,7 @@ JOBS = (
     payment_shares,
     wrangle_customers,
     customer_features,
+    features_from_handover,
     features_as_of,
     features_a_year_ago,
     customer_features_binned,

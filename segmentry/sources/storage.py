@@ -31,10 +31,14 @@ def _hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to this folder ran to its end."""
-    file_system, marker = _hadoop_path(spark, f"{path}/_SUCCESS")
-    return file_system.exists(marker)
+    return exists(spark, f"{path}/_SUCCESS")
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:

@@ -4,7 +4,7 @@ import pytest
 
 from segmentry.operators import agglomerative, cells, components, joins, silhouette
 from segmentry.session import build_session
-from tests.shops import odd_shop
+from tests.shops import extreme_shop, odd_shop
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +39,11 @@ def odd_dir(tmp_path_factory):
     return odd_shop().write(tmp_path_factory.mktemp("odd_shop"))
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory):
+    return extreme_shop().write(tmp_path_factory.mktemp("extreme_shop"))
+
+
 @pytest.fixture
 def tiny_tasks(monkeypatch):
     """Shrink what one task may hold, so that a few hundred rows take the paths that billions would."""

@@ -189,3 +189,16 @@ def odd_shop(seed: int = 7) -> ShopBuilder:
         shop.rows[name] += draw.choices(shop.rows[name], k=len(shop.rows[name]) // 15 + 1)
         draw.shuffle(shop.rows[name])
     return shop
+
+
+def extreme_shop() -> ShopBuilder:
+    """Another odd shop, with the largest amounts and the earliest and latest times that the columns can hold."""
+    shop, most = odd_shop(seed=11), 9_999_999_999.99
+    shop.add("products", "epic", "livros", 1, 2**31 - 1)
+    shop.order("whale", NOW, [("epic", most, most)] * 40, [("credit_card", most)] * 9, [(5, "9999-12-31 23:59:59")] * 3)
+    shop.order("debtor", NOW, [("epic", -most, 0)], [("boleto", -most), ("voucher", most - 0.01)])
+    for person, bought in enumerate(("0001-01-01 00:00:00", "1582-10-10 12:00:00", "1969-12-31 23:59:59")):
+        shop.order(f"ancient {person}", bought, reviews=[(0, bought)])
+    for bought in ("2023-01-01 24:00:00", "2023-01-01 23:59:60", "2023-1-01 00:00:00", "２０２３-01-01 00:00:00"):
+        shop.order("sloppy", bought)
+    return shop

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from segmentry.functions.times import MONTH
-from segmentry.plans import loading, wrangling
+from segmentry.plans import loading, preparation, wrangling
 from tests.comparing import assert_matches_definition, assert_same_rows
 from tests.shops import NOW, ShopBuilder, odd_shop, text_of
 
@@ -121,3 +121,15 @@ def test_refreshing_month_after_month_equals_building_afresh(spark, odd_dir, tmp
             wrangling.refresh_customer_features(spark, odd_dir, output), "refresh_customer_features", odd_dir
         )
     assert len(list((tmp_path / "output" / "feature_versions").iterdir())) == 3
+
+
+def test_work_can_go_on_from_the_csv_export_and_from_stored_features(spark, odd_dir, tmp_path):
+    export, stored = str(tmp_path / "export"), str(tmp_path / "features")
+    loading.merged_csv_handover(spark, odd_dir, export)
+    # CSV cannot tell an empty id from a missing one.
+    as_exported = odd_shop()
+    for row in as_exported.rows["shop_customers"]:
+        row["customer_unique_id"] = row["customer_unique_id"] or None
+    expected = as_exported.write(tmp_path / "shop")
+    assert_matches_definition(wrangling.features_from_handover(spark, export, stored), "customer_features", expected)
+    assert_matches_definition(preparation.weighted_features(spark, stored), "weighted_features", expected)
