@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from segmentry.functions.arrays import groups, matrix
 from segmentry.functions.literals import lookup
+from segmentry.sources.storage import checkpoint
 
 # With more partitions than this, partial sums are combined by tasks before they are fetched.
 _DIRECT_PARTITIONS = 64
@@ -39,6 +40,10 @@ class Points:
         """Wrap a frame whose set sizes are not known yet."""
         return cls(frame, dict(frame.groupBy("set_id").count().collect()), dimensions)
 
+    def stored(self) -> "Points":
+        """The same points checkpointed, for a job that reads them many times."""
+        return Points(checkpoint(self.frame), self.sizes, self.dimensions)
+
     def only(self, set_id: int) -> "Points":
         return Points(self.frame.where(f"set_id = {set_id}"), {set_id: self.sizes.get(set_id, 0)}, self.dimensions)
 
@@ -156,6 +161,7 @@ def on_samples(points: Points, starts: int, size: int, seed: int, fit: Callable,
         keys = [pa.repeat(sample[key][0], len(found[0])) for key in ("set_id", "start")]
         return pa.table([*keys, *found], names=["set_id", "start", *names])
 
-    spread = drawn.repartitionById(max(len(slots) * starts, 1), "slot").groupBy("slot")
+    cores = drawn.sparkSession.sparkContext.defaultParallelism
+    spread = drawn.repartitionById(max(min(len(slots) * starts, cores), 1), "slot").groupBy("slot")
     fitted = spread.applyInArrow(run, f"set_id int, start int, {columns}")
     return sorted(fitted.collect(), key=lambda row: (row.set_id, row.start))

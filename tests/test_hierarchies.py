@@ -5,14 +5,19 @@ import pytest
 
 from segmentry.operators.agglomerative import agglomerate
 from segmentry.operators.divisive import bisect
+from segmentry.operators.graph import NeighbourGraph
 from tests import brute_force
 from tests.brute_force import as_points, cloud, sum_of_squares
 
 
+def graph_of(spark, n_neighbours: int, *sets: np.ndarray) -> NeighbourGraph:
+    return NeighbourGraph.build(as_points(spark, *sets), n_neighbours)
+
+
 @pytest.mark.parametrize("linkage", ["ward", "average"])
 def test_trees_built_across_cells_replay_exactly(spark, tiny_tasks, linkage):
     spots = cloud(1, n=450)
-    hierarchy = agglomerate(as_points(spark, spots), linkage, 6, {0: 1})
+    hierarchy = agglomerate(graph_of(spark, 6, spots), linkage, {0: 1})
     tree, linked = hierarchy.tree().collect(), brute_force.neighbour_links(spots, 6)
     assert len(hierarchy.passes) > 2
     brute_force.assert_valid_tree(tree, spots, linked, linkage)
@@ -24,13 +29,13 @@ def test_trees_built_across_cells_replay_exactly(spark, tiny_tasks, linkage):
 @pytest.mark.parametrize("linkage", ["ward", "average"])
 @pytest.mark.parametrize("spots", [np.ones((1, 2)), np.eye(2), np.ones((40, 2))], ids=["one", "two", "all equal"])
 def test_trees_of_degenerate_sets(spark, linkage, spots):
-    tree = agglomerate(as_points(spark, spots), linkage, 5, {0: 1}).tree().collect()
+    tree = agglomerate(graph_of(spark, 5, spots), linkage, {0: 1}).tree().collect()
     brute_force.assert_valid_tree(tree, spots, brute_force.neighbour_links(spots, 5), linkage)
 
 
 def test_ward_segments_of_several_sets_match_the_greedy_cut(spark, tiny_tasks):
     sets, wanted = (cloud(2), cloud(3, n=200), cloud(4)[:2], np.ones((30, 4))), {0: 3, 1: 7, 2: 3, 3: 3}
-    labels = agglomerate(as_points(spark, *sets), "ward", 8, wanted).segments().toPandas().sort_values("id")
+    labels = agglomerate(graph_of(spark, 8, *sets), "ward", wanted).segments().toPandas().sort_values("id")
     for set_id, spots in enumerate(sets):
         found, k = labels[labels.set_id == set_id].segment.to_numpy(), min(wanted[set_id], len(spots))
         linked = brute_force.neighbour_links(spots, 8)
@@ -42,7 +47,7 @@ def test_ward_segments_of_several_sets_match_the_greedy_cut(spark, tiny_tasks):
 
 def test_remote_points_do_not_merge_before_their_turn(spark, tiny_tasks):
     sets = [np.random.default_rng(seed).lognormal(0, 2, (250, 3)) for seed in range(8)]
-    hierarchy = agglomerate(as_points(spark, *sets), "ward", 4, dict.fromkeys(range(8), 5))
+    hierarchy = agglomerate(graph_of(spark, 4, *sets), "ward", dict.fromkeys(range(8), 5))
     for set_id, found in hierarchy.segments().toPandas().sort_values("id").groupby("set_id").segment:
         heights = brute_force.greedy_ward(sets[set_id], brute_force.neighbour_links(sets[set_id], 4))
         assert sum_of_squares(sets[set_id], found.to_numpy()) == pytest.approx(sum(np.square(heights[:-4])) / 2)
@@ -51,13 +56,13 @@ def test_remote_points_do_not_merge_before_their_turn(spark, tiny_tasks):
 def test_crowds_closer_than_distances_can_tell_merge_along_their_links(spark):
     random = np.random.default_rng(0)
     spots = random.integers(3, size=(120, 1)) + random.integers(3, size=(120, 1)) * 1e-12
-    tree = agglomerate(as_points(spark, spots), "ward", 3, {0: 1}).tree().collect()
+    tree = agglomerate(graph_of(spark, 3, spots), "ward", {0: 1}).tree().collect()
     brute_force.assert_valid_tree(tree, spots, brute_force.neighbour_links(spots, 3), "ward")
 
 
 def test_unknown_linkage_is_refused(spark):
     with pytest.raises(ValueError, match="linkage"):
-        agglomerate(as_points(spark, cloud()), "median", 5, {0: 1})
+        agglomerate(graph_of(spark, 5, cloud()), "median", {0: 1})
 
 
 def test_bisecting_stops_when_the_different_points_run_out(spark):

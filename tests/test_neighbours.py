@@ -102,6 +102,6 @@ def test_connectivity_for_several_neighbour_counts(spark, tiny_tasks):
 def test_every_two_pieces_are_bridged_by_their_closest_pair(spark, tiny_tasks):
     spots = np.unique(cloud(7), axis=0)
     graph = NeighbourGraph.build(as_points(spark, spots), 1)
-    links = graph.connected_links().selectExpr("id", "explode(neighbours)").collect()
+    links = graph.links.selectExpr("id", "explode(neighbours)").collect()
     expected = np.argwhere(np.triu(brute_force.neighbour_links(spots, 1)))
     assert {tuple(sorted(link)) for link in links} == set(map(tuple, expected.tolist()))
