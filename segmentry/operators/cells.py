@@ -51,11 +51,17 @@ class Boxes:
         return np.flatnonzero((self.set_id == set_id) & (box_gap(low, high, self.low, self.high) <= radius + TOLERANCE))
 
     def reached(self, set_id: int, spots: np.ndarray, radius: np.ndarray | float) -> Iterator[tuple[int, np.ndarray]]:
-        """The place of each box that some of the points reach, with the positions of those points."""
-        for box in self.near(set_id, spots.min(axis=0), spots.max(axis=0), np.max(radius)):
-            reaching = np.flatnonzero(box_gap(spots, spots, self.low[box], self.high[box]) <= radius + TOLERANCE)
-            if len(reaching):
-                yield box, reaching
+        """Places of boxes, each with the positions of some points that reach it. A negative radius reaches none."""
+        radius = np.broadcast_to(radius, len(spots)) + TOLERANCE
+        looking = np.flatnonzero(radius > 0)
+        # By order of magnitude, so that one far-reaching outlier does not have all points tested against all boxes.
+        for _, similar in groups(np.floor(np.log10(radius[looking]).clip(max=300))):
+            rows = looking[similar]
+            group, reach = spots[rows], radius[rows]
+            for box in self.near(set_id, group.min(axis=0), group.max(axis=0), reach.max()):
+                reaching = rows[box_gap(group, group, self.low[box], self.high[box]) <= reach]
+                if len(reaching):
+                    yield box, reaching
 
 
 def with_site_key(frame: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.times import parse_time
-from segmentry.operators.joins import skew_join
+from segmentry.operators.joins import hot_keys, lane_join, skew_join
 from segmentry.sources.schemas import SCHEMAS
 from segmentry.sources.shop import Shop
 
@@ -52,9 +52,13 @@ def merge_orders(shop: Shop) -> DataFrame:
     """
     customers, orders = shop.table("shop_customers"), _with_times(shop, "shop_orders")
     merged = skew_join(orders, customers, "customer_id")
-    items = skew_join(shop.table("order_items"), catalogue(shop), "product_id", "left")
-    for details in (shop.table("order_payments"), _with_times(shop, "order_reviews"), items):
-        merged = skew_join(details, merged, "order_id", "right")
+    details = {
+        "order_payments": shop.table("order_payments"),
+        "order_reviews": _with_times(shop, "order_reviews"),
+        "order_items": skew_join(shop.table("order_items"), catalogue(shop), "product_id", "left"),
+    }
+    for name, rows in details.items():
+        merged = lane_join(rows, merged, ["order_id"], hot_keys(shop.table(name), ["order_id"]), "right")
     return merged.selectExpr(*MERGED_COLUMNS)
 
 

@@ -1,6 +1,5 @@
 """A Spark session with the settings the jobs work best under, and running jobs side by side in it."""
 
-import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -12,9 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Iterative fits run many short stages; these three cut the fixed cost of each.
+    # Iterative fits run many short stages; these two cut the fixed cost of each.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams accept rows however late, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
