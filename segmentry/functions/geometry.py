@@ -4,6 +4,7 @@ Matrix products give squared distances quickly but inexactly, so they only selec
 that is returned, or that decides a close call, is computed again from coordinate differences.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,14 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("...i,...i->...", difference, difference))
 
 
+def exact_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``distances`` summed strictly from left to right, as in SQL, so that the last bit is the same on any machine.
+
+    That bit decides the rounding of a distance that lies halfway between two rounded values.
+    """
+    return np.sqrt(reduce(np.add, ((a - b) ** 2).T))
+
+
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Approximate squared distances from every row of ``a`` to every row of ``b``."""
     return as_queries(a) @ as_targets(b).T
@@ -179,7 +188,7 @@ class PointIndex:
         for group in compact_groups(queries):
             query, point = self._shortlist(self._probe(queries[group]), count, within[group], slack)
             query = group[query]
-            distance = distances(queries[query], self.points[point])
+            distance = exact_distances(queries[query], self.points[point])
             rounded = distance.round(DECIMALS)
             order = np.lexsort((rounded, query))
             rank = np.arange(len(order)) - np.searchsorted(query, query)
@@ -205,7 +214,7 @@ class PointIndex:
                 sure = squared <= radius**2 - error
                 if np.count_nonzero(sure) < np.count_nonzero(hit):
                     i, j = np.nonzero(hit & ~sure)
-                    hit[i, j] = distances(spots[i], self.points[chunk[j]]).round(DECIMALS) <= radius
+                    hit[i, j] = exact_distances(spots[i], self.points[chunk[j]]).round(DECIMALS) <= radius
                 heavy = np.flatnonzero(weights[chunk] > 1)
                 totals[group] += hit.sum(axis=1, dtype=np.uint16) + hit[:, heavy] @ (weights[chunk[heavy]] - 1)
         return totals

@@ -8,7 +8,8 @@ Amounts are whole cents held in doubles. Such sums are exact in any order up to
 a single division of two of them gives equal customers bit-for-bit equal features.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -91,15 +92,23 @@ def latest_purchase(orders: DataFrame, column: str = "purchased") -> int:
 
 def repeats(*parts: str) -> str:
     """How often the merge repeats a row because of the order's 'items', 'payments' or 'reviews'."""
-    return " * ".join(f"coalesce({part}_rows, 1)" for part in parts)
+    return " * ".join(f"greatest({part}_rows, 1)" for part in parts)
+
+
+def with_order_sums(orders: DataFrame, details: Mapping[str, DataFrame], measures: Mapping[str, str]) -> DataFrame:
+    """Add aggregates over each order's rows in the detail tables, and their number as ``<part>_rows``.
+
+    The tables are stacked and aggregated together, which takes one join instead of one for each of them.
+    """
+    tagged = (rows.selectExpr("*", f"true AS from_{part}") for part, rows in details.items())
+    stacked = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tagged)
+    counts = {f"{part}_rows": f"count(from_{part})" for part in details}
+    return orders.join(aggregate(stacked, ["order_id"], {**counts, **measures}), "order_id", "left")
 
 
 def with_row_counts(shop: Shop, orders: DataFrame, *parts: str) -> DataFrame:
     """Add the counts that ``repeats`` needs for the same parts."""
-    for part in parts:
-        counts = aggregate(shop.table(f"order_{part}"), ["order_id"], {f"{part}_rows": "count(*)"})
-        orders = orders.join(counts, "order_id", "left")
-    return orders
+    return with_order_sums(orders, {part: shop.table(f"order_{part}") for part in parts}, {})
 
 
 def _details(shop: Shop, part: str, measures: Collection[str]) -> DataFrame:
@@ -116,15 +125,15 @@ def _details(shop: Shop, part: str, measures: Collection[str]) -> DataFrame:
 
 def order_facts(shop: Shop, orders: DataFrame, measures: Collection[str] = ALL_MEASURES) -> DataFrame:
     """Person, ``purchased`` and the wanted measures of rows of ``purchases``, from only the tables they need."""
-    columns = [CUSTOMER, "purchased", "true AS ordered"]
     parts = ["items"] if set(measures) == {TOP_PRICE} else list(_MEASURES)
+    sums, columns = {}, [CUSTOMER, "purchased", "true AS ordered"]
     for part in parts:
         wanted = {name: sql for name, sql in _MEASURES[part].items() if name in measures}
-        per_order = aggregate(_details(shop, part, measures), ["order_id"], {f"{part}_rows": "count(*)", **wanted})
-        orders = orders.join(per_order, "order_id", "left")
         factor = repeats(*(other for other in parts if other != part))
+        sums |= wanted
         columns += [name if name == TOP_PRICE else f"coalesce({name}, 0D) * {factor} AS {name}" for name in wanted]
-    return orders.selectExpr(*columns)
+    details = {part: _details(shop, part, measures) for part in parts}
+    return with_order_sums(orders, details, sums).selectExpr(*columns)
 
 
 def dated_facts(shop: Shop, measures: Collection[str] = ALL_MEASURES) -> DataFrame:

@@ -8,7 +8,7 @@ from segmentry.functions.literals import literal, stack
 from segmentry.functions.times import parse_time
 from segmentry.operators.aggregates import aggregate
 from segmentry.operators.merge import TIME_COLUMNS
-from segmentry.operators.order_facts import purchases
+from segmentry.operators.order_facts import purchases, with_order_sums
 from segmentry.session import side_by_side
 from segmentry.sources.schemas import MERGED_TABLES, SOURCE_TABLES
 from segmentry.sources.shop import Shop
@@ -103,11 +103,9 @@ def time_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far the merge inflates rows and amounts, by the shape of the order, without running it."""
     shop = Shop(spark, data_dir)
-    orders = purchases(shop)
-    amounts = {"items": {"price": "sum(price)"}, "payments": {"paid": "sum(payment_value)"}, "reviews": {}}
-    for part, sums in amounts.items():
-        per_order = aggregate(shop.table(f"order_{part}"), ["order_id"], {f"n_{part}": "count(*)", **sums})
-        orders = orders.join(per_order, "order_id", "left")
+    details = {part: shop.table(f"order_{part}") for part in ("items", "payments", "reviews")}
+    orders = with_order_sums(purchases(shop), details, {"price": "sum(price)", "paid": "sum(payment_value)"})
+    orders = orders.withColumnsRenamed({f"{part}_rows": f"n_{part}" for part in details})
     shape = ["n_items", "n_payments", "n_reviews"]
     totals = {"n_orders": "count(*)", "price": "coalesce(sum(price), 0)", "paid": "coalesce(sum(paid), 0)"}
     items, payments, reviews = (f"greatest({count}, 1)" for count in shape)
