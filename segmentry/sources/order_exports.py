@@ -33,9 +33,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
              WHEN order_purchase_timestamp IS NOT NULL
                   AND {parse_time("order_purchase_timestamp")} IS NULL THEN 'bad_time'
              ELSE 'ok' END"""
+    # The one-element explode keeps a later filter on the verdict from matching the patterns again for each field.
     return (
         lines.distinct()
-        .selectExpr("*", f"if(line_text RLIKE r'{_LINE}', {split}, NULL) AS fields")
+        .selectExpr("*", f"explode(array(if(line_text RLIKE r'{_LINE}', {split}, NULL))) AS fields")
         .selectExpr("*", *(f"{_unquoted(f'fields[{i}]')} AS {name}" for i, name in enumerate(ORDER_COLUMNS)))
         .selectExpr("file_name", "line_no", "line_text", f"{verdict} AS verdict", *ORDER_COLUMNS)
     )
