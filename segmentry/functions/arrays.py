@@ -32,3 +32,14 @@ def groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     for positions in np.split(order, np.flatnonzero(np.diff(keys[order])) + 1):
         if len(positions):
             yield int(keys[positions[0]]), positions
+
+
+def expand(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For lists of the given lengths laid end to end, each element's list and its place in that list."""
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    return owners, np.arange(len(owners)) - (np.cumsum(lengths) - lengths)[owners]
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """The positions at which a run of equal values begins."""
+    return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))

@@ -5,12 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmentry.sources.storage import scratch_table
+
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = 500_000
 # Input files below this size cannot overload a task, whatever their keys.
 BYTES_PER_TASK = 64 * 2**20
-# Bounds the broadcast list of hot keys. Keys beyond it are joined the ordinary way.
-MAX_HOT_KEYS = 10_000
+# Bounds the broadcast list of hot keys. A key beyond it holds less than a millionth of the rows.
+MAX_HOT_KEYS = 1_000_000
+# A table is broadcast only if it was measured to hold no more than this.
+BROADCAST_BYTES = 64 * 2**20
 
 # Hot keys are recognised in a sample that holds about this many rows of a key at the limit.
 _SAMPLED_PER_TASK = 100
@@ -35,8 +39,8 @@ def hot_keys(frame: DataFrame, keys: Sequence[str], n_rows: int | None = None) -
     share = min(_SAMPLED_PER_TASK / ROWS_PER_TASK, 1.0)
     counts = frame.select(*keys).sample(share, seed=0).groupBy(*keys).count()
     lanes = counts.selectExpr(*keys, f"int(ceil({_LANES_PER_TASK} * count / {share * ROWS_PER_TASK})) AS lanes")
-    hot = lanes.where(f"lanes > {_LANES_PER_TASK}").orderBy(F.desc("lanes")).limit(MAX_HOT_KEYS).toArrow()
-    return frame.sparkSession.createDataFrame(hot) if hot.num_rows else None
+    hot = scratch_table(lanes.where(f"lanes > {_LANES_PER_TASK}").orderBy(F.desc("lanes")).limit(MAX_HOT_KEYS))
+    return None if hot.isEmpty() else hot
 
 
 def lane_join(
@@ -69,3 +73,18 @@ def skew_join(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     return lane_join(heavy, other, keys, hot_keys(heavy, keys, n_rows), how)
+
+
+def fits_broadcast(table: DataFrame, row_bytes: str = "128") -> bool:
+    """Measure a stored table, given a SQL expression that bounds the size of a row."""
+    return (table.selectExpr(f"sum(bigint({row_bytes}))").first()[0] or 0) <= BROADCAST_BYTES
+
+
+def lookup_join(
+    heavy: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner", row_bytes: str = "128"
+) -> DataFrame:
+    """An 'inner' or 'left' join with a stored table: a broadcast if it ``fits_broadcast``, else a ``skew_join``."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if fits_broadcast(table, row_bytes):
+        return heavy.join(F.broadcast(table), keys, how)
+    return skew_join(heavy, table, keys, how)

@@ -3,11 +3,15 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only local sessions may leave that unset."""
@@ -91,3 +95,54 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     path = f"{shared_folder(frame.sparkSession)}/scratch-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+class Workspace:
+    """Intermediate tables of one operator, each in a new folder under the shared folder.
+
+    Leaving the ``with`` block removes the tables made by ``store``. Those made by ``keep`` stay, because the
+    operator's result reads them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._stored: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*(table for table, _ in self._stored))
+
+    def _write(self, frame: DataFrame) -> tuple[DataFrame, str]:
+        path = f"{shared_folder(self._spark)}/scratch-{uuid.uuid4().hex}"
+        with _shuffles_released(self._spark):
+            frame.write.option("parquet.block.size", 16 * 2**20).parquet(path, compression="zstd")
+        return self._spark.read.schema(frame.schema).parquet(path), path
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        return self._write(frame)[0]
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        self._stored.append(self._write(frame))
+        return self._stored[-1][0]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned, ahead of the end of the block. Other frames are left alone."""
+        released = {id(table) for table in tables}
+        for table, path in self._stored:
+            if id(table) in released:
+                file_system, location = _hadoop_path(self._spark, path)
+                file_system.delete(location, True)
+        self._stored = [(table, path) for table, path in self._stored if id(table) not in released]
