@@ -15,6 +15,8 @@ _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 # For each byte, whether it is anything but a blank, tab, line feed, vertical tab, form feed or carriage return.
 NOT_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+# Follows every text, so that no word runs into the next text and eight bytes can be read from anywhere in a word.
+_PADDING = " " * 8
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -56,9 +58,9 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, in_word: np.ndarray = NOT_SPACE) -> "Words":
         """Find the longest runs of the bytes marked by ``in_word``, which must leave out the blank."""
-        padded = pc.binary_join_element_wise(texts.cast(pa.string()), " " * 8, "")
+        padded = pc.binary_join_element_wise(texts.cast(pa.string()), _PADDING, "")
         offsets = np.concatenate([[0], np.cumsum(np.asarray(pc.binary_length(padded)))])
-        data = np.frombuffer(padded.buffers()[2], np.uint8, offsets[-1])
+        data = np.frombuffer(padded.buffers()[2] or b"", np.uint8, offsets[-1])
         edges = np.flatnonzero(np.diff(in_word.take(data), prepend=False))
         return cls(data, offsets, edges[0::2], edges[1::2], np.searchsorted(edges[0::2], offsets))
 
@@ -70,6 +72,12 @@ class Words:
         """The text of each word."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts())
 
+    def text_end(self, number: int) -> int:
+        return self.offsets[number + 1] - len(_PADDING)
+
+    def text(self, start: int, end: int) -> str:
+        return self.data[start:end].tobytes().decode()
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, taken over all its bytes, eight at a time."""
         eights = np.ndarray((len(self.data) - 7,), "<u8", self.data, strides=(1,))
