@@ -5,8 +5,19 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars) and, for th
 """
 
 from pyspark.sql import DataFrame, SparkSession
-
-from segmentry.llm import bpe, decontamination, exact_dedup, near_dedup, quality
+from pyspark.sql import functions as F
+
+from segmentry.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    katz,
+    near_dedup,
+    quality,
+    sanitisation,
+    style_tree,
+    suffix_dedup,
+)
 from segmentry.llm.corpus import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -50,3 +61,44 @@ def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents and grade all. Those likely to be good prose and not toxic are kept."""
     docs = read_table(spark, sf_dir, "documents")
     return quality.grade_documents(docs, quality.train_quality_model(docs, label_grades(spark, sf_dir)), WANTED_GRADE)
+
+
+def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cut from each document the passages of 50 words or more that a document with a smaller id has too."""
+    return suffix_dedup.remove_repeated_passages(read_table(spark, sf_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count each document's personal data by kind, and list its spans, revealing terms included, as kind:start:end.
+
+    ``base_sha256`` is a digest of that list without the terms.
+    """
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    def count(kind: str) -> str:
+        return f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}"
+
+    by_pattern = "filter(spans, span -> span.kind != 'term')"
+    return sanitisation.sanitise(read_table(spark, sf_dir, "documents")).selectExpr(
+        "doc_id",
+        *map(count, sanitisation.PATTERNS),
+        f"sha2({listed(by_pattern)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+        count("term"),
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score all documents with a bigram model learnt from six sevenths of them. Documents without an id train."""
+    is_held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    scores = katz.score_corpus(read_table(spark, sf_dir, "documents"), ~is_held_out)
+    return scores.selectExpr(
+        "doc_id", "NOT trains AS held_out", *scores.columns[2:], "power(10, -score / n_tokens) AS perplexity"
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page, without its site's template."""
+    return style_tree.extract_main_text(read_table(spark, sf_dir, "pages"))
