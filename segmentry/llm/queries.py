@@ -24,6 +24,14 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # A rated document earns one point for being good prose and one for not being toxic. Only both will do.
 WANTED_GRADE = 2
 
+# What ``exact_copy_groups`` computes where ids are unique, for DuckDB.
+EXACT_COPY_GROUPS_SQL = r"""
+SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = min(doc_id) OVER copies AS kept, sha256(normal) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS normal FROM documents)
+WINDOW copies AS (PARTITION BY normal)
+"""
+
 
 def label_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The two yes-or-no ratings of ``labels`` as one grade from 0 to 2, which is null if either is missing."""

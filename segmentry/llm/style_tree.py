@@ -112,8 +112,9 @@ def _outline(host: str, html: str) -> dict:
     nodes, eligible, layout = _placed(host, page)
     blocks, story = Counter(), layout
     for number, text in page.blocks:
-        blocks[nodes[number], _hash(_NUMBER.sub("0", text) if len(text) <= _SHORT_BLOCK else text)] += len(text)
-        story = _hash(text, story) if eligible[number] else story
+        feature = _hash(_NUMBER.sub("0", text) if len(text) <= _SHORT_BLOCK else text)
+        blocks[nodes[number], feature] += len(text)
+        story = _hash(str(feature), story) if eligible[number] else story
     described = [
         (node, own.parent, own.label, is_eligible, own.has_title, _hash(" ".join(own.style)), own.n_chars, own.n_link_chars)
         for node, is_eligible, own in zip(nodes, eligible, page.containers)
