@@ -1,13 +1,11 @@
 """K-means for many sets, values of k and starts at once.
 
-Fitting each of them by its own chain of jobs would read the points hundreds of times. Here every start first
-converges on a sample inside one task, from k-means++ seeds. One pass over all points then prices all starts,
-and the best of each fit is refined on all points, with every fit advancing in the same pass.
+Every start is seeded by greedy k-means++ from all points and converges on all points. Fitting each by its own chain of
+jobs would read the points thousands of times, so all of them advance in the same passes.
 """
 
 import logging
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from segmentry.functions.arrays import vectors
 from segmentry.functions.geometry import distances
-from segmentry.operators.points import Points, on_samples, repeated_passes, with_computed
+from segmentry.functions.hashing import mix
+from segmentry.operators.points import Points, repeated_passes, with_computed
 
 log = logging.getLogger(__name__)
 
@@ -24,8 +23,9 @@ MAX_ITERATIONS = 300
 SEED = 42
 # A fit has converged when at most this share of its points would move to another segment's mean.
 MOVING_SHARE = 0.001
-SAMPLE_SIZE = 4096
 
+# Each further seed is the best of this many draws.
+_DRAWS = 3
 # Centres closer than this cannot be told apart by the fast product form of the distance.
 _CLOSE_CENTRES = 1e-4
 
@@ -74,58 +74,120 @@ def nearest_centre(spots: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _quick_nearest(spots: np.ndarray, centres: np.ndarray) -> np.ndarray:
     if np.count_nonzero(distances(centres[:, None], centres) < _CLOSE_CENTRES) > len(centres):
         return nearest_centre(spots, centres)
-    return (spots @ centres.T - 0.5 * (centres**2).sum(axis=1)).argmax(axis=1)
+    scores = centres @ spots.T - 0.5 * (centres**2).sum(axis=1, keepdims=True)
+    labels, best = np.zeros(len(spots), np.int32), scores[0]
+    for label in range(1, len(centres)):
+        np.maximum(labels, (scores[label] > best) * np.int32(label), out=labels)
+        np.maximum(best, scores[label], out=best)
+    return labels
 
 
-def _seeds(spots: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii 2007). Fewer than k if the different points run out."""
-    centres = [spots[random.integers(len(spots))]]
-    cost = distances(spots, centres[0]) ** 2
-    while len(centres) < k and cost.any():
-        drawn = spots[random.choice(len(spots), 2 + int(math.log(k)), p=cost / cost.sum())]
-        costs = [np.minimum(cost, distances(spots, candidate) ** 2) for candidate in drawn]
-        best = int(np.argmin(np.sum(costs, axis=1)))
-        centres.append(drawn[best])
-        cost = costs[best]
-    return np.array(centres)
+def membership(spots: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's segment, and the same as a matrix with a row of ones and zeros for each segment."""
+    labels = _quick_nearest(spots, centres)
+    return labels, (np.arange(len(centres), dtype=np.int32)[:, None] == labels).astype(float)
 
 
-def converge_sample(spots: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """The centres that one start reaches on the points of one task."""
-    centres, labels = _seeds(spots, k, random), np.full(len(spots), -1)
-    for _ in range(MAX_ITERATIONS):
-        previous, labels = labels, _quick_nearest(spots, centres)
-        if np.count_nonzero(labels != previous) <= MOVING_SHARE * len(spots):
-            break
-        members = np.flatnonzero(np.bincount(labels))[:, None] == labels
-        centres = members.astype(float) @ spots / members.sum(axis=1, keepdims=True)
-    return centres
+def _try_candidates(models: Sequence[tuple], spots: np.ndarray, lots: np.ndarray) -> Iterator[np.ndarray]:
+    """Per (seeds, candidates, salts): each candidate's cost as the next seed, and the draws that would follow it.
+
+    A point wins a draw with a chance in proportion to its cost if that cost, divided by an exponential random number,
+    is the greatest. Each row holds a candidate's cost, and the greatest quotient of one draw with its point.
+    """
+    for seeds, candidates, salts in models:
+        costs = np.array([distances(spots, candidate) ** 2 for candidate in candidates] or [np.ones(len(spots))] * _DRAWS)
+        if len(seeds):
+            costs = np.minimum(costs, distances(spots, seeds[_quick_nearest(spots, seeds)]) ** 2)
+        quotients = costs[:, None] / -np.log(((mix(lots ^ salts[:, None]) >> np.uint64(12)) + 0.5) * 2.0**-52)
+        winners = quotients.argmax(axis=2).ravel()
+        yield np.column_stack([np.repeat(costs.sum(axis=1), _DRAWS), quotients.max(axis=2).ravel(), spots[winners]])
 
 
-def _summarise(models: Sequence[tuple], spots: np.ndarray) -> Iterator[np.ndarray]:
-    """Per (centres, previous centres): moved points, squared distances, segment sizes and summed offsets."""
+def _add_trials(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    one, other = one.reshape(_DRAWS**2, -1), other.reshape(_DRAWS**2, -1)
+    winners = np.where(one[:, 1:2] >= other[:, 1:2], one[:, 1:], other[:, 1:])
+    return np.column_stack([one[:, 0] + other[:, 0], winners]).ravel()
+
+
+def _seeds(points: Points, scan: Callable, wanted: Mapping[tuple[int, int], int], seed: int) -> dict[tuple, np.ndarray]:
+    """Greedy k-means++ (Arthur and Vassilvitskii 2007) for each (set id, start), in one pass per seed.
+
+    The first k seeds serve for any k. There are fewer than wanted if the different points run out. Starts beyond the
+    usual ten are asked for to get variety, and take each first draw as it comes.
+    """
+    seeds = dict.fromkeys(wanted, np.empty((0, points.dimensions)))
+    candidates, step = dict(seeds), 0
+    while candidates:
+        salts = {key: np.random.SeedSequence([seed, key[1], step]).generate_state(_DRAWS, np.uint64) for key in candidates}
+        models = [(key[0], (seeds[key], candidates[key], salts[key])) for key in candidates]
+        for key, trials in zip(salts, scan(models, _try_candidates, _add_trials)):
+            trials = trials.reshape(_DRAWS, _DRAWS, -1)
+            best = np.argmax(trials[:, 0, 0] <= trials[:, 0, 0].min() * (1 + 1e-9))
+            seeds[key] = np.vstack([seeds[key], candidates.pop(key)[best : best + 1]])
+            if len(seeds[key]) < wanted[key] and trials[best, 0, 0] > 0:
+                # The first seed is a single draw, or all starts would begin near the middle.
+                is_greedy = step > 0 and key[1] < STARTS
+                candidates[key] = trials[best, np.arange(_DRAWS) * is_greedy, 2:]
+        step += 1
+    return seeds
+
+
+def _iterate(models: Sequence[tuple], spots: np.ndarray, _) -> Iterator[np.ndarray]:
+    """Per (centres, previous centres): the points that changed segment, and the segments' sizes and sums."""
     for centres, previous in models:
-        labels = _quick_nearest(spots, centres)
-        moved = 0 if previous is None else np.count_nonzero(labels != _quick_nearest(spots, previous))
+        labels, members = membership(spots, centres)
+        moved = len(spots) if previous is None else np.count_nonzero(labels != _quick_nearest(spots, previous))
+        yield np.r_[moved, members.sum(axis=1), (members @ spots).ravel()]
+
+
+def _measure(models: Sequence[np.ndarray], spots: np.ndarray, _) -> Iterator[np.ndarray]:
+    """Per set of centres: the squared distances to them, and the segments' sizes and summed offsets."""
+    for centres in models:
+        labels, members = membership(spots, centres)
         offsets = spots - centres[labels]
-        members = (np.arange(len(centres))[:, None] == labels).astype(float)
-        yield np.r_[moved, np.vdot(offsets, offsets), members.sum(axis=1), (members @ offsets).ravel()]
+        yield np.r_[np.vdot(offsets, offsets), members.sum(axis=1), (members @ offsets).ravel()]
 
 
-def _describe(centres: np.ndarray, summary: np.ndarray) -> KMeansFit:
-    sizes, offsets = summary[2 : 2 + len(centres)], summary[2 + len(centres) :].reshape(centres.shape)
+def _describe(centres: np.ndarray, measured: np.ndarray) -> KMeansFit:
+    sizes, offsets = measured[1 : 1 + len(centres)], measured[1 + len(centres) :].reshape(centres.shape)
     shift = offsets / np.maximum(sizes, 1)[:, None]
-    return KMeansFit(centres, centres + shift, sizes, max(float(summary[1] - np.vdot(shift, offsets)), 0.0))
+    return KMeansFit(centres, centres + shift, sizes, max(float(measured[0] - np.vdot(shift, offsets)), 0.0))
 
 
-def _next_centres(points: Points, fit: KMeansFit, k: int) -> np.ndarray:
-    """The segments' means, joined by the point farthest from them while a segment is missing."""
-    means = fit.means[fit.sizes > 0]
+def _refilled(points: Points, means: np.ndarray, k: int) -> np.ndarray:
+    """The means, joined by the point farthest from them while a segment is missing."""
     if len(means) == k:
         return means
     remote = with_computed(points.frame, "gap double", lambda _, x: [distances(x, means[nearest_centre(x, means)])])
     farthest = remote.selectExpr("max(struct(gap, vec))").collect()[0][0]
-    return np.vstack([means, farthest.vec]) if farthest.gap > 1e-13 else means
+    return _refilled(points, np.vstack([means, farthest.vec]), k) if farthest.gap > 1e-13 else means
+
+
+def converged_starts(
+    points: Points,
+    scan: Callable,
+    ks: Mapping[int, Sequence[int]],
+    seed: int = SEED,
+    n_starts: int = STARTS,
+    moving_share: float = MOVING_SHARE,
+) -> dict[tuple[int, int, int], np.ndarray]:
+    """The centres that each start reaches, keyed by (set id, k, start), given a ``scan`` of ``repeated_passes``."""
+    wanted = {(set_id, start): max(ks[set_id]) for set_id, n in points.sizes.items() if n for start in range(n_starts)}
+    seeds = _seeds(points, scan, wanted, seed)
+    reached = {(set_id, k, start): found[:k] for (set_id, start), found in seeds.items() for k in ks[set_id]}
+    moving = {key: (centres, None) for key, centres in reached.items()}
+    for _ in range(MAX_ITERATIONS):
+        if not moving:
+            break
+        for key, sums in zip(list(moving), scan([(key[0], model) for key, model in moving.items()], _iterate)):
+            centres, _ = moving.pop(key)
+            if sums[0] > moving_share * points.sizes[key[0]]:
+                sizes, totals = sums[1 : 1 + len(centres)], sums[1 + len(centres) :].reshape(centres.shape)
+                reached[key], means = centres, totals[sizes > 0] / sizes[sizes > 0, None]
+                moving[key] = (means, centres) if sizes.all() else (_refilled(points.only(key[0]), means, len(sizes)), None)
+    if moving:
+        log.warning("K-means stopped at %d iterations for (set, k, start) in %s", MAX_ITERATIONS, sorted(moving))
+    return dict(sorted(reached.items()))
 
 
 def fit_kmeans(
@@ -135,34 +197,14 @@ def fit_kmeans(
 
     Segments are numbered from the largest. A set with fewer than k different points gets one for each.
     """
-
-    def start(set_id, spots, random):
-        return [np.array(ks[set_id], np.int32), [converge_sample(spots, k, random).ravel() for k in ks[set_id]]]
-
-    starts = on_samples(points, STARTS, SAMPLE_SIZE, seed, start, "k int, centres array<double>")
-    starts = [((row.set_id, row.k), np.reshape(row.centres, (-1, points.dimensions))) for row in starts]
-    moving, settled = {}, {}
     with repeated_passes(points) as scan:
-        summaries = scan([(key[0], (centres, None)) for key, centres in starts], _summarise)
-        for (key, centres), summary in zip(starts, summaries):
-            fit = _describe(centres, summary)
-            if key not in moving or fit.cost < moving[key].cost * (1 - 1e-9):
-                moving[key] = fit
-
-        for _ in range(MAX_ITERATIONS):
-            if not moving:
-                break
-            ahead = {key: _next_centres(points.only(key[0]), fit, key[1]) for key, fit in moving.items()}
-            summaries = scan([(key[0], (ahead[key], moving[key].centres)) for key in ahead], _summarise)
-            for (key, centres), summary in zip(ahead.items(), summaries):
-                fit = moving[key]
-                if np.count_nonzero(fit.sizes) == len(centres) and summary[0] <= moving_share * fit.sizes.sum():
-                    settled[key] = moving.pop(key)
-                else:
-                    moving[key] = _describe(centres, summary)
-    if moving:
-        log.warning("K-means stopped at %d iterations for (set, k) in %s", MAX_ITERATIONS, sorted(moving))
-    return {key: fit.largest_first() for key, fit in sorted((settled | moving).items())}
+        starts = converged_starts(points, scan, ks, seed, STARTS, moving_share)
+        measured = scan([(key[0], centres) for key, centres in starts.items()], _measure)
+    best = {}
+    for key, fit in zip(starts, map(_describe, starts.values(), measured)):
+        if key[:2] not in best or fit.cost < best[key[:2]].cost * (1 - 1e-9):
+            best[key[:2]] = fit
+    return {key: fit.largest_first() for key, fit in best.items()}
 
 
 def fit_per_set(points: Points, k: Mapping[int, int] | int, seed: int = SEED) -> dict[int, KMeansFit]:

@@ -103,13 +103,13 @@ class NeighbourSearch:
     halo_sites: DataFrame
 
     @classmethod
-    def prepare(cls, points: Points, count: int, slack: float = 0.0) -> "NeighbourSearch":
+    def prepare(cls, points: Points, count: int, slack: float = 0.0, cell_size: int | None = None) -> "NeighbourSearch":
         """With ``slack`` the search is approximate: it skips regions in the outer part of a point's reach."""
         # Spark applies the filter on this number within each partition before it shuffles.
         copy = f"row_number() OVER (PARTITION BY {', '.join(SITE_KEY)} ORDER BY id) AS copy"
         members = with_site_key(points.frame).selectExpr("*", copy).where(f"copy <= {count + 1}")
         site = {"set_id": "min(set_id)", "vec": "first(vec)", "first_id": "min(id)", "members": "collect_list(id)"}
-        cells = Cells.split(points, aggregate(members, SITE_KEY, site))
+        cells = Cells.split(points, aggregate(members, SITE_KEY, site), cell_size)
 
         def reach(residents):
             return PointIndex(matrix(residents["vec"])).sure_radius(count + 1)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from segmentry.functions.arrays import groups, matrix
-from segmentry.functions.literals import lookup
 from segmentry.sources.storage import checkpoint
 
 # With more partitions than this, partial sums are combined by tasks before they are fetched.
@@ -76,10 +75,11 @@ def with_computed(frame: DataFrame, columns: str, compute: Callable[[int, np.nda
     return frame.mapInArrow(extend, schema)
 
 
-def _add_up(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+def _add_up(parts: Iterable[tuple[int, np.ndarray]], add: Callable) -> dict[int, np.ndarray]:
     sums = {}
     for key, part in parts:
-        sums[key] = sums.get(key, 0.0) + part
+        part = np.ravel(part).astype(float, copy=False)
+        sums[key] = add(sums[key], part) if key in sums else part
     return sums
 
 
@@ -95,73 +95,50 @@ def _as_arrays(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndar
 
 
 def sum_arrays(
-    frame: DataFrame, parts: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, np.ndarray]]], partitions: int
+    frame: DataFrame,
+    parts: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, np.ndarray]]],
+    partitions: int,
+    add: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
 ) -> dict[int, np.ndarray]:
     """Add up, per key, the small arrays that ``parts`` makes of the frame's batches. Results are flat."""
-    partial = frame.mapInArrow(lambda batches: _as_batches(_add_up(parts(batches))), _SUMS)
+    partial = frame.mapInArrow(lambda batches: _as_batches(_add_up(parts(batches), add)), _SUMS)
     if partitions > _DIRECT_PARTITIONS:
         partial = partial.repartition(math.isqrt(partitions))
-        partial = partial.mapInArrow(lambda batches: _as_batches(_add_up(_as_arrays(batches))), _SUMS)
-    return _add_up((key, np.frombuffer(total)) for key, total in partial.collect())
+        partial = partial.mapInArrow(lambda batches: _as_batches(_add_up(_as_arrays(batches), add)), _SUMS)
+    return _add_up(((key, np.frombuffer(total)) for key, total in partial.collect()), add)
 
 
 @contextmanager
 def repeated_passes(points: Points) -> Iterator[Callable]:
     """Keep the coordinates cached as packed matrices for an iterative fit.
 
-    Gives a function ``scan(models, summarise)`` that makes one pass over all points. ``models`` is a list of
+    Gives a function ``scan(models, summarise, add)`` that makes one pass over all points. ``models`` is a list of
     (set id, model); the result holds, for each, the sum over its set of the array that
-    ``summarise(models of the set, vectors)`` yields for it.
+    ``summarise(models of the set, vectors, lots)`` yields for it. A point's lot is a random integer that follows from
+    its id, so that draws depend neither on row order nor on partitioning.
     """
     dimensions = points.dimensions
 
     def pack(batches):
         for set_id, batch in _by_set(batches):
-            yield from _as_batches({set_id: matrix(batch["vec"])})
+            yield from _as_batches({set_id: np.r_[matrix(batch["vec"]).ravel(), np.asarray(batch["lot"]).view(float)]})
 
-    blocks = points.frame.select("set_id", "vec").mapInArrow(pack, _SUMS).persist()
+    blocks = points.frame.selectExpr("set_id", "vec", "xxhash64(id) AS lot").mapInArrow(pack, _SUMS).persist()
     partitions = blocks.rdd.getNumPartitions()
 
-    def scan(models: Sequence[tuple[int, object]], summarise: Callable) -> list[np.ndarray]:
+    def scan(models: Sequence[tuple[int, object]], summarise: Callable, add: Callable = np.add) -> list[np.ndarray]:
         def parts(batches):
             for set_id, values in _as_arrays(batches):
                 wanted = [place for place, (model_set, _) in enumerate(models) if model_set == set_id]
                 if wanted:
-                    block = values.reshape(-1, dimensions)
-                    yield from zip(wanted, summarise([models[place][1] for place in wanted], block))
+                    spots, lots = np.split(values, [len(values) // (dimensions + 1) * dimensions])
+                    own = [models[place][1] for place in wanted]
+                    yield from zip(wanted, summarise(own, spots.reshape(-1, dimensions), lots.view(np.uint64)))
 
-        sums = sum_arrays(blocks, parts, partitions)
+        sums = sum_arrays(blocks, parts, partitions, add) if models else {}
         return [sums[place] for place in range(len(models))]
 
     try:
         yield scan
     finally:
         blocks.unpersist()
-
-
-def on_samples(points: Points, starts: int, size: int, seed: int, fit: Callable, columns: str) -> list:
-    """Run the starts of a fit side by side, each on its own sample of about ``size`` points of each set.
-
-    ``fit(set_id, vectors, random)`` returns the ``columns`` of a few rows, which are fetched with ``set_id``
-    and ``start``. Samples follow from the ids alone, so neither row order nor partitioning changes them.
-    """
-    rates = {set_id: size / max(n, 1) for set_id, n in points.sizes.items()}
-    slots = {set_id: place * starts for place, set_id in enumerate(points.sizes)}
-    drawn = (
-        points.frame.selectExpr("*", f"explode(sequence(0, {starts - 1})) AS start")
-        .selectExpr("set_id", "start", "vec", f"{chance('id', 'start', seed)} AS draw")
-        .where(f"draw < {lookup('set_id', rates)}")
-        .selectExpr("*", f"CAST({lookup('set_id', slots)} + start AS int) AS slot")
-    )
-    names = StructType.fromDDL(columns).names
-
-    def run(sample: pa.Table) -> pa.Table:
-        random = np.random.default_rng([seed, sample["start"][0].as_py()])
-        found = fit(sample["set_id"][0].as_py(), matrix(sample.sort_by("draw")["vec"]), random)
-        keys = [pa.repeat(sample[key][0], len(found[0])) for key in ("set_id", "start")]
-        return pa.table([*keys, *found], names=["set_id", "start", *names])
-
-    cores = drawn.sparkSession.sparkContext.defaultParallelism
-    spread = drawn.repartitionById(max(min(len(slots) * starts, cores), 1), "slot").groupBy("slot")
-    fitted = spread.applyInArrow(run, f"set_id int, start int, {columns}")
-    return sorted(fitted.collect(), key=lambda row: (row.set_id, row.start))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from segmentry.operators import embedding, kmeans, mixture
+from segmentry.operators import embedding
 from segmentry.operators import points as point_sets
 from segmentry.operators.kmeans import assign, fit_kmeans, fit_per_set
 from segmentry.operators.mixture import fit_mixtures, memberships
@@ -30,8 +30,7 @@ def labelled(spark, spots: np.ndarray, *labelings: np.ndarray):
     return spark.createDataFrame(rows, "set_id int, id string, vec array<double>, labels array<int>")
 
 
-def test_kmeans_refines_small_samples_on_all_points(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SAMPLE_SIZE", 200)
+def test_kmeans_fits_several_sets_in_the_same_passes(spark, monkeypatch):
     monkeypatch.setattr(point_sets, "_DIRECT_PARTITIONS", 1)
     sets = blobs()[0], np.random.default_rng(0).uniform(size=(2000, 5))
     points = as_points(spark, *sets)
@@ -46,8 +45,17 @@ def test_kmeans_refines_small_samples_on_all_points(spark, monkeypatch):
     assert labels[labels.set_id == 0].segment.tolist() == blobs()[1].tolist()
 
 
-def test_kmeans_finds_rare_points_that_no_sample_holds(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SAMPLE_SIZE", 30)
+def test_kmeans_finds_a_few_remote_points_beside_a_large_noisy_bulk(spark):
+    planted = np.r_[np.arange(150_000) % 2, [2] * 4]
+    spots = np.abs(np.random.default_rng(0).normal(0, 0.003, (len(planted), 11)))
+    spots[planted == 1, 0] += 0.9
+    spots[planted == 2] = 1
+    (fit,) = fit_per_set(as_points(spark, spots), 3).values()
+    assert fit.sizes.tolist() == [75_000, 75_000, 4]
+    assert fit.cost == pytest.approx(brute_force.sum_of_squares(spots, planted))
+
+
+def test_kmeans_gives_each_of_few_different_points_its_own_segment(spark):
     spots = np.full((3000, 2), 0.1)
     spots[[5, 6, 7], 0] = 0.1 + 1e-8, 0.7, 0.9
     fits = fit_kmeans(as_points(spark, spots), {0: [4, 9]})
@@ -59,15 +67,13 @@ def test_kmeans_of_equal_points_explains_nothing(spark):
     assert (fit.sizes.tolist(), fit.total_inertia, fit.r2) == ([50], 0, None)
 
 
-def test_kmeans_does_not_depend_on_row_order(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SAMPLE_SIZE", 100)
+def test_kmeans_does_not_depend_on_row_order(spark):
     points = as_points(spark, cloud(n=900))
     reordered = replace(points, frame=points.frame.orderBy(F.desc("id")).repartition(5))
     np.testing.assert_allclose(fit_per_set(points, 7)[0].centres, fit_per_set(reordered, 7)[0].centres)
 
 
-def test_mixture_recovers_groups_despite_constant_and_dependent_columns(spark, monkeypatch):
-    monkeypatch.setattr(mixture, "SAMPLE_SIZE", 250)
+def test_mixture_recovers_groups_despite_constant_and_dependent_columns(spark):
     spots, planted = blobs()
     spots = np.column_stack([spots, np.ones(len(spots)), 1 - spots[:, 0]])
     points = as_points(spark, spots)
@@ -79,6 +85,17 @@ def test_mixture_recovers_groups_despite_constant_and_dependent_columns(spark, m
     np.testing.assert_allclose(scored.log_density, expected, atol=1e-3)
 
 
+def test_mixtures_of_many_points_rival_ten_plain_fits_and_beat_one_gaussian(spark):
+    spots = blobs(30_000, 4)[0]
+    spots[:12] += 40
+    fits = fit_mixtures(as_points(spark, spots), [2, 4])
+    single = brute_force.em_step(spots, np.ones((len(spots), 1)))[1].mean()
+    for k in (2, 4):
+        reached = fits[0, k].log_likelihood / len(spots)
+        assert reached >= max(brute_force.best_mixture_likelihood(spots, k) - 0.05, single)
+    assert fits[0, 4].weights.min() == pytest.approx(12 / len(spots))
+
+
 def test_mixture_with_more_components_than_different_points(spark):
     points = as_points(spark, np.repeat([[0.0, 1.0], [1.0, 1.0]], 10, axis=0))
     scored = memberships(points, {0: fit_mixtures(points, [4])[0, 4]}).toPandas()
@@ -111,8 +128,8 @@ def test_samples_have_the_exact_size_in_any_row_order(spark):
     assert len(drawn[0]) == 37 and drawn[0] == drawn[1]
 
 
-def test_map_keeps_the_neighbours_of_points_that_were_not_landmarks(spark, monkeypatch):
-    monkeypatch.setattr(embedding, "LANDMARKS", 400)
+def test_a_map_laid_out_in_many_cells_keeps_neighbourhoods(spark, monkeypatch):
+    monkeypatch.setattr(embedding, "POINTS_PER_CELL", 200)
     random = np.random.default_rng(0)
     planted, turn = random.integers(3, size=1500), random.uniform(0, 9, 1500)
     spirals = np.column_stack([np.cos(turn), np.sin(turn), turn / 4, 3 * np.eye(3)[planted]])
