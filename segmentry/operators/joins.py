@@ -88,3 +88,14 @@ def lookup_join(
     if fits_broadcast(table, row_bytes):
         return heavy.join(F.broadcast(table), keys, how)
     return skew_join(heavy, table, keys, how)
+
+
+def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Cut a table down to the keys of a stored batch ahead of a join with it, if that takes no shuffle.
+
+    For a batch too large to broadcast the table stays whole: the join has to shuffle it anyway, and minds hot keys.
+    """
+    keys = batch.select(key)
+    if fits_broadcast(keys, f"64 + coalesce(octet_length(string({key})), 0)"):
+        return table.join(F.broadcast(keys), key, "left_semi")
+    return table

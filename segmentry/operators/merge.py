@@ -1,5 +1,8 @@
 """The merged table: one row for each combination of item, payment and review of an order."""
 
+from collections.abc import Collection, Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,11 @@ MERGED_COLUMNS = {
 }
 
 
+class Details(NamedTuple):
+    rows: DataFrame
+    hot_orders: DataFrame | None
+
+
 def _with_times(shop: Shop, table: str) -> DataFrame:
     return shop.table(table).withColumns({name: F.expr(parse_time(name)) for name in TIME_COLUMNS[table]})
 
@@ -44,22 +52,28 @@ def catalogue(shop: Shop) -> DataFrame:
     return skew_join(products(shop), shop.table("category_translation"), "product_category_name", "left")
 
 
-def merge_orders(shop: Shop) -> DataFrame:
-    """The orders of known customers with their items, products, payments and reviews, or nulls for none.
-
-    Products are looked up before the rows multiply, and the three joins on ``order_id`` follow each other,
-    so that they share one partitioning and the multiplied rows need not be shuffled.
-    """
-    customers, orders = shop.table("shop_customers"), _with_times(shop, "shop_orders")
-    merged = skew_join(orders, customers, "customer_id")
+def order_details(shop: Shop) -> dict[str, Details]:
+    """Payments, reviews and items with their products, each with the ``hot_keys`` among its orders."""
     details = {
         "order_payments": shop.table("order_payments"),
         "order_reviews": _with_times(shop, "order_reviews"),
         "order_items": skew_join(shop.table("order_items"), catalogue(shop), "product_id", "left"),
     }
-    for name, rows in details.items():
-        merged = lane_join(rows, merged, ["order_id"], hot_keys(shop.table(name), ["order_id"]), "right")
-    return merged.selectExpr(*MERGED_COLUMNS)
+    return {name: Details(rows, hot_keys(shop.table(name), ["order_id"])) for name, rows in details.items()}
+
+
+def merge_orders(
+    shop: Shop, details: Mapping[str, Details] | None = None, columns: Collection[str] = tuple(MERGED_COLUMNS)
+) -> DataFrame:
+    """The orders of known customers with their items, products, payments and reviews, or nulls for none.
+
+    Products are looked up before the rows multiply, and the three joins on ``order_id`` follow each other,
+    so that they share one partitioning and the multiplied rows need not be shuffled.
+    """
+    merged = skew_join(_with_times(shop, "shop_orders"), shop.table("shop_customers"), "customer_id")
+    for rows, hot_orders in (details or order_details(shop)).values():
+        merged = lane_join(rows, merged, ["order_id"], hot_orders, "right")
+    return merged.selectExpr(*columns)
 
 
 def merged_table(shop: Shop) -> DataFrame:

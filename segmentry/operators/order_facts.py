@@ -9,6 +9,7 @@ a single division of two of them gives equal customers bit-for-bit equal feature
 """
 
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -95,15 +96,20 @@ def repeats(*parts: str) -> str:
     return " * ".join(f"greatest({part}_rows, 1)" for part in parts)
 
 
-def with_order_sums(orders: DataFrame, details: Mapping[str, DataFrame], measures: Mapping[str, str]) -> DataFrame:
-    """Add aggregates over each order's rows in the detail tables, and their number as ``<part>_rows``.
+def _order_sums(details: Mapping[str, DataFrame], measures: Mapping[str, str]) -> DataFrame:
+    """Aggregates over each order's rows in the detail tables, and their number as ``<part>_rows``.
 
     The tables are stacked and aggregated together, which takes one join instead of one for each of them.
     """
     tagged = (rows.selectExpr("*", f"true AS from_{part}") for part, rows in details.items())
     stacked = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tagged)
     counts = {f"{part}_rows": f"count(from_{part})" for part in details}
-    return orders.join(aggregate(stacked, ["order_id"], {**counts, **measures}), "order_id", "left")
+    return aggregate(stacked, ["order_id"], {**counts, **measures})
+
+
+def with_order_sums(orders: DataFrame, details: Mapping[str, DataFrame], measures: Mapping[str, str]) -> DataFrame:
+    """Add aggregates over each order's rows in the detail tables, and their number as ``<part>_rows``."""
+    return orders.join(_order_sums(details, measures), "order_id", "left")
 
 
 def with_row_counts(shop: Shop, orders: DataFrame, *parts: str) -> DataFrame:
@@ -123,17 +129,33 @@ def _details(shop: Shop, part: str, measures: Collection[str]) -> DataFrame:
     return rows
 
 
+@dataclass(frozen=True)
+class OrderSums:
+    """A ``table`` with one row for each order that has any details, and the ``measures`` that follow from it."""
+
+    table: DataFrame
+    measures: list[str]
+
+    @classmethod
+    def of(cls, shop: Shop, measures: Collection[str] = ALL_MEASURES) -> "OrderSums":
+        """The wanted measures, from only the tables they need."""
+        parts = ["items"] if set(measures) == {TOP_PRICE} else list(_MEASURES)
+        sums, columns = {}, []
+        for part in parts:
+            wanted = {name: sql for name, sql in _MEASURES[part].items() if name in measures}
+            factor = repeats(*(other for other in parts if other != part))
+            sums |= wanted
+            columns += [name if name == TOP_PRICE else f"coalesce({name}, 0D) * {factor} AS {name}" for name in wanted]
+        return cls(_order_sums({part: _details(shop, part, measures) for part in parts}, sums), columns)
+
+    def facts(self, orders: DataFrame) -> DataFrame:
+        joined = orders.join(self.table, "order_id", "left")
+        return joined.selectExpr(CUSTOMER, "purchased", "true AS ordered", *self.measures)
+
+
 def order_facts(shop: Shop, orders: DataFrame, measures: Collection[str] = ALL_MEASURES) -> DataFrame:
-    """Person, ``purchased`` and the wanted measures of rows of ``purchases``, from only the tables they need."""
-    parts = ["items"] if set(measures) == {TOP_PRICE} else list(_MEASURES)
-    sums, columns = {}, [CUSTOMER, "purchased", "true AS ordered"]
-    for part in parts:
-        wanted = {name: sql for name, sql in _MEASURES[part].items() if name in measures}
-        factor = repeats(*(other for other in parts if other != part))
-        sums |= wanted
-        columns += [name if name == TOP_PRICE else f"coalesce({name}, 0D) * {factor} AS {name}" for name in wanted]
-    details = {part: _details(shop, part, measures) for part in parts}
-    return with_order_sums(orders, details, sums).selectExpr(*columns)
+    """Person, ``purchased`` and the wanted measures of rows of ``purchases``."""
+    return OrderSums.of(shop, measures).facts(orders)
 
 
 def dated_facts(shop: Shop, measures: Collection[str] = ALL_MEASURES) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from segmentry.functions.literals import small_table
 from segmentry.operators.aggregates import aggregate
 from segmentry.operators.features import FREQUENCY_WINDOW, customer_totals, measure_totals
 from segmentry.operators.order_facts import latest_purchase
 from segmentry.sources.schemas import CUSTOMER
 from segmentry.sources.storage import OutputFolder, checkpoint
-from segmentry.sources.versioned import AppendTable, KeyedTable
+from segmentry.sources.versioned import AppendTable, ExpiringTable, KeyedTable
 
 
 class RunningTotals:
@@ -19,7 +20,8 @@ class RunningTotals:
 
     def __init__(self, output: OutputFolder, name: str):
         self.table = KeyedTable(output.spark, output.path(f"{name}_totals"), CUSTOMER)
-        self._ledger = AppendTable(output.spark, output.path(f"{name}_purchases"))
+        self._ledger = ExpiringTable(output.spark, output.path(f"{name}_purchases"))
+        self._clock = AppendTable(output.spark, output.path(f"{name}_now"))
 
     def add(self, facts: DataFrame, version: int) -> None:
         """Take in the facts of dated orders as batch ``version``. A batch that is already in changes nothing."""
@@ -31,14 +33,15 @@ class RunningTotals:
             changed = customer_totals(facts, now)
         else:
             stored = self.table.read(before=version)
-            previous = latest_purchase(stored, "last_purchase")
+            previous = self._clock.read_version(version - 1).first().now
             now = max(now, previous)
             expired = self._ledger.read(before=version).where(
                 f"purchased >= {previous - FREQUENCY_WINDOW} AND purchased < {now - FREQUENCY_WINDOW}"
             )
             taken_back = aggregate(expired, [CUSTOMER], {"frequency": "-count(*)"})
             changed = self._combine(stored, customer_totals(facts, now).unionByName(taken_back, True))
-        self._ledger.write(facts.where(f"purchased >= {now - FREQUENCY_WINDOW}").select(CUSTOMER, "purchased"), version)
+        self._ledger.append(facts.select(CUSTOMER, "purchased"), version, f"purchased >= {now - FREQUENCY_WINDOW}")
+        self._clock.write(small_table(facts.sparkSession, [(now,)], "now bigint"), version)
         self.table.upsert(changed, version)
 
     def _combine(self, stored: DataFrame, increments: DataFrame) -> DataFrame:

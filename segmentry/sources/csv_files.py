@@ -20,6 +20,8 @@ DIALECT = {
 
 # A file with line breaks inside its values is read by one task, so no file may grow large.
 ROWS_PER_FILE = 1_000_000
+# Files up to this size are not worth a look at whether they could be split.
+BYTES_PER_TASK = 128 * 2**20
 
 
 def write_csv(output: OutputFolder, name: str, frame: DataFrame) -> str:
@@ -29,10 +31,29 @@ def write_csv(output: OutputFolder, name: str, frame: DataFrame) -> str:
     return folder
 
 
+def _can_be_split(spark: SparkSession, path: str, line_separator: str) -> bool:
+    """Whether there are large files, and no line of any file ends inside quotes."""
+    lines = spark.read.text(path, lineSep=line_separator)
+    if lines.where(f"_metadata.file_size > {BYTES_PER_TASK}").isEmpty():
+        return False
+    return lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
+
+
+def _case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session with the same settings in which Spark compares headers exactly."""
+    strict = spark.newSession()
+    for name, value in spark.conf.getAll.items() - strict.conf.getAll.items():
+        strict.conf.set(name, value)
+    strict.conf.set("spark.sql.caseSensitive", "true")
+    return strict
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_separator: str = "\n") -> DataFrame:
     """Read CSV files under a declared schema. Empty text becomes null.
 
-    The read fails on a file whose header differs from the schema and on a value that does not fit its type.
+    The read fails on a file whose header differs from the schema, if only in case, and on a value that does not fit
+    its type. Large files are read by many tasks unless a value holds a line break.
     """
-    options = {**DIALECT, "lineSep": line_separator, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(path)
+    options = {**DIALECT, "lineSep": line_separator, "enforceSchema": False, "mode": "FAILFAST"}
+    reader = _case_sensitive(spark).read.schema(schema).options(**options)
+    return reader.csv(path, multiLine=not _can_be_split(spark, path, line_separator))

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segmentry.operators.joins import narrowed
 from segmentry.sources.schemas import SCHEMAS, schema_of
 from segmentry.sources.storage import scratch_table
 
@@ -45,12 +46,12 @@ class Shop:
     def limited_to(self, orders: DataFrame) -> "Shop":
         """The shop as far as it concerns some rows of ``shop_orders``, such as one batch of new ones.
 
-        The other tables are cut down as they are read, so that a small batch does not shuffle all of them.
+        The other tables are ``narrowed`` as they are read, so that a small batch does not shuffle all of them.
         """
-        # Stored, the batch is read from its source only once and Spark knows whether it is small enough to broadcast.
+        # Stored, the batch is read from its source only once.
         orders = scratch_table(orders)
-        concerned = {name: self.table(name).join(orders, key, "left_semi") for name, key in _ORDER_KEYS.items()}
-        return replace(self, stand_ins={**concerned, "shop_orders": orders})
+        concerned = {name: narrowed(self.table(name), orders, key) for name, key in _ORDER_KEYS.items()}
+        return replace(self, stand_ins={**self.stand_ins, **concerned, "shop_orders": orders})
 
     def check_schemas(self, names: Iterable[str]) -> None:
         """Refuse missing and mistyped columns; a missing one would otherwise be read as all null."""

@@ -8,10 +8,11 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from segmentry.sources.storage import complete_children, is_complete
 
-# Every so many versions a keyed table is written whole, which bounds the folders that a read has to open.
+# Every so many versions a table is written whole, which bounds the folders that a read has to open.
 FULL_COPY_EVERY = 16
 
 
@@ -39,6 +40,10 @@ class AppendTable:
         """The table now, or as it stood before a version."""
         return self._read_versions(self.versions(before)).drop("version")
 
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        """The table, or no rows of the given schema if no batch has come yet."""
+        return self.read() if self.versions() else self.spark.createDataFrame([], schema)
+
     def read_version(self, version: int) -> DataFrame:
         return self._read_versions([version]).drop("version")
 
@@ -51,6 +56,23 @@ class AppendTable:
         return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, versions))
 
 
+def _since_full_copy(versions: list[int]) -> list[int]:
+    last_full = max(versions, default=0) // FULL_COPY_EVERY * FULL_COPY_EVERY
+    return [version for version in versions if version >= last_full]
+
+
+class ExpiringTable(AppendTable):
+    """An append table that sheds outdated rows whenever a full copy is due. Versions count up from 0."""
+
+    def append(self, rows: DataFrame, version: int, is_current: str) -> None:
+        if version and version % FULL_COPY_EVERY == 0:
+            rows = self.read(before=version).unionByName(rows)
+        self.write(rows.where(is_current), version)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return self._read_versions(_since_full_copy(self.versions(before))).drop("version")
+
+
 class KeyedTable(AppendTable):
     """A table with one row per key, in which later versions replace rows. Versions count up from 0."""
 
@@ -71,9 +93,7 @@ class KeyedTable(AppendTable):
         self.write(rows, math.ceil(self.next_version() / FULL_COPY_EVERY) * FULL_COPY_EVERY)
 
     def read(self, before: int | None = None) -> DataFrame:
-        versions = self.versions(before)
-        last_full = max(versions, default=0) // FULL_COPY_EVERY * FULL_COPY_EVERY
-        live = [version for version in versions if version >= last_full]
+        live = _since_full_copy(self.versions(before))
         full = self._read_versions(live[:1]).drop("version")
         if len(live) == 1:
             return full

@@ -1,17 +1,26 @@
-"""Streams driven by arriving orders. Each micro-batch runs the batch operators against the tables at rest."""
+"""Streams driven by arriving orders.
+
+What the micro-batches need of the tables at rest is parsed, joined, summed and stored once per run, when the first
+batch comes. Each batch then only picks its own orders from that.
+"""
+
+from collections.abc import Callable, Collection
+from dataclasses import replace
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentry.functions.times import time_of
+from segmentry.functions.times import NEVER, time_of
 from segmentry.operators import features
-from segmentry.operators.merge import merge_orders
-from segmentry.operators.order_facts import TOP_PRICE, dated_facts
+from segmentry.operators.joins import narrowed
+from segmentry.operators.merge import MERGED_COLUMNS, Details, merge_orders, order_details
+from segmentry.operators.order_facts import ALL_MEASURES, TOP_PRICE, OrderSums, dated_facts, dated_purchases
 from segmentry.operators.running_totals import RunningTotals
 from segmentry.plans.final_model import MODEL_TABLE, fit_final_model, load_model, save_model
 from segmentry.plans.inputs import scaled_customers
 from segmentry.sources.schemas import CUSTOMER
 from segmentry.sources.shop import Shop
-from segmentry.sources.storage import OutputFolder
+from segmentry.sources.storage import OutputFolder, checkpoint, scratch_table
 from segmentry.sources.versioned import AppendTable, KeyedTable
 from segmentry.streaming.arrivals import arriving, catch_up
 
@@ -36,17 +45,49 @@ STREAMED_COLUMNS = (
 )
 
 
+def _facts_per_batch(shop: Shop, measures: Collection[str] = ALL_MEASURES) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives the ``dated_facts`` of a batch of orders."""
+
+    @cache
+    def stored_sums() -> OrderSums:
+        sums = OrderSums.of(shop, measures)
+        return replace(sums, table=scratch_table(sums.table))
+
+    def facts(orders: DataFrame) -> DataFrame:
+        batch, sums = shop.limited_to(orders), stored_sums()
+        own_sums = replace(sums, table=narrowed(sums.table, batch.table("shop_orders"), "order_id"))
+        return own_sums.facts(dated_purchases(batch))
+
+    return facts
+
+
+def _totals(running: RunningTotals, shop: Shop, measures: Collection[str] = ALL_MEASURES) -> DataFrame:
+    """The stored totals, which have no rows before the first batch."""
+    if running.table.versions():
+        return running.table.read()
+    return features.customer_totals(dated_facts(shop, measures).limit(0), NEVER)
+
+
 def stream_merged_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append arriving orders to a merged table, with their customer, items, products, payments and reviews."""
     shop, output = Shop(spark, data_dir), OutputFolder(spark, output_dir)
     merged = AppendTable(spark, output.path("streamed_orders"))
 
+    @cache
+    def at_rest() -> tuple[Shop, dict[str, Details]]:
+        details = order_details(shop)
+        used = {name: [c for c in part.rows.columns if c in STREAMED_COLUMNS] for name, part in details.items()}
+        stored = {name: scratch_table(part.rows.select(used[name])) for name, part in details.items()}
+        return replace(shop, stand_ins=stored), details
+
     def append(orders: DataFrame, batch: int) -> None:
-        rows = merge_orders(shop.limited_to(orders))
-        merged.write(rows.selectExpr(*STREAMED_COLUMNS), batch)
+        prepared, details = at_rest()
+        concerned = prepared.limited_to(orders)
+        own = {name: Details(concerned.table(name), part.hot_orders) for name, part in details.items()}
+        merged.write(merge_orders(concerned, own, STREAMED_COLUMNS), batch)
 
     catch_up(arriving(shop, "shop_orders").writeStream.foreachBatch(append), output, "streamed_orders")
-    return merged.read()
+    return merged.read_or_empty(", ".join(f"{name} {MERGED_COLUMNS[name]}" for name in STREAMED_COLUMNS))
 
 
 def stream_rfm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,13 +97,13 @@ def stream_rfm(spark: SparkSession, data_dir: str, output_dir: str | None = None
     for everyone, so it is derived from the last purchase when the table is read.
     """
     shop, output = Shop(spark, data_dir), OutputFolder(spark, output_dir)
-    running = RunningTotals(output, "rfm")
+    running, facts_of = RunningTotals(output, "rfm"), _facts_per_batch(shop, [TOP_PRICE])
 
     def add(orders: DataFrame, batch: int) -> None:
-        running.add(dated_facts(shop.limited_to(orders), [TOP_PRICE]), batch)
+        running.add(facts_of(orders), batch)
 
     catch_up(arriving(shop, "shop_orders").writeStream.foreachBatch(add), output, "rfm")
-    return features.with_context(running.table.read()).selectExpr(
+    return features.with_context(_totals(running, shop, [TOP_PRICE])).selectExpr(
         CUSTOMER,
         f"{time_of('last_purchase')} AS last_purchase",
         "n_orders",
@@ -87,14 +128,15 @@ def stream_segment_assignment(
         save_model(scaled, fit_final_model(scaled), output)
     model = load_model(OutputFolder(spark, model_dir or output.root))
     running, segments = RunningTotals(output, "live"), KeyedTable(spark, output.path("live_segments"), CUSTOMER)
+    facts_of = _facts_per_batch(shop)
 
     def current_scores() -> DataFrame:
-        return model.score(features.derive_features(running.table.read(), keep=("n_orders",)))
+        return model.score(features.derive_features(_totals(running, shop), keep=("n_orders",)))
 
     def score_buyers(orders: DataFrame, batch: int) -> None:
-        concerned = shop.limited_to(orders)
-        running.add(dated_facts(concerned), batch)
-        buyers = concerned.table("shop_customers").select(CUSTOMER).distinct()
+        facts = checkpoint(facts_of(orders))
+        running.add(facts, batch)
+        buyers = facts.select(CUSTOMER).distinct()
         segments.upsert(current_scores().join(buyers, CUSTOMER, "left_semi"), segments.next_version())
 
     catch_up(arriving(shop, "shop_orders").writeStream.foreachBatch(score_buyers), output, "live_segments")

@@ -34,7 +34,7 @@ def stream_payment_totals(spark: SparkSession, data_dir: str, output_dir: str |
         table.upsert(checkpoint(changed), batch)
 
     catch_up(totals.writeStream.outputMode("update").foreachBatch(upsert), output, "payment_totals")
-    return table.read()
+    return table.read_or_empty(totals.schema)
 
 
 JOBS = (stream_payment_totals,)

@@ -1,37 +1,28 @@
 """Matching arriving reviews to arriving orders."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentry.functions.literals import small_table
 from segmentry.functions.times import DAY, parse_seconds
-from segmentry.operators.joins import hot_keys, lane_join
+from segmentry.operators.joins import narrowed, skew_join
 from segmentry.sources.schemas import CUSTOMER
 from segmentry.sources.shop import Shop
-from segmentry.sources.storage import OutputFolder
+from segmentry.sources.storage import OutputFolder, Workspace, scratch_table
+from segmentry.sources.versioned import AppendTable
 from segmentry.streaming.arrivals import arriving, catch_up, without_repeats
 
+_MATCH_COLUMNS = f"""order_id string, review_id string, {CUSTOMER} string, review_score int,
+                     delay_days double, days_since_purchase double"""
 
-def _hot_orders(shop: Shop, output: OutputFolder) -> DataFrame | None:
-    """The orders with very many reviews at the first run. The join's state is laid out by them, so they stay."""
-    if not output.holds("review_lanes"):
-        hot = hot_keys(shop.table("order_reviews"), ["order_id"])
-        output.write("review_lanes", small_table(shop.spark, [], "order_id string, lanes int") if hot is None else hot)
-        return hot
-    stored = output.read("review_lanes")
-    return None if stored.isEmpty() else stored
-
-
-def stream_order_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append each review once, with its customer and how long the answer took, as soon as its order is known.
 
-    Either side may come first and none is ever too late, so both wait in the state store without a watermark.
-    They are cut down to ids and numbers before that; the review's text never enters the state.
-    """
-    shop, output = Shop(spark, data_dir), OutputFolder(spark, output_dir)
-    busy = hot_keys(shop.table("shop_orders"), ["customer_id"])
-    orders = lane_join(arriving(shop, "shop_orders"), shop.table("shop_customers"), ["customer_id"], busy, "left")
-    orders = orders.selectExpr("order_id", CUSTOMER, f"{parse_seconds('order_purchase_timestamp')} AS purchased")
+def _orders_and_reviews(shop: Shop) -> DataFrame:
+    """Both streams as one, cut down to ids and numbers, and with each review only once."""
+    orders = arriving(shop, "shop_orders").selectExpr(
+        "true AS is_order", "order_id", "customer_id", f"{parse_seconds('order_purchase_timestamp')} AS purchased"
+    )
     reviews = arriving(shop, "order_reviews").selectExpr(
+        "false AS is_order",
         "order_id",
         "review_id",
         "review_score",
@@ -39,17 +30,44 @@ def stream_order_reviews(spark: SparkSession, data_dir: str, output_dir: str | N
         f"{parse_seconds('review_answer_timestamp')} AS answered",
     )
     reviews = without_repeats(reviews, shop.table("order_reviews"), ["order_id", "review_id"])
-    matches = lane_join(reviews, orders, ["order_id"], _hot_orders(shop, output)).selectExpr(
-        "order_id",
-        "review_id",
-        CUSTOMER,
-        "review_score",
-        f"(answered - asked) / {DAY} AS delay_days",
-        f"(answered - purchased) / {DAY} AS days_since_purchase",
+    return orders.unionByName(reviews, allowMissingColumns=True)
+
+
+def stream_order_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append each review once, with its customer and how long the answer took, as soon as its order is known.
+
+    Either side may come first and none is ever too late. Known orders and waiting reviews are kept in tables rather
+    than in the state of a join, whose layout is fixed for good. Every batch can thus spread the orders that are hot in
+    it, and a review is held only until it is matched.
+    """
+    shop, output = Shop(spark, data_dir), OutputFolder(spark, output_dir)
+    known, waiting, matched = (
+        AppendTable(spark, output.path(name)) for name in ("known_orders", "waiting_reviews", "matched_reviews")
     )
-    path = output.path("matched_reviews")
-    catch_up(matches.writeStream.format("parquet").option("path", path), output, "matched_reviews")
-    return spark.read.schema(matches.schema).parquet(path)
+    people = cache(lambda: scratch_table(shop.table("shop_customers").select("customer_id", CUSTOMER)))
+
+    def match(rows: DataFrame, batch: int) -> None:
+        with Workspace(spark) as work:
+            rows = work.store(rows)
+            orders = skew_join(rows.where("is_order"), narrowed(people(), rows, "customer_id"), "customer_id", "left")
+            known.write(orders.select("order_id", CUSTOMER, "purchased", "is_order"), batch)
+            reviews = rows.where("NOT is_order").select("order_id", "review_id", "review_score", "asked", "answered")
+            reviews = reviews.union(waiting.read_version(batch - 1)) if batch else reviews
+            reviewed = narrowed(known.read(before=batch + 1), reviews, "order_id")
+            joined = work.store(skew_join(reviews, reviewed, "order_id", "left"))
+            waiting.write(joined.where("is_order IS NULL").select(reviews.columns), batch)
+            matches = joined.where("is_order").selectExpr(
+                "order_id",
+                "review_id",
+                CUSTOMER,
+                "review_score",
+                f"(answered - asked) / {DAY} AS delay_days",
+                f"(answered - purchased) / {DAY} AS days_since_purchase",
+            )
+            matched.write(matches, batch)
+
+    catch_up(_orders_and_reviews(shop).writeStream.foreachBatch(match), output, "matched_reviews")
+    return matched.read_or_empty(_MATCH_COLUMNS)
 
 
 JOBS = (stream_order_reviews,)

@@ -8,12 +8,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from segmentry.plans import audits, loading, preparation
-from segmentry.sources import versioned
+from segmentry.sources import csv_files, versioned
 from segmentry.sources.csv_files import read_csv, write_csv
 from segmentry.sources.order_exports import merge_export_lines, store_initial_orders
 from segmentry.sources.schemas import SCHEMAS, SOURCE_TABLES
 from segmentry.sources.shop import SchemaMismatch, Shop
-from segmentry.sources.storage import OutputFolder, shared_folder
+from segmentry.sources.storage import OutputFolder, Workspace, exists, shared_folder
 from segmentry.sources.versioned import KeyedTable
 from tests.comparing import assert_matches_definition
 from tests.shops import AWKWARD_TEXTS, odd_shop
@@ -32,13 +32,36 @@ def test_files_with_windows_line_ends(spark, tmp_path):
     assert read_csv(spark, str(tmp_path / "a.csv"), "id int, name string", "\r\n").collect() == [(1, "x,y"), (2, None)]
 
 
-@pytest.mark.parametrize("content", ["name,id\n1,2\n", "id\n1\n", "id,name,extra\n1,a,b\n", "id,name\none,a\n"])
+@pytest.mark.parametrize(
+    "content", ["name,id\n1,2\n", "id\n1\n", "id,name,extra\n1,a,b\n", "id,name\none,a\n", "ID,NAME\n1,a\n"]
+)
 def test_files_that_do_not_fit_the_schema_are_refused(spark, tmp_path, content):
     (tmp_path / "a.csv").write_text(content)
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_csv(spark, str(tmp_path / "a.csv"), "id int, name string").collect()
 
 
+@pytest.mark.parametrize(("last", "is_split"), [('say ""hi""', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_value_holds_a_line_break(spark, tmp_path, monkeypatch, last, is_split):
+    monkeypatch.setattr(csv_files, "BYTES_PER_TASK", 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    (tmp_path / "a.csv").write_text("id,name\n" + "".join(f'{n},"a,b"\n' for n in range(500)) + f'500,"{last}"\n')
+    rows = read_csv(session, str(tmp_path / "a.csv"), "id int, name string")
+    assert dict(rows.collect()) == dict.fromkeys(range(500), "a,b") | {500: last.replace('""', '"')}
+    assert (rows.rdd.getNumPartitions() > 1) == is_split
+
+
+def test_a_workspace_removes_its_own_scratch_tables_and_nothing_else(spark, tmp_path):
+    foreign = OutputFolder(spark, tmp_path).write("foreign", spark.range(3))
+    with Workspace(spark) as work:
+        stored = work.store(foreign)
+        kept = work.keep(stored)
+        work.release(foreign, kept)
+    assert not exists(spark, stored.inputFiles()[0])
+    assert kept.count() == foreign.count() == 3
+
+
 def test_loading_csv_sources_gives_typed_tables_and_their_totals(spark, odd_dir, tmp_path):
     for name in SOURCE_TABLES:
         write_csv(OutputFolder(spark, tmp_path), name, Shop(spark, odd_dir).table(name))

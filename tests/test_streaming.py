@@ -9,12 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from segmentry.definitions import definition
 from segmentry.functions.times import MONTH
+from segmentry.operators import joins
 from segmentry.plans.final_model import segment_customers
 from segmentry.sources import versioned
 from segmentry.sources.schemas import SCHEMAS
 from segmentry.streaming import arrivals, orders, payments, reviews
-from tests.comparing import assert_matches_definition, defined
+from tests.comparing import assert_matches_definition, assert_same_rows, defined, run_sql
 from tests.shops import odd_shop
 
 DELIVERIES = 3
@@ -72,6 +74,7 @@ def run_with_a_stop(job, deliveries: Deliveries):
         (orders.stream_merged_orders, "shop_orders"),
         (orders.stream_rfm, "shop_orders"),
         (payments.stream_payment_totals, "order_payments"),
+        (reviews.stream_order_reviews, "order_reviews"),
     ],
 )
 def test_a_stopped_stream_neither_loses_nor_doubles_rows(spark, tmp_path, odd_dir, job, table):
@@ -81,6 +84,38 @@ def test_a_stopped_stream_neither_loses_nor_doubles_rows(spark, tmp_path, odd_di
     assert_matches_definition(result, job.__name__, odd_dir)
 
 
+@pytest.mark.parametrize(
+    "job", [orders.stream_merged_orders, orders.stream_rfm, payments.stream_payment_totals, reviews.stream_order_reviews]
+)
+def test_before_the_first_file_a_stream_gives_an_empty_typed_table(spark, tmp_path, odd_dir, job):
+    folder = Deliveries(tmp_path / "shop", "shop_orders", "order_payments", "order_reviews").deliver()
+    assert_same_rows(job(spark, folder), run_sql(definition(job.__name__), odd_dir).slice(0, 0))
+
+
+def test_the_tables_at_rest_are_prepared_once_for_all_batches_of_a_run(spark, tmp_path, monkeypatch):
+    prepare, calls = orders.order_details, []
+    monkeypatch.setattr(orders, "order_details", lambda shop: calls.append(shop) or prepare(shop))
+    folder = Deliveries(tmp_path / "shop", "shop_orders").deliver(0, 1, 2)
+    for _ in range(2):
+        orders.stream_merged_orders(spark, folder, str(tmp_path / "output"))
+    assert len(calls) == 1 and len(list((tmp_path / "output" / "streamed_orders").iterdir())) == 3
+
+
+def test_an_order_that_turns_hot_in_a_later_run_is_spread_over_lanes(spark, tmp_path, tiny_tasks, monkeypatch):
+    deliveries, spread, join = Deliveries(tmp_path / "shop", "order_reviews"), [], joins.lane_join
+    for number in range(40):
+        deliveries.shop.add("order_reviews", f"r{number}", "o5", 3)
+
+    def watched_join(heavy, other, keys, hot, how):
+        spread.extend(row[0] for row in (hot.collect() if hot else ()))
+        return join(heavy, other, keys, hot, how)
+
+    monkeypatch.setattr(joins, "lane_join", watched_join)
+    for part, is_hot in ((0, False), (2, True)):
+        reviews.stream_order_reviews(spark, deliveries.deliver(part), str(tmp_path / "output"))
+        assert ("o5" in spread) == is_hot
+
+
 def test_reviews_wait_for_their_orders_across_runs(spark, tmp_path):
     deliveries = Deliveries(tmp_path / "shop", "shop_orders", "order_reviews")
     for parts in ((2,), (0, 1)):
