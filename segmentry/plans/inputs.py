@@ -1,7 +1,7 @@
 """The inputs that many jobs share, and the two variants of the feature space that the study compares."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,7 @@ from segmentry.operators.features import FEATURES, customer_totals, derive_featu
 from segmentry.operators.order_facts import dated_facts, latest_purchase
 from segmentry.operators.points import Points
 from segmentry.operators.scaling import EQUAL_WEIGHTS, RFM_WEIGHTS, Scaled
+from segmentry.sources.schemas import CUSTOMER
 from segmentry.sources.shop import Shop
 from segmentry.sources.storage import OutputFolder, checkpoint, exists
 
@@ -41,6 +42,20 @@ FEATURE_TABLE = "customer_features"
 FEATURE_VALUES = stack(((literal(name), name) for name in FEATURES), "feature, value")
 
 
+@dataclass(frozen=True)
+class FeatureOptions:
+    """How a feature table was built. Models are fitted on, and later score, only tables with these defaults."""
+
+    monetary: str = "mean"
+    scored: bool = False
+    binned: bool = False
+
+
+def store_features(output: OutputFolder, table: DataFrame, options: FeatureOptions = FeatureOptions()) -> DataFrame:
+    """Store a feature table with its options, which travel in the metadata of its key column."""
+    return output.write(FEATURE_TABLE, table.withMetadata(CUSTOMER, asdict(options)))
+
+
 def totals_of(facts: DataFrame) -> DataFrame:
     """Checkpointed customer totals of some order facts, whose latest purchase is "now"."""
     facts = checkpoint(facts)
@@ -50,11 +65,15 @@ def totals_of(facts: DataFrame) -> DataFrame:
 def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of all customers with a dated purchase, with spending per order as monetary value.
 
-    In place of the shop's tables, the folder may hold a feature table that an earlier job stored there.
+    In place of the shop's tables, the folder may hold a feature table that an earlier job stored there. One
+    built with other ``FeatureOptions`` is refused.
     """
     shop, stored = Shop(spark, data_dir), OutputFolder(spark, data_dir)
     if stored.holds(FEATURE_TABLE) and not exists(spark, shop.path("shop_orders")):
-        return stored.read(FEATURE_TABLE)
+        table = stored.read(FEATURE_TABLE)
+        if (options := table.schema[CUSTOMER].metadata) != asdict(FeatureOptions()):
+            raise ValueError(f"{stored.path(FEATURE_TABLE)} has the options {options}, but {FeatureOptions()} is needed.")
+        return table
     return derive_features(totals_of(dated_facts(shop)))
 
 

@@ -4,9 +4,10 @@ from collections.abc import Collection, Iterator, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segmentry.functions import scores
-from segmentry.functions.times import MONTH, NEVER, YEAR, parse_seconds, seconds_of
+from segmentry.functions.times import MONTH, YEAR, seconds_of
 from segmentry.operators import features
 from segmentry.operators.aggregates import aggregate
 from segmentry.operators.merge import MERGED_COLUMNS, merged_table
@@ -25,12 +26,12 @@ from segmentry.operators.order_facts import (
     with_all_customers,
 )
 from segmentry.operators.running_totals import RunningTotals
-from segmentry.plans.inputs import FEATURE_TABLE, current_features, totals_of
+from segmentry.plans.inputs import FeatureOptions, current_features, store_features, totals_of
 from segmentry.session import side_by_side
 from segmentry.sources.csv_files import read_csv
 from segmentry.sources.schemas import CUSTOMER
 from segmentry.sources.shop import Shop
-from segmentry.sources.storage import OutputFolder, checkpoint
+from segmentry.sources.storage import OutputFolder, checkpoint, scratch_table
 from segmentry.sources.versioned import AppendTable
 
 # Where no customer has a purchase time, recency is 0 for want of anything better, but nobody is a recent buyer.
@@ -150,14 +151,14 @@ def customer_features(
     table = features.derive_features(totals_of(facts), monetary)
     table = features.score_rfm(table) if scored else table
     table = features.bin_products(table) if binned else table
-    return OutputFolder(spark, output_dir).write(FEATURE_TABLE, table)
+    return store_features(OutputFolder(spark, output_dir), table, FeatureOptions(monetary, scored, binned))
 
 
 def features_from_handover(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the same features from ``merged_orders.csv``, for a team that gets the export but not the tables."""
     schema = ", ".join(f"{name} {data_type}" for name, data_type in MERGED_COLUMNS.items())
     facts = facts_of_merged(read_csv(spark, f"{data_dir}/merged_orders.csv", schema))
-    return OutputFolder(spark, output_dir).write(FEATURE_TABLE, features.derive_features(totals_of(facts)))
+    return store_features(OutputFolder(spark, output_dir), features.derive_features(totals_of(facts)))
 
 
 def features_as_of(
@@ -184,31 +185,37 @@ def customer_features_binned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_customer_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored feature table up to date with the orders bought since it was last written.
+    """Bring the stored feature table up to date with all orders that it does not hold yet, however late they came.
 
-    An empty output folder first gets the table as of a month ago. Only the new orders are added to the stored
-    totals, but every customer's features are derived again, because idle customers age too. Each refresh is a
-    new version of the table, so the previous one stays readable throughout.
+    An empty output folder first gets the table as of a month ago. Only the new orders are added to the stored totals,
+    with the items, payments and reviews they have by then, but every customer's features are derived again, because
+    idle customers age too. Each refresh is a new version of the table, so the previous one stays readable throughout.
     """
     shop, output = Shop(spark, data_dir), OutputFolder(spark, output_dir)
-    running, table = RunningTotals(output, "feature"), AppendTable(spark, output.path("feature_versions"))
-    latest = latest_purchase(dated_purchases(shop))
-
-    def store(version: int, facts: DataFrame, since: int) -> None:
-        running.add(facts, version)
-        change = f"""CASE WHEN first_purchase > {since} THEN 'new'
-                          WHEN last_purchase > {since} THEN 'bought_again'
-                          ELSE 'idle' END AS change"""
-        table.write(features.derive_features(running.table.read(), keep=(change,)), version)
+    applied, table = (AppendTable(spark, output.path(name)) for name in ("feature_orders", "feature_versions"))
+    running, bought = RunningTotals(output, "feature"), dated_purchases(shop)
+
+    def store(version: int, orders: DataFrame) -> None:
+        # The list comes first, so that a refresh which was stopped goes on with the same orders.
+        applied.write(orders, version)
+        orders = applied.read_version(version)
+        concerned = shop.limited_to(shop.table("shop_orders").join(orders, "order_id", "left_semi")) if version else shop
+        running.add(order_facts(concerned, orders), version)
+        added = aggregate(orders.selectExpr(f"{CUSTOMER} AS buyer"), ["buyer"], {"n_added": "count(*)"})
+        totals = running.table.read().join(added, F.expr(f"{CUSTOMER} <=> buyer"), "left")
+        change = "CASE coalesce(n_added, 0) WHEN 0 THEN 'idle' WHEN n_orders THEN 'new' ELSE 'bought_again' END AS change"
+        table.write(features.derive_features(totals, keep=(change,)), version)
 
     if not table.versions():
-        store(0, dated_facts(shop).where(f"purchased <= {latest - MONTH}"), NEVER)
-    version = table.next_version()
-    since = latest_purchase(running.table.read(before=version), "last_purchase")
-    if since < latest:
-        new_orders = shop.table("shop_orders").where(f"{parse_seconds('order_purchase_timestamp')} > {since}")
-        store(version, dated_facts(shop.limited_to(new_orders)), since)
-    return table.read_version(table.versions()[-1])
+        store(0, bought.where(f"purchased <= {latest_purchase(bought) - MONTH}"))
+    while True:
+        version = table.next_version()
+        was_stopped = version in applied.versions()
+        pending = scratch_table(bought.exceptAll(applied.read(before=version)))
+        if not pending.isEmpty() or was_stopped:
+            store(version, pending)
+        if not was_stopped:
+            return table.read_version(table.versions()[-1])
 
 
 JOBS = (

@@ -6,6 +6,7 @@ import pytest
 
 from segmentry.functions.times import MONTH
 from segmentry.plans import loading, preparation, wrangling
+from segmentry.sources import versioned
 from tests.comparing import assert_matches_definition, assert_same_rows
 from tests.shops import NOW, ShopBuilder, odd_shop, text_of
 
@@ -123,6 +124,29 @@ def test_refreshing_month_after_month_equals_building_afresh(spark, odd_dir, tmp
     assert len(list((tmp_path / "output" / "feature_versions").iterdir())) == 3
 
 
+def test_a_delivery_of_late_orders_is_taken_in_once_even_after_a_stop(spark, odd_dir, tmp_path):
+    on_time, output = odd_shop(), str(tmp_path / "output")
+    orders = on_time.rows["shop_orders"]
+    late = [row for row in orders if "2" < (row["order_purchase_timestamp"] or "") < text_of(months_ago(2))][::4]
+    on_time.rows["shop_orders"] = [row for row in orders if row not in late]
+    wrangling.refresh_customer_features(spark, on_time.write(tmp_path / "on_time"), output)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(versioned.KeyedTable, "upsert", lambda *_: 1 / 0)
+        wrangling.refresh_customer_features(spark, odd_dir, output)
+
+    refreshed, again = (wrangling.refresh_customer_features(spark, odd_dir, output) for _ in range(2))
+    assert_matches_definition(refreshed.drop("change"), "customer_features", odd_dir)
+    assert set(by_customer(refreshed, "change").values()) == {"new", "bought_again", "idle"}
+    assert_same_rows(again, refreshed)
+    assert len(list((tmp_path / "output" / "feature_versions").iterdir())) == 3
+
+
+def test_models_refuse_stored_features_that_were_built_with_other_options(spark, odd_dir, tmp_path):
+    wrangling.customer_features(spark, odd_dir, str(tmp_path), scored=True)
+    with pytest.raises(ValueError, match="'scored': True"):
+        preparation.scaled_features(spark, str(tmp_path))
+
+
 def test_work_can_go_on_from_the_csv_export_and_from_stored_features(spark, odd_dir, tmp_path):
     export, stored = str(tmp_path / "export"), str(tmp_path / "features")
     loading.merged_csv_handover(spark, odd_dir, export)
