@@ -15,3 +15,8 @@ def statistics(frame: DataFrame, by: str | None, measures: Mapping[str, str]) ->
     """Fetch aggregates of a whole frame, or of each of its few snapshots or variants."""
     rows = aggregate(frame, [by] if by else [], measures).collect()
     return {row[by] if by else None: row for row in sorted(rows)}
+
+
+def spread_of(column: str) -> str:
+    """The population standard deviation, which for a constant column is exactly 0 and not float noise."""
+    return f"if(min({column}) = max({column}), 0D, stddev_pop({column}))"

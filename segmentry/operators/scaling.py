@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from segmentry.functions.literals import literal, lookup
-from segmentry.operators.aggregates import statistics
+from segmentry.operators.aggregates import spread_of, statistics
 from segmentry.operators.features import FEATURES, RFM_FEATURES
 from segmentry.operators.points import Points
 from segmentry.operators.ranking import quantiles
@@ -116,7 +116,7 @@ def robust_scale(features: DataFrame) -> DataFrame:
 def standard_scale(features: DataFrame) -> DataFrame:
     """The rows without a null feature, as population standard deviations from the mean; 0 where none varies."""
     complete = features.where(IS_COMPLETE)
-    found = statistics(complete, None, {name: f"array(avg({name}), stddev_pop({name}))" for name in FEATURES})[None]
+    found = statistics(complete, None, {name: f"array(avg({name}), {spread_of(name)})" for name in FEATURES})[None]
     scaled = {
         name: f"coalesce(try_divide({name} - {literal(mean)}, {literal(deviation)}), 0D) AS {name}"
         for name, (mean, deviation) in found.asDict().items()

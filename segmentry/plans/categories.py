@@ -31,7 +31,7 @@ def category_component_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense each customer's category mix into its score on the first principal component."""
     mixes = checkpoint(category_mixes(Shop(spark, data_dir)))
     component = first_component(mixes)
-    log.info("The first component explains a share of %s of the variance", component.explained_ratio)
+    log.warning("The first component explains a share of %s of the variance", component.explained_ratio)
     return component.score(mixes)
 
 

@@ -22,7 +22,7 @@ def dbscan_segments(
     """Group the customers by density on the unweighted features."""
     labels = checkpoint(dbscan(customer_points(spark, data_dir), {0: radius}, min_points))
     found = labels.selectExpr("coalesce(max(segment) + 1, 0)", f"count_if(segment = {NOISE})").collect()[0]
-    log.info("Labels found: %d segments, numbered from 0, and %d customers as noise with label -1", *found)
+    log.warning("Labels found: %d segments, numbered from 0, and %d customers as noise with label -1", *found)
     return labels.selectExpr(f"id AS {CUSTOMER}", "segment", "role")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.functions.literals import literal, small_table
-from segmentry.operators.aggregates import aggregate
+from segmentry.operators.aggregates import aggregate, spread_of
 from segmentry.operators.correlation import correlations
 from segmentry.operators.features import FEATURES, FREQUENCY_WINDOW
 from segmentry.operators.order_facts import dated_purchases
@@ -51,7 +51,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_filled": "count(value)",
         # Whole parts add up exactly, so a huge amount and its refund do not drown the other values.
         "mean_value": "try_divide(sum(rint(value)) + sum(value - rint(value)), count(value))",
-        "std_value": "stddev_pop(value)",
+        "std_value": spread_of("value"),
         "min_value": "min(value)",
         "max_value": "max(value)",
     }

@@ -1,6 +1,7 @@
 -- The complete feature rows, in population standard deviations from the mean.
 SELECT customer_unique_id,
        coalesce((COLUMNS(* EXCLUDE customer_unique_id) - avg(COLUMNS(* EXCLUDE customer_unique_id)) OVER ())
-                / nullif(stddev_pop(COLUMNS(* EXCLUDE customer_unique_id)) OVER (), 0), 0)
+                / if(count(DISTINCT COLUMNS(* EXCLUDE customer_unique_id)) OVER () > 1,
+                     stddev_pop(COLUMNS(* EXCLUDE customer_unique_id)) OVER (), NULL), 0)
 FROM customer_features
 WHERE COLUMNS(*) IS NOT NULL
