@@ -17,7 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from segmentry.functions.arrays import expand
-from segmentry.llm.words import GOLDEN, Words, gram_hashes, mix
+from segmentry.functions.hashing import GOLDEN, mix
+from segmentry.llm.words import Words, gram_hashes
 
 _ELEMENT_BITS = np.uint64(48)
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(14)])

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from segmentry.functions.arrays import groups, run_starts
-from segmentry.llm.words import GOLDEN, mix
+from segmentry.functions.hashing import GOLDEN, mix
 
 PARTS = "part bigint, payload binary"
 # A part sends to at most this many others, which keeps payloads large. More are reached through relays.

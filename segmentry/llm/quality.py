@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.arrays import flat, lists
+from segmentry.functions.hashing import mix
 from segmentry.llm.corpus import keyed_texts, whole_text
 from segmentry.llm.ordinal import SparseRows, fit_ordinal, sigmoid
-from segmentry.llm.words import NOT_SPACE, Words, gram_hashes, mix, slices
+from segmentry.llm.words import NOT_SPACE, Words, gram_hashes, slices
 from segmentry.operators.aggregates import aggregate
 from segmentry.sources.storage import Workspace
 

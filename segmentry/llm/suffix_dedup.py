@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from segmentry.functions.arrays import expand, flat, lists, run_starts
+from segmentry.functions.hashing import GOLDEN, mix
 from segmentry.llm.corpus import KEY_TYPE, keyed_texts
-from segmentry.llm.words import GOLDEN, Words, gram_hashes, mix, slices
+from segmentry.llm.words import Words, gram_hashes, slices
 from segmentry.operators.aggregates import aggregate
 from segmentry.operators.joins import lookup_join
 from segmentry.sources.storage import Workspace

@@ -8,10 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from segmentry.functions.arrays import expand
-
-# The golden ratio in 64 bits, and the multipliers of the SplitMix64 finaliser.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+from segmentry.functions.hashing import GOLDEN, mix
 
 # For each byte, whether it is anything but a blank, tab, line feed, vertical tab, form feed or carriage return.
 NOT_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -20,14 +17,6 @@ _PADDING = " " * 8
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit numbers, one to one."""
-    values = values.astype(np.uint64, copy=False)
-    values = (values ^ (values >> np.uint64(30))) * _MIX_1
-    values = (values ^ (values >> np.uint64(27))) * _MIX_2
-    return values ^ (values >> np.uint64(31))
-
-
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 2**20, max_rows: int = 2048
 ) -> Iterator[pa.RecordBatch]:
