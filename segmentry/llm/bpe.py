@@ -171,7 +171,9 @@ class _Codec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if len(self.numbers) > REMEMBERED_WORDS:
             self._forget()
-        numbered = [np.fromiter(map(self.numbers.__getitem__, self.split(text)), np.int32) for text in texts.to_pylist()]
+        numbered = [
+            np.fromiter(map(self.numbers.__getitem__, self.split(text)), np.int32) for text in texts.to_pylist()
+        ]
         new_words = [word.encode() for word in islice(self.numbers, len(self.encoded), None)]
         self.encoded = pa.concat_arrays([self.encoded, self._encode_words(new_words)])
         by_word = self.encoded.take(np.concatenate(numbered))

@@ -86,7 +86,9 @@ def _hits(texts: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFr
         return placed.join(F.broadcast(item_seeds), "seed")
     # Only bare seeds take part in the large shuffle. A document's words meet its hits afterwards, once.
     hits = skew_join(placed.select("doc", "position", "seed"), item_seeds, "seed")
-    listed = aggregate(hits, ["doc"], {"hits": "collect_set(struct(position, item_id, item_position, item_size, around))"})
+    listed = aggregate(
+        hits, ["doc"], {"hits": "collect_set(struct(position, item_id, item_position, item_size, around))"}
+    )
     return texts.join(listed, "doc").selectExpr("doc", "words", "inline(hits)")
 
 
@@ -130,7 +132,11 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
             greatest(seen.stop, next.stop) AS stop)).words"""
         return work.keep(
             found.selectExpr(
-                "doc", "item_ids", f"{covered} AS overlap_words", "windows[0].start AS first_word", "fewest_substitutions"
+                "doc",
+                "item_ids",
+                f"{covered} AS overlap_words",
+                "windows[0].start AS first_word",
+                "fewest_substitutions",
             )
         )
 

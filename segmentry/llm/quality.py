@@ -174,4 +174,5 @@ def drop_low_grades(
     docs: DataFrame, model: QualityModel | None, min_grade: float, min_probability: float = 0.5
 ) -> DataFrame:
     """The rows that ``grade_documents`` keeps, with all their columns."""
-    return docs.where(F.coalesce(_assessment(docs, model, min_grade)["tail_probability"] >= min_probability, F.lit(True)))
+    probability = _assessment(docs, model, min_grade)["tail_probability"]
+    return docs.where(F.coalesce(probability >= min_probability, F.lit(True)))

@@ -64,7 +64,8 @@ def _passes_luhn(digits: Column) -> Column:
         weighted = digit.cast("int") * (place % 2 + 1)
         return F.when(weighted > 9, weighted - 9).otherwise(weighted)
 
-    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), contribution), F.lit(0), lambda a, b: a + b) % 10 == 0
+    contributions = F.transform(F.split(F.reverse(digits), ""), contribution)
+    return F.aggregate(contributions, F.lit(0), lambda total, value: total + value) % 10 == 0
 
 
 def _is_valid(value: Column) -> Column:
@@ -99,7 +100,9 @@ def _located(matched: DataFrame, gaps: Column, is_wanted: Callable[[Column], Col
         advance = F.aggregate(passed, F.lit(0), lambda total, i: total + F.length(between[i]) + F.length(matches[i]))
         sides = (F.reverse(_terms_of(between[index])), _terms_of(between[index + 1]))
         beside = F.concat(*(F.slice(side, 1, n_beside) for side in sides))
-        return F.struct(rank.alias("rank"), matches[index].alias("value"), advance.alias("advance"), beside.alias("beside"))
+        return F.struct(
+            rank.alias("rank"), matches[index].alias("value"), advance.alias("advance"), beside.alias("beside")
+        )
 
     indexes = F.array_compact(F.transform(matches, lambda value, index: F.when(is_wanted(value), index)))
     chosen = matched.where(F.size(matches) > 0).select("*", _computed_once(wanted=indexes)).where(F.size(wanted) > 0)
@@ -114,10 +117,8 @@ def _mentions(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
     patterns, text = disclosure.patterns(), F.col("text")
     # Looking for one sign is far cheaper than running a pattern that needs it.
     searched = {"email": F.when(text.contains("@"), text), "phone": F.when(text.contains("+"), text)}
-    found = [
-        F.struct(F.lit(kind).alias("kind"), F.regexp_extract_all(searched.get(kind, text), F.lit(pattern), 0).alias("matches"))
-        for kind, pattern in patterns.items()
-    ]
+    matches = {kind: F.regexp_extract_all(searched.get(kind, text), F.lit(patterns[kind]), 0) for kind in patterns}
+    found = [F.struct(F.lit(kind).alias("kind"), values.alias("matches")) for kind, values in matches.items()]
     gaps = F.coalesce(*(F.when(F.col("kind") == kind, F.split(text, pattern)) for kind, pattern in patterns.items()))
     return _located(texts.select("*", F.inline(F.array(*found))), gaps, _is_valid, disclosure.context_words)
 
@@ -205,10 +206,11 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
 
     marked = lookup_join(texts, by_document, "doc", "left", "128 + 96 * size(found)")
     by_kind = ", ".join(f"filter(found, span -> span.kind = '{kind}')" for kind in KINDS)
+    listed = f"transform(concat({by_kind}), span -> struct(span.kind, span.start, span.stop AS end))"
     pieces = """transform(filter(found, span -> span.stop > span.covered),
         span -> concat(substring(text, span.covered + 1, span.start - span.covered), span.replacement))"""
     return marked.selectExpr(
         "doc.doc_id",
-        f"coalesce(transform(concat({by_kind}), span -> struct(span.kind, span.start, span.stop AS end)), array()) AS spans",
+        f"coalesce({listed}, array()) AS spans",
         f"coalesce(concat(array_join({pieces}, ''), substring(text, array_max(found.stop) + 1)), text) AS text",
     )

@@ -8,7 +8,7 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -123,7 +123,9 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     Returns ``doc_id``, ``path`` (from the named column), ``kind``, ``start`` and ``end`` in code points, the ``value``,
     and the text ``before`` and ``after`` it.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col(path).cast("string").alias("path"), whole_text().alias("text"))
+    texts = docs.select(
+        F.col("doc_id").cast("long"), F.col(path).cast("string").alias("path"), whole_text().alias("text")
+    )
     schema = from_arrow_schema(pa.schema([("doc_id", "int64"), ("path", "string"), *_FOUND]))
     return texts.mapInArrow(lambda batches: map(_find, slices(batches)), schema)
 
@@ -153,8 +155,8 @@ class SecretScanner:
         The fit uses at most ``max_findings`` distinct ones, drawn by hash. Those without a verdict are ignored, and
         other nulls are empty texts. Unless both verdicts occur there is no forest, and no candidate is dismissed.
         """
-        reviewed = findings.select("value", "before", "after", "path", "is_secret").dropna(subset="is_secret").distinct()
-        drawn = reviewed.orderBy(F.xxhash64(*reviewed.columns)).limit(max_findings)
+        reviewed = findings.select("value", "before", "after", "path", "is_secret").dropna(subset="is_secret")
+        drawn = reviewed.distinct().orderBy(F.xxhash64(*reviewed.columns)).limit(max_findings)
         with Workspace(findings.sparkSession) as work:
             rows = work.store(_with_features(drawn, dictionary).selectExpr("features", "double(is_secret) AS label"))
             if not 0 < (rows.agg(F.avg("label")).first()[0] or 0) < 1:

@@ -31,7 +31,7 @@ from segmentry.operators.aggregates import aggregate
 from segmentry.operators.joins import lookup_join
 from segmentry.sources.storage import Workspace
 
-# The weight of presentation grows by this factor's complement with each further style of a node.
+# The presentation of a node with n styles has the weight 1 - ATTENUATION ** (n - 1).
 ATTENUATION = 0.9
 
 # In blocks up to this length numbers are ignored, so that dates and counters do not pass for variety.
@@ -52,7 +52,13 @@ _NODE = pa.struct(
 )
 _BLOCK = pa.struct({"node": pa.int64(), "feature": pa.int64(), "n_chars": pa.int64()})
 _OUTLINES = pa.schema(
-    {"host": pa.string(), "layout": pa.int64(), "story": pa.int64(), "nodes": pa.list_(_NODE), "blocks": pa.list_(_BLOCK)}
+    {
+        "host": pa.string(),
+        "layout": pa.int64(),
+        "story": pa.int64(),
+        "nodes": pa.list_(_NODE),
+        "blocks": pa.list_(_BLOCK),
+    }
 )
 _TEXTS = pa.schema({"layout": pa.int64(), "places": pa.list_(pa.int32()), "blocks": pa.list_(pa.string())})
 
@@ -84,7 +90,10 @@ def _eligible(containers: Sequence[Container]) -> list[bool]:
     marks = _branch_sums(parents, [node.tag in ("article", "main") for node in containers])
     in_article = _within(parents, [node.tag == "article" for node in containers])
     # An article's own header, and wrappers such as <div class="with-sidebar">, only sound like furniture.
-    spared = [title > 0 and (inside or mark > 0 or size > chars[0] / 2) for title, inside, mark, size in zip(titles, in_article, marks, chars)]
+    spared = [
+        title > 0 and (inside or mark > 0 or size > chars[0] / 2)
+        for title, inside, mark, size in zip(titles, in_article, marks, chars)
+    ]
     furniture = _within(parents, [node.is_furniture and not is_spared for node, is_spared in zip(containers, spared)])
 
     chars = _branch_sums(parents, [0 if dropped else node.n_chars for node, dropped in zip(containers, furniture)])
@@ -108,6 +117,7 @@ def _placed(host: str, page: Page) -> tuple[list[int], list[bool], int]:
 
 
 def _outline(host: str, html: str) -> dict:
+    """A page without its text: its nodes, a hash for each block, and as ``story`` one hash of all eligible blocks."""
     page = parse(html)
     nodes, eligible, layout = _placed(host, page)
     blocks, story = Counter(), layout
@@ -116,7 +126,16 @@ def _outline(host: str, html: str) -> dict:
         blocks[nodes[number], feature] += len(text)
         story = _hash(str(feature), story) if eligible[number] else story
     described = [
-        (node, own.parent, own.label, is_eligible, own.has_title, _hash(" ".join(own.style)), own.n_chars, own.n_link_chars)
+        (
+            node,
+            own.parent,
+            own.label,
+            is_eligible,
+            own.has_title,
+            _hash(" ".join(own.style)),
+            own.n_chars,
+            own.n_link_chars,
+        )
         for node, is_eligible, own in zip(nodes, eligible, page.containers)
     ]
     features = [(*key, n_chars) for key, n_chars in blocks.items()]
@@ -136,7 +155,9 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             page = parse(html)
             _, eligible, layout = _placed(host, page)
             blocks = [block for block in page.blocks if eligible[block[0]]]
-            rows.append({"layout": layout, "places": [place for place, _ in blocks], "blocks": [text for _, text in blocks]})
+            rows.append(
+                {"layout": layout, "places": [place for place, _ in blocks], "blocks": [text for _, text in blocks]}
+            )
         texts = pa.RecordBatch.from_pylist(rows, _TEXTS)
         yield texts.append_column("page_id", piece["page_id"]).append_column("url", piece["url"])
 
@@ -148,15 +169,20 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
 
 def _outlines(pages: DataFrame) -> DataFrame:
     """Copies of a page count once, as an article that is often copied would else look like a template."""
-    return pages.select("host", "html").mapInArrow(_outline_pages, from_arrow_schema(_OUTLINES)).dropDuplicates(["story"])
+    outlines = pages.select("host", "html").mapInArrow(_outline_pages, from_arrow_schema(_OUTLINES))
+    return outlines.dropDuplicates(["story"])
 
 
 def _tree(outlines: DataFrame) -> DataFrame:
     sums = {name: f"sum({name})" for name in ("n_chars", "n_link_chars")}
     names = ["node", "host", "label"]
     styles = aggregate(outlines.selectExpr("host", "inline(nodes)"), [*names, "style"], {"n": "count(*)", **sums})
-    nodes = aggregate(styles, names, {"n_pages": "sum(n)", "n_styles": "count(*)", "sameness": "sum(n * ln(n))", **sums})
-    features = aggregate(outlines.selectExpr("inline(blocks)"), ["node", "feature"], {"n": "count(*)", "size": "sum(n_chars)"})
+    nodes = aggregate(
+        styles, names, {"n_pages": "sum(n)", "n_styles": "count(*)", "sameness": "sum(n * ln(n))", **sums}
+    )
+    features = aggregate(
+        outlines.selectExpr("inline(blocks)"), ["node", "feature"], {"n": "count(*)", "size": "sum(n_chars)"}
+    )
     spreads = aggregate(features, ["node"], {"spread": "sum(size * ln(n)) / sum(size)"})
     return nodes.join(spreads, "node", "left").selectExpr(
         *names,

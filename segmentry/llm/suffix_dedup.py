@@ -105,7 +105,9 @@ def _texts_with_shared_heads(texts: DataFrame, passages: Passages, work: Workspa
     heads = listed.selectExpr("doc", "xxhash64(doc) AS holder", "explode(heads) AS head")
     counted = aggregate(heads, ["head"], {"is_shared": "min(holder) != max(holder)", "n_suffixes": "count(*)"})
     shared = work.store(counted.where("is_shared").selectExpr("head", f"n_suffixes > {SUFFIXES_PER_HEAD} AS is_hot"))
-    sets = {"heads": "collect_set(head) FILTER (WHERE NOT is_hot)", "hot_heads": "collect_set(head) FILTER (WHERE is_hot)"}
+    sets = {
+        "heads": "collect_set(head) FILTER (WHERE NOT is_hot)", "hot_heads": "collect_set(head) FILTER (WHERE is_hot)"
+    }
     wanted = work.store(aggregate(lookup_join(heads.drop("holder"), shared, "head", row_bytes="48"), ["doc"], sets))
     work.release(listed, shared)
     return work.store(lookup_join(texts, wanted, "doc", row_bytes="160 + 8 * (size(heads) + size(hot_heads))"))
@@ -162,7 +164,8 @@ def _extend_matches(suffixes: pa.RecordBatch, reach: int) -> tuple[np.ndarray, n
     """For each suffix and each number of words to its left, whether that window is an original or a copy."""
     heads, nearest, farthest = (np.asarray(suffixes[name]) for name in ("head", "nearest", "farthest"))
     after, before = (
-        np.frombuffer(b"".join(suffixes[side].to_pylist()), np.uint32).reshape(-1, reach) for side in ("after", "before")
+        np.frombuffer(b"".join(suffixes[side].to_pylist()), np.uint32).reshape(-1, reach)
+        for side in ("after", "before")
     )
     common = np.logical_and.accumulate(after[1:] == after[:-1], axis=1).sum(axis=1)
     with_previous = np.concatenate([[-1], np.where(heads[1:] == heads[:-1], common, -1)])
@@ -191,7 +194,9 @@ def _neighbour_matches(suffix_array: DataFrame, passages: Passages) -> DataFrame
                 rows, edges = np.nonzero(np.diff(found, axis=1, prepend=False, append=False))
                 rows, nearest, farthest = rows[::2], edges[::2], edges[1::2] - 1
                 stops = places[rows] - nearest + passages.min_words + echoes[rows] * (nearest == 0)
-                columns = [suffixes["doc"].take(rows), places[rows] - farthest, stops, np.full(len(rows), bool(is_copy))]
+                columns = [
+                    suffixes["doc"].take(rows), places[rows] - farthest, stops, np.full(len(rows), bool(is_copy))
+                ]
                 yield pa.record_batch(columns, names=["doc", "start", "stop", "is_copy"])
 
     return suffix_array.mapInArrow(match, _MATCHES)
@@ -228,7 +233,8 @@ def _repeats(texts: DataFrame, passages: Passages) -> DataFrame:
         opened = matches.repartition("doc").selectExpr("*", f"if(start <= {reached}, NULL, start) AS opens")
         numbered = opened.selectExpr("doc", "is_copy", f"max(opens) OVER ({order}) AS start", "stop")
         stretches = aggregate(numbered, ["doc", "is_copy", "start"], {"stop": "max(stop)"})
-        return work.keep(aggregate(stretches, ["doc"], {"repeats": "sort_array(collect_list(struct(start, stop, is_copy)))"}))
+        listed = "sort_array(collect_list(struct(start, stop, is_copy)))"
+        return work.keep(aggregate(stretches, ["doc"], {"repeats": listed}))
 
 
 def _cut(words: Words, row: int, repeats: list[dict]) -> tuple[int, int, list[tuple[int, int]], str]:

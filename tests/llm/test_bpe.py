@@ -17,7 +17,9 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def tokenise(vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -52,7 +54,8 @@ def test_the_job_digests_ids_and_decoded_bytes(spark, small_dir, sample_rows, to
         return hashlib.sha256(text.encode()).hexdigest()
 
     expected = [
-        (doc_id, len(ids := tokenise(text)), digest(",".join(map(str, ids))), digest(text)) for doc_id, text in sample_rows
+        (doc_id, len(ids := tokenise(text)), digest(",".join(map(str, ids))), digest(text))
+        for doc_id, text in sample_rows
     ]
     assert tally(queries.token_digests(spark, small_dir), "*") == Counter(expected)
 
@@ -64,7 +67,9 @@ def test_tables_without_any_token(spark, vocabulary):
 
 def test_null_ids_decode_to_nothing_and_unknown_ones_are_refused(spark, vocabulary):
     def decode(*lists):
-        return bpe.decode(spark.createDataFrame(enumerate(lists), "doc_id long, token_ids array<int>"), vocabulary).collect()
+        return bpe.decode(
+            spark.createDataFrame(enumerate(lists), "doc_id long, token_ids array<int>"), vocabulary
+        ).collect()
 
     assert decode(None, [None, vocabulary.ranks[b"a"]]) == [(0, b""), (1, b"a")]
     with pytest.raises(PythonException, match="not in the vocabulary"):

@@ -11,19 +11,24 @@ STAGE_NAMES = [name for name, _ in corpus_pipeline.STAGES]
 def write_tables(spark, folder, rows, labels):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, text(prose(500, 30)))], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = spark.createDataFrame([(1, text(prose(500, 30)))], "item_id bigint, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
 
 
 def test_each_stage_drops_its_own_cases_and_a_second_run_resumes(spark, tmp_path, monkeypatch):
     clean = [(number, text(prose(number, 120))) for number in range(60)]
     # Deliberately corrupted text, made up for the test.
     junk = [(number, "!!! ".join(prose(number, 120)).upper()) for number in range(100, 120)]
-    exact, near, leak = (200, clean[0][1].replace(" ", "\n")), (201, clean[1][1] + " more"), (202, text(prose(500, 120)))
+    exact, near, leak = (
+        200, clean[0][1].replace(" ", "\n")
+    ), (201, clean[1][1] + " more"), (202, text(prose(500, 120)))
     labels = [(doc_id, 1, 0) for doc_id, _ in clean[:40]] + [(doc_id, 0, 0) for doc_id, _ in junk[:15]]
     write_tables(spark, tmp_path, [*clean, *junk, exact, near, leak, *odd_rows()], labels)
 
     tokens = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
-    tables = [pq.read_table(tmp_path / "documents.parquet"), *(pq.read_table(tmp_path / "out" / name) for name in STAGE_NAMES)]
+    tables = [
+        pq.read_table(tmp_path / "documents.parquet"), *(pq.read_table(tmp_path / "out" / name) for name in STAGE_NAMES)
+    ]
     ids = [{doc_id for doc_id in table["doc_id"].to_pylist() if doc_id in range(1000)} for table in tables]
     assert [before - after for before, after in zip(ids, ids[1:])] == [set(range(100, 120)), {200}, {201}, {202}, set()]
     assert all(table.column_names == tables[0].column_names for table in tables[:-1])
@@ -33,11 +38,13 @@ def test_each_stage_drops_its_own_cases_and_a_second_run_resumes(spark, tmp_path
     survivors = spark.read.parquet(f"{tmp_path}/out/{STAGE_NAMES[-2]}").selectExpr("doc_id", "coalesce(text, '')")
     assert tally(decoded, "*") == tally(survivors, "*")
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, lambda *_: pytest.fail("ran again")) for name in STAGE_NAMES])
+    monkeypatch.setattr(
+        corpus_pipeline, "STAGES", [(name, lambda *_: pytest.fail("ran again")) for name in STAGE_NAMES]
+    )
     assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).count() == tables[-1].num_rows
 
 
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     tokens = corpus_pipeline.run(spark, str(tmp_path))
-    assert tokens.columns == ["doc_id", "token_ids", "n_tokens"] and tokens.isEmpty()
+    assert tokens.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"] and tokens.isEmpty()

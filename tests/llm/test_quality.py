@@ -31,7 +31,9 @@ def test_the_fit_recovers_the_weights_and_thresholds_behind_the_grades():
 def test_held_out_clean_documents_stay_and_junk_goes(spark, medium_dir):
     docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     model = train_quality_model(docs, queries.label_grades(spark, medium_dir).where("doc_id % 4 > 0"))
-    graded = grade_documents(docs, model, queries.WANTED_GRADE).join(labels.where("doc_id % 4 = 0"), "doc_id").toPandas()
+    graded = grade_documents(docs, model, queries.WANTED_GRADE).join(
+        labels.where("doc_id % 4 = 0"), "doc_id"
+    ).toPandas()
     assert graded.query("quality == 1 and toxic == 0").kept.mean() >= 0.95
     assert graded.query("quality == 0").kept.mean() <= 0.1
     assert graded.groupby(graded.quality - graded.toxic).expected_grade.mean().is_monotonic_increasing

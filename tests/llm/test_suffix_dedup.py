@@ -33,9 +33,17 @@ def assert_like_all_windows(spark, rows, passages):
 
 
 def test_passages_of_fifty_words_are_found_and_shorter_ones_are_not(spark, sample_rows, either_join):
-    texts = [text(prose(n + copy, copy), prose(n, n), prose(n - copy, 9)) for n in (49, 50, 51, 300) for copy in (400, 700)]
+    texts = [
+        text(prose(n + copy, copy), prose(n, n), prose(n - copy, 9)) for n in (49, 50, 51, 300) for copy in (400, 700)
+    ]
     texts += [text(prose(seed, 5), prose(1, 60), prose(-seed, 5)) for seed in range(1000, 1100)]
-    texts += ["la " * 200, text(["so"], ["la"] * 60, ["ti"], ["la"] * 49), text(prose(2, 60) * 3), "la di " * 90, "di la " * 26]
+    texts += [
+        "la " * 200,
+        text(["so"], ["la"] * 60, ["ti"], ["la"] * 49),
+        text(prose(2, 60) * 3),
+        "la di " * 90,
+        "di la " * 26,
+    ]
     rows = [*sample_rows, *enumerate(texts, 1000), *odd_rows(), (None, text(prose(300, 300)[100:160]))]
     assert_like_all_windows(spark, rows, Passages())
 
