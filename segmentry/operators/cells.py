@@ -1,8 +1,8 @@
 """Partitioning points by where they lie, which turns distance joins into joins on a cell number.
 
 Each set is cut into cells of similar size. A task holds one cell's points, its *residents*, and other points
-*visit* it only if the cell's bounding box is within their reach. Visitors stream through the task, so memory
-depends on the size of a cell alone.
+*visit* it only if the cell's bounding box is within their reach. Visitors arrive as a stream, of which a task
+keeps what it needs: nothing for counts, and for neighbour searches a few sites from each adjoining cell per resident.
 """
 
 import itertools

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from segmentry.functions.arrays import flat, lists, matrix, vectors
-from segmentry.functions.geometry import DECIMALS, PointIndex, box_span
+from segmentry.functions.geometry import DECIMALS, PointIndex, box_gap, box_span
 from segmentry.operators.aggregates import aggregate
 from segmentry.operators.cells import SITE_KEY, Cells, by_cell, columns_of, with_site_key
 from segmentry.operators.joins import skew_join
@@ -50,6 +50,30 @@ def halo(cells: Cells, count: int, reach: Callable[[pa.Table], np.ndarray], slac
     return by_cell(cells.rows, asked, answer, f"{columns_of(cells.rows)}, origin int", cells.partitions)
 
 
+def spilled_sites(cells: Cells, reach: Callable[[pa.Table], np.ndarray], n_spills: int) -> DataFrame:
+    """A cheap stand-in for ``halo``: unasked, each site goes to the ``n_spills`` nearest other cells within its reach.
+
+    This takes one shuffle and one search fewer, and never moves more than a fixed multiple of the points.
+    """
+    boxes, columns = cells.boxes, cells.rows.columns
+
+    def spill(residents, _):
+        home, spots = residents["cell"][0].as_py(), matrix(residents["vec"])
+        gaps, chosen = np.full((len(spots), n_spills), np.inf), np.zeros((len(spots), n_spills), np.int32)
+        for box, near in boxes.reached(residents["set_id"][0].as_py(), spots, reach(residents)):
+            if boxes.cell[box] != home:
+                gap, worst = box_gap(
+                    spots[near], spots[near], boxes.low[box], boxes.high[box]
+                ), gaps[near].argmax(axis=1)
+                closer = gap < gaps[near, worst]
+                gaps[near[closer], worst[closer]], chosen[near[closer], worst[closer]] = gap[closer], boxes.cell[box]
+        site, choice = np.nonzero(np.isfinite(gaps))
+        sent = residents.select(columns).take(site)
+        yield {**dict(zip(columns, sent.columns)), "cell": chosen[site, choice], "origin": sent["cell"]}
+
+    return by_cell(cells.rows, None, spill, f"{columns_of(cells.rows)}, origin int", cells.partitions)
+
+
 def with_visitors(residents: pa.Table, visitors: Iterable[pa.RecordBatch]) -> pa.Table:
     """A cell's own sites followed by its halo."""
     return pa.Table.from_batches([*residents.to_batches(), *visitors]).combine_chunks()
@@ -103,8 +127,13 @@ class NeighbourSearch:
     halo_sites: DataFrame
 
     @classmethod
-    def prepare(cls, points: Points, count: int, slack: float = 0.0, cell_size: int | None = None) -> "NeighbourSearch":
-        """With ``slack`` the search is approximate: it skips regions in the outer part of a point's reach."""
+    def prepare(
+        cls, points: Points, count: int, slack: float = 0.0, cell_size: int | None = None, n_spills: int | None = None
+    ) -> "NeighbourSearch":
+        """With ``slack`` the search is approximate: it skips regions in the outer part of a point's reach.
+
+        With ``n_spills`` it is rougher and cheaper still, and takes ``spilled_sites`` for the halo.
+        """
         # Spark applies the filter on this number within each partition before it shuffles.
         copy = f"row_number() OVER (PARTITION BY {', '.join(SITE_KEY)} ORDER BY id) AS copy"
         members = with_site_key(points.frame).selectExpr("*", copy).where(f"copy <= {count + 1}")
@@ -114,7 +143,8 @@ class NeighbourSearch:
         def reach(residents):
             return PointIndex(matrix(residents["vec"])).sure_radius(count + 1)
 
-        return cls(points, count, slack, cells, halo(cells, count + 1, reach, slack))
+        foreign = spilled_sites(cells, reach, n_spills) if n_spills else halo(cells, count + 1, reach, slack)
+        return cls(points, count, slack, cells, foreign)
 
     def _search(self, columns: tuple[str, ...], for_copies: bool) -> DataFrame:
         id_type = dict(self.points.frame.dtypes)["id"]
@@ -153,32 +183,54 @@ class NeighbourSearch:
 def radius_counts(points: Points, radii: Mapping[int, float]) -> DataFrame:
     """Every point's ``set_id`` and ``id`` with ``n_within``: the points within its set's radius, itself included.
 
-    A site visits the cells that its radius cuts through. Those wholly inside count without a visit.
+    A site visits the cells that its radius cuts through. Those wholly inside count without a visit. All
+    visitors from one cell to another travel as one row of bare coordinates, and their counts return as one row.
     """
     cells = Cells.of_distinct(points)
-    boxes, cell_weights = cells.boxes, cells.weights
+    boxes, cell_weights, dimensions = cells.boxes, cells.weights, points.dimensions
 
     def route(residents, _):
         set_id, home = residents["set_id"][0].as_py(), residents["cell"][0].as_py()
-        spots, sites = matrix(residents["vec"]), np.asarray(residents["site"])
+        spots = matrix(residents.sort_by("site")["vec"])
         counted = np.zeros(len(spots), dtype=np.int64)
         for box, reaching in boxes.reached(set_id, spots, radii[set_id]):
             if boxes.cell[box] != home:
                 covers = box_span(spots[reaching], spots[reaching], boxes.low[box], boxes.high[box]) <= radii[set_id]
                 counted[reaching[covers]] += cell_weights[box]
-                going = reaching[~covers]
-                yield {"cell": boxes.cell[box], "site": sites[going], "vec": vectors(spots[going]), "counted": 0}
-        yield {"cell": home, "site": sites, "vec": residents["vec"], "counted": counted}
+                going = reaching[~covers].astype(np.int32)
+                yield {
+                    "cell": boxes.cell[box],
+                    "home": home,
+                    "places": [going.tobytes()],
+                    "spots": [spots[going].tobytes()],
+                }
+        yield {"cell": home, "home": home, "counts": [counted.tobytes()]}
+
+    def counter(residents: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+        index, radius = PointIndex(matrix(residents["vec"])), radii[residents["set_id"][0].as_py()]
+        return partial(index.weight_within, radius=radius, weights=np.asarray(residents["weight"]))
 
     def count(residents, visitors):
-        index, weights = PointIndex(matrix(residents["vec"])), np.asarray(residents["weight"])
-        radius = radii[residents["set_id"][0].as_py()]
+        count_near = counter(residents)
         for batch in visitors:
-            found = index.weight_within(matrix(batch["vec"]), radius, weights)
-            yield {"site": batch["site"], "counted": found + np.asarray(batch["counted"])}
-
-    sites = cells.rows.select("set_id", "cell", "site", "vec", "weight")
-    visits = by_cell(sites, None, route, "cell int, site bigint, vec array<double>, counted bigint", cells.partitions)
-    partial_counts = by_cell(sites, visits, count, "site bigint, counted bigint", cells.partitions)
-    counts = aggregate(partial_counts, ["site"], {"n_within": "sum(counted)"})
-    return cells.to_points(cells.rows.join(counts, "site").select(*SITE_KEY, "n_within"))
+            for trip in batch.select(["home", "places", "spots", "counts"]).to_pylist():
+                if trip["spots"]:
+                    trip["counts"] = count_near(np.frombuffer(trip["spots"]).reshape(-1, dimensions)).tobytes()
+                if trip["counts"]:
+                    yield {"cell": trip["home"], "places": [trip["places"]], "counts": [trip["counts"]]}
+
+    def add_up(residents, returning):
+        residents = residents.sort_by("site")
+        totals = counter(residents)(matrix(residents["vec"]))
+        for batch in returning:
+            for places, counts in zip(batch["places"].to_pylist(), batch["counts"].to_pylist()):
+                totals[np.frombuffer(places, np.int32) if places else slice(None)] += np.frombuffer(counts, np.int64)
+        yield {name: residents[name] for name in SITE_KEY} | {"n_within": totals}
+
+    sites, answers = cells.rows.select(
+        "set_id", "cell", "site", "vec", "weight"
+    ), "cell int, places binary, counts binary"
+    trips = by_cell(sites, None, route, f"{answers}, home int, spots binary", cells.partitions)
+    returning = by_cell(sites, trips, count, answers, cells.partitions)
+    columns = ", ".join(f"{name} bigint" for name in (*SITE_KEY, "n_within"))
+    return cells.to_points(by_cell(cells.rows.drop("first_id"), returning, add_up, columns, cells.partitions))

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from segmentry.operators import agglomerative
 from segmentry.operators.agglomerative import agglomerate
 from segmentry.operators.divisive import bisect
 from segmentry.operators.graph import NeighbourGraph
@@ -60,6 +61,29 @@ def test_crowds_closer_than_distances_can_tell_merge_along_their_links(spark):
     brute_force.assert_valid_tree(tree, spots, brute_force.neighbour_links(spots, 3), "ward")
 
 
+def test_a_cluster_that_borders_on_all_others_does_not_bring_all_its_links_into_the_hub(spark, tiny_tasks, monkeypatch):
+    spots = np.vstack([np.zeros(300), np.diag(np.linspace(1, 1.2, 300))])
+    merge_pass, hub_links = agglomerative._merge_within_cells, []
+
+    def watched_pass(clusters, links, *more):
+        hub_links.append(links.where(f"cell >= {agglomerative._HUB}").count())
+        return merge_pass(clusters, links, *more)
+
+    monkeypatch.setattr(agglomerative, "_merge_within_cells", watched_pass)
+    tree = agglomerate(graph_of(spark, 1, spots), "average", {0: 1}).tree().collect()
+    brute_force.assert_valid_tree(tree, spots, brute_force.neighbour_links(spots, 1), "average")
+    assert 0 < max(hub_links) <= agglomerative.CLUSTERS_PER_CELL
+
+
+def test_hundreds_of_crowds_get_one_bridge_for_every_two(spark):
+    spots = np.repeat(np.random.default_rng(0).uniform(size=(300, 11)), 25, axis=0)
+    bridges = graph_of(spark, 20, spots).links.where("lengths[0] > 0").selectExpr("id", "neighbours[0]", "lengths[0]")
+    a, b, lengths = map(np.asarray, bridges.toArrow().columns)
+    assert len({*zip(np.minimum(a, b), np.maximum(a, b))}) == len(a) == 300 * 299 // 2
+    assert not (np.r_[a, b] % 25).any()
+    np.testing.assert_allclose(lengths, np.linalg.norm(spots[a] - spots[b], axis=1))
+
+
 def test_unknown_linkage_is_refused(spark):
     with pytest.raises(ValueError, match="linkage"):
         agglomerate(graph_of(spark, 5, cloud()), "median", {0: 1})
