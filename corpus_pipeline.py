@@ -36,8 +36,11 @@ def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids`` and ``n_tokens`` of every row. Null and empty texts have no tokens."""
-    return bpe.encode(docs, bpe.Vocabulary.read(RANK_FILE)).selectExpr("*", "bigint(size(token_ids)) AS n_tokens")
+    """Each row's ``token_ids``, their number and a digest of what they decode to. Null and empty texts have none."""
+    encoded = bpe.encode(docs, bpe.Vocabulary.read(RANK_FILE), round_trip=True)
+    return encoded.selectExpr(
+        "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 STAGES = [

@@ -95,7 +95,9 @@ def _try_candidates(models: Sequence[tuple], spots: np.ndarray, lots: np.ndarray
     is the greatest. Each row holds a candidate's cost, and the greatest quotient of one draw with its point.
     """
     for seeds, candidates, salts in models:
-        costs = np.array([distances(spots, candidate) ** 2 for candidate in candidates] or [np.ones(len(spots))] * _DRAWS)
+        costs = np.array(
+            [distances(spots, candidate) ** 2 for candidate in candidates] or [np.ones(len(spots))] * _DRAWS
+        )
         if len(seeds):
             costs = np.minimum(costs, distances(spots, seeds[_quick_nearest(spots, seeds)]) ** 2)
         quotients = costs[:, None] / -np.log(((mix(lots ^ salts[:, None]) >> np.uint64(12)) + 0.5) * 2.0**-52)
@@ -118,7 +120,9 @@ def _seeds(points: Points, scan: Callable, wanted: Mapping[tuple[int, int], int]
     seeds = dict.fromkeys(wanted, np.empty((0, points.dimensions)))
     candidates, step = dict(seeds), 0
     while candidates:
-        salts = {key: np.random.SeedSequence([seed, key[1], step]).generate_state(_DRAWS, np.uint64) for key in candidates}
+        salts = {
+            key: np.random.SeedSequence([seed, key[1], step]).generate_state(_DRAWS, np.uint64) for key in candidates
+        }
         models = [(key[0], (seeds[key], candidates[key], salts[key])) for key in candidates]
         for key, trials in zip(salts, scan(models, _try_candidates, _add_trials)):
             trials = trials.reshape(_DRAWS, _DRAWS, -1)
@@ -184,7 +188,9 @@ def converged_starts(
             if sums[0] > moving_share * points.sizes[key[0]]:
                 sizes, totals = sums[1 : 1 + len(centres)], sums[1 + len(centres) :].reshape(centres.shape)
                 reached[key], means = centres, totals[sizes > 0] / sizes[sizes > 0, None]
-                moving[key] = (means, centres) if sizes.all() else (_refilled(points.only(key[0]), means, len(sizes)), None)
+                moving[key] = (means, centres) if sizes.all() else (
+                    _refilled(points.only(key[0]), means, len(sizes)), None
+                )
     if moving:
         log.warning("K-means stopped at %d iterations for (set, k, start) in %s", MAX_ITERATIONS, sorted(moving))
     return dict(sorted(reached.items()))

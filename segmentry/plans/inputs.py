@@ -72,7 +72,9 @@ def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
     if stored.holds(FEATURE_TABLE) and not exists(spark, shop.path("shop_orders")):
         table = stored.read(FEATURE_TABLE)
         if (options := table.schema[CUSTOMER].metadata) != asdict(FeatureOptions()):
-            raise ValueError(f"{stored.path(FEATURE_TABLE)} has the options {options}, but {FeatureOptions()} is needed.")
+            raise ValueError(
+                f"{stored.path(FEATURE_TABLE)} has the options {options}, but {FeatureOptions()} is needed."
+            )
         return table
     return derive_features(totals_of(dated_facts(shop)))
 

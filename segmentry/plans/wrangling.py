@@ -199,11 +199,13 @@ def refresh_customer_features(spark: SparkSession, data_dir: str, output_dir: st
         # The list comes first, so that a refresh which was stopped goes on with the same orders.
         applied.write(orders, version)
         orders = applied.read_version(version)
-        concerned = shop.limited_to(shop.table("shop_orders").join(orders, "order_id", "left_semi")) if version else shop
-        running.add(order_facts(concerned, orders), version)
+        new_rows = shop.table("shop_orders").join(orders, "order_id", "left_semi")
+        running.add(order_facts(shop.limited_to(new_rows) if version else shop, orders), version)
         added = aggregate(orders.selectExpr(f"{CUSTOMER} AS buyer"), ["buyer"], {"n_added": "count(*)"})
         totals = running.table.read().join(added, F.expr(f"{CUSTOMER} <=> buyer"), "left")
-        change = "CASE coalesce(n_added, 0) WHEN 0 THEN 'idle' WHEN n_orders THEN 'new' ELSE 'bought_again' END AS change"
+        change = """CASE WHEN n_added IS NULL THEN 'idle'
+                         WHEN n_added = n_orders THEN 'new'
+                         ELSE 'bought_again' END AS change"""
         table.write(features.derive_features(totals, keep=(change,)), version)
 
     if not table.versions():

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 log = logging.getLogger(__name__)
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Small row groups, also where a row holds megabytes, keep the tasks that read them small.
+_SCRATCH_FORMAT = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -128,7 +130,7 @@ class Workspace:
     def _write(self, frame: DataFrame) -> tuple[DataFrame, str]:
         path = f"{shared_folder(self._spark)}/scratch-{uuid.uuid4().hex}"
         with _shuffles_released(self._spark):
-            frame.write.option("parquet.block.size", 16 * 2**20).parquet(path, compression="zstd")
+            frame.write.options(**_SCRATCH_FORMAT).parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path), path
 
     def keep(self, frame: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def test_a_stopped_stream_neither_loses_nor_doubles_rows(spark, tmp_path, odd_di
 
 
 @pytest.mark.parametrize(
-    "job", [orders.stream_merged_orders, orders.stream_rfm, payments.stream_payment_totals, reviews.stream_order_reviews]
+    "job",
+    [orders.stream_merged_orders, orders.stream_rfm, payments.stream_payment_totals, reviews.stream_order_reviews],
 )
 def test_before_the_first_file_a_stream_gives_an_empty_typed_table(spark, tmp_path, odd_dir, job):
     folder = Deliveries(tmp_path / "shop", "shop_orders", "order_payments", "order_reviews").deliver()
