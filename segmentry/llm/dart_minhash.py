@@ -21,6 +21,7 @@ from segmentry.functions.hashing import GOLDEN, mix
 from segmentry.llm.words import Words, gram_hashes
 
 _ELEMENT_BITS = np.uint64(48)
+_UNITS_PER_PRODUCT = 4096
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(14)])
 
 
@@ -44,6 +45,25 @@ class WeightedSets:
         overlap = np.bincount(self.owners, shared, self.n_sets)
         return overlap / (self.sizes() + other.sizes() - overlap)
 
+    def _units(self) -> tuple[np.ndarray, np.ndarray]:
+        """The set and a hash for each unit of a whole weight. Two sets overlap by the number of units they share."""
+        entry, unit = expand(self.weights)
+        return self.owners[entry], self.elements[entry] + unit.astype(np.uint64) * GOLDEN
+
+    def similarity_matrix(self, other: "WeightedSets") -> np.ndarray:
+        """The weighted Jaccard similarity of each set with each set of ``other``, for whole weights."""
+        sides = [(sets.n_sets, *sets._units()) for sets in (self, other)]
+        common, overlap = np.intersect1d(sides[0][2], sides[1][2]), np.zeros((self.n_sets, other.n_sets))
+        for first in range(0, len(common), _UNITS_PER_PRODUCT):
+            some, incidences = common[first : first + _UNITS_PER_PRODUCT], []
+            for n_sets, owners, units in sides:
+                near = np.flatnonzero((units >= some[0]) & (units <= some[-1]))
+                columns = np.searchsorted(some, units[near])
+                incidences.append(np.zeros((n_sets, len(some)), np.float32))
+                np.add.at(incidences[-1], (owners[near], columns), some[columns] == units[near])
+            overlap += incidences[0] @ incidences[1].T
+        return overlap / (self.sizes()[:, None] + other.sizes() - overlap)
+
 
 def shingle_sets(texts: pa.Array, size: int) -> WeightedSets:
     """The runs of ``size`` lower-cased words of up to 65,536 texts, weighted by how often they occur.

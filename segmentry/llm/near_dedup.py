@@ -8,7 +8,9 @@ Every link is verified on the whole texts. No bucket is capped, and none is expa
 2. Each member of a bucket is compared with the bucket's most central member. This settles a crowd of near copies at a
    cost in proportion to its size.
 3. A bucket whose other members still lie in different components may hide a link. Its members go through a prefix
-   filter, which yields every pair from different components that can reach the threshold.
+   filter, which keeps every pair from different components that can reach the threshold.
+4. Where even that leaves a crowd, as among texts that are all close to the threshold, no pair is listed. Blocks of its
+   texts are compared by matrix products, and only a spanning forest of the links leaves each task.
 """
 
 from collections.abc import Iterator
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.arrays import lists, vectors
+from segmentry.functions.graphs import component_roots
 from segmentry.llm.corpus import KEY_TYPE, kept_rows, keyed_texts
 from segmentry.llm.dart_minhash import band_keys, shingle_sets, signatures
 from segmentry.llm.words import slices
@@ -28,6 +31,11 @@ from segmentry.operators.components import connected_components
 from segmentry.operators.joins import lookup_join, skew_join
 from segmentry.sources.storage import Workspace
 
+# A text is paired with up to this many others on a shingle of its prefix. With more, it joins their crowd.
+PARTNERS_PER_SHINGLE = 32
+TEXTS_PER_BLOCK = 1024
+SHINGLES_PER_BLOCK = 500_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -38,6 +46,11 @@ class Similarity:
     n_bands: int = 24
     band_size: int = 5
 
+    @property
+    def least_share(self) -> float:
+        """The overlap of linked texts over their summed sizes, lowered a little so that rounding excludes no link."""
+        return self.threshold / (1 + self.threshold) - 1e-9
+
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's key and number as ``place``, the ``digest`` of its text and its ``buckets``."""
@@ -119,37 +132,102 @@ def _shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(split, schema)
 
 
-def _prefix_pairs(texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
-    """All pairs of nodes from different components that may reach the threshold.
+def _may_link(similarity: Similarity) -> str:
+    """Whether two prefix entries on one shingle, of which the other is of the smaller text, leave room for a link."""
+    return f"other_size <= size AND least(rest, other_rest) >= {similarity.least_share} * (size + other_size)"
+
+
+def _prefixes(texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """The shingles on which each text may first meet a text of another component that it is linked to.
 
     Shingles are ordered by the number of components that hold them. The overlap of two texts is at most the ``rest``
-    of either from their first common shingle on. So a text with much of its own meets nobody on its boilerplate.
+    of either from their first common shingle on. So a text with much of its own meets nobody on its boilerplate. The
+    smaller text of a pair must be met especially early, and ``n_early`` counts a shingle's entries that would do.
     """
-    # A little below the threshold, so that rounding never excludes a pair that lies exactly on it.
-    threshold = similarity.threshold - 1e-9
-    share = threshold / (1 + threshold)
+    share = similarity.least_share
     sets = work.store(_shingles(texts, similarity))
     held = sets.selectExpr("node", "component", "size", "inline(arrays_zip(shingle, weight))")
     spread = aggregate(held, ["shingle"], {"holders": "count(DISTINCT component)"})
     shared = lookup_join(held, work.store(spread.where("holders > 1")), "shingle", row_bytes="48")
     rest = "sum(weight) OVER (PARTITION BY node ORDER BY holders DESC, shingle DESC) AS rest"
-    prefixes = work.store(
-        shared.selectExpr("shingle", "node", "component", "size", rest).where(f"rest >= {threshold} * size")
-    )
+    entries = shared.selectExpr("shingle", "node", "component", "size", rest).where(f"rest >= {share} * (size + rest)")
+    entries = work.store(entries.selectExpr("*", f"rest >= {2 * share} * size AS is_early"))
+
+    best_case = {
+        "is_mixed": "min(component) != max(component)",
+        "n_early": "count_if(is_early)",
+        "other_size": "min(size) FILTER (WHERE is_early)",
+        "other_rest": "max(rest) FILTER (WHERE is_early)",
+    }
+    best_cases = work.store(aggregate(entries, ["shingle"], best_case).where("is_mixed AND n_early > 0"))
+    return lookup_join(entries, best_cases, "shingle").where(_may_link(similarity)).select(*entries.columns, "n_early")
+
+
+def _prefix_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that may be linked, unless they are in one component already or will be compared in their crowd."""
+    theirs = (f"{name} AS other_{name}" for name in ("component", "crowd", "size", "rest"))
+    others = prefixes.where("is_early").selectExpr("shingle", "node AS other", *theirs)
+    are_apart = "component != other_component AND (crowd = other_crowd) IS NOT TRUE"
+    pairs = skew_join(prefixes, others, "shingle").where(f"{are_apart} AND {_may_link(similarity)}")
+    return pairs.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct()
+
+
+def _crowd_blocks(prefixes: DataFrame, work: Workspace) -> DataFrame:
+    """Deal the nodes that these entries connect into blocks: ``node``, ``crowd``, ``block`` and ``n_partners``.
 
-    # The smaller text of a pair must be met even earlier. Whole components are tried before their members, so the
-    # members of one component never meet each other.
-    smaller = prefixes.where(f"rest >= {2 * share} * size").selectExpr(
-        "shingle", "node AS other", "component AS other_component", "size AS other_size", "rest AS other_rest"
+    The blocks of a crowd's largest component come last and need not meet each other.
+    """
+    anchors = work.store(aggregate(prefixes, ["shingle"], {"other": "min(node)"}))
+    ties = work.store(lookup_join(prefixes, anchors, "shingle").select("node", "other", "component", "size").distinct())
+    crowds = _components(ties).withColumnRenamed("component", "crowd")
+    members = work.store(ties.drop("other").distinct().join(crowds, "node"))
+
+    load = f"sum(greatest(1D / {TEXTS_PER_BLOCK}, size / {SHINGLES_PER_BLOCK}))"
+    layout = {
+        "largest": "max(struct(load, component)).component",
+        "n_last": "ceil(max(load))",
+        "n_first": "ceil(sum(load) - max(load))",
+    }
+    layouts = aggregate(aggregate(members, ["crowd", "component"], {"load": load}), ["crowd"], layout)
+    return lookup_join(members, work.store(layouts.where("n_first > 0")), "crowd").selectExpr(
+        "node",
+        "crowd",
+        "if(component = largest, n_first + pmod(hash(node), n_last), pmod(hash(node), n_first)) AS block",
+        "if(component = largest, n_first, n_first + n_last) AS n_partners",
     )
-    by_component = ["shingle", "other_component"]
-    best_cases = work.store(
-        aggregate(smaller, by_component, {"other_size": "min(other_size)", "other_rest": "max(other_rest)"})
+
+
+def _links_between_blocks(blocks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    def link(tile: pa.Table) -> pa.Table:
+        nodes, numbers = np.asarray(tile["node"]), np.asarray(tile["block"])
+        sides = [np.flatnonzero(numbers == number) for number in (numbers.min(), numbers.max())]
+        left, right = (
+            shingle_sets(tile["text"].take(side).combine_chunks(), similarity.shingle_words) for side in sides
+        )
+        rows, columns = np.nonzero(left.similarity_matrix(right) >= similarity.threshold)
+        roots = nodes[component_roots(len(nodes), sides[0][rows], sides[1][columns])]
+        return pa.table({"node": nodes, "other": roots}).filter(nodes != roots)
+
+    dealt = blocks.join(texts, "node").selectExpr("*", "explode(sequence(0, n_partners - 1)) AS partner")
+    tiles = dealt.selectExpr(
+        "node", "text", "block", "array(crowd, least(block, partner), greatest(block, partner)) AS tile"
     )
-    in_reach = f"other_size <= size AND least(rest, other_rest) >= {share} * (size + other_size)"
-    tried = lookup_join(prefixes, best_cases, "shingle").where(f"component != other_component AND {in_reach}")
-    pairs = skew_join(smaller, tried.drop("other_size", "other_rest"), by_component).where(in_reach)
-    return pairs.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct()
+    return tiles.groupBy("tile").applyInArrow(link, "node bigint, other bigint")
+
+
+def _hidden_links(unsettled: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """Links that connect all components which any two of the unsettled nodes connect."""
+    prefixes = _prefixes(lookup_join(texts, unsettled, "node", row_bytes="48"), similarity, work)
+    sparse, crowded = (prefixes.where(f"n_early {test} {PARTNERS_PER_SHINGLE}") for test in ("<=", ">"))
+
+    def links_of_pairs(entries: DataFrame) -> DataFrame:
+        return _verified(work.store(_prefix_pairs(entries, similarity)), texts, similarity)
+
+    if crowded.isEmpty():
+        return links_of_pairs(sparse.selectExpr("*", "bigint(NULL) AS crowd"))
+    blocks = work.store(_crowd_blocks(crowded, work))
+    links = links_of_pairs(lookup_join(sparse, blocks.select("node", "crowd"), "node", "left", row_bytes="48"))
+    return links.union(_links_between_blocks(blocks, texts, similarity))
 
 
 def _linked_components(docs: DataFrame, nodes: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
@@ -164,10 +242,8 @@ def _linked_components(docs: DataFrame, nodes: DataFrame, similarity: Similarity
     unsettled = _unsettled_nodes(members, components, work)
     if unsettled.isEmpty():
         return components
-    pairs = work.store(_prefix_pairs(lookup_join(texts, unsettled, "node", row_bytes="48"), similarity, work))
-    if pairs.isEmpty():
-        return components
-    return work.store(_components(links.union(work.store(_verified(pairs, texts, similarity)))))
+    hidden = work.store(_hidden_links(unsettled, texts, similarity, work))
+    return components if hidden.isEmpty() else work.store(_components(links.union(hidden)))
 
 
 def _decisions(docs: DataFrame, similarity: Similarity) -> DataFrame:
