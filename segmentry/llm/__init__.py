@@ -1,6 +1,6 @@
 """Preparing text corpora for training language models: extraction, filtering, deduplication and tokenisation.
 
-Operators take a frame of documents with ``doc_id`` and ``text``. Unless one says otherwise:
+Operators take a frame of documents with an integer ``doc_id`` and a ``text``. Unless one says otherwise:
 
 - a null text is an empty text, and texts of any length are processed whole;
 - a null ``doc_id`` is allowed and ranks after every other id;

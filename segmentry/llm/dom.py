@@ -14,6 +14,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Class names such as "has-comments" or "tag-social" say what an element holds, not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:has|with|no|category|tag)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # HTML elements by their part in the layout. Any other is inline and does not interrupt a block.
@@ -60,7 +62,7 @@ class Page:
 def _describe(attributes: str) -> tuple[str, bool]:
     """The words of an element's class, id and role, and whether they or its being hidden mark it as furniture."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    names = _QUALIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     words = sorted({word.lower() for word in _NAME_WORD.findall(names)})
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return ".".join(words), is_hidden or not FURNITURE_WORDS.isdisjoint(words)

@@ -82,20 +82,27 @@ def _within(parents: Sequence[int], roots: Sequence[bool]) -> list[bool]:
     return inside
 
 
+def _furniture(containers: Sequence[Container], parents: Sequence[int], titles: Sequence[int]) -> list[bool]:
+    """The branches that the markup names as something other than the article.
+
+    An article's own header, and a wrapper around the article such as <div class="sidebar-layout">, only sound like it.
+    """
+    chars = _branch_sums(parents, [node.n_chars for node in containers])
+    articles, mains = (_branch_sums(parents, [node.tag == tag for node in containers]) for tag in ("article", "main"))
+    in_article = _within(parents, [node.tag == "article" for node in containers])
+
+    def is_spared(number: int) -> bool:
+        is_about_the_article = in_article[number] or articles[number] > 0 or chars[number] > chars[0] / 2
+        return mains[number] > 0 or (titles[number] > 0 and is_about_the_article)
+
+    return _within(parents, [node.is_furniture and not is_spared(number) for number, node in enumerate(containers)])
+
+
 def _eligible(containers: Sequence[Container]) -> list[bool]:
     """Which containers the markup allows to be part of the article."""
     parents = [node.parent for node in containers]
-    chars = _branch_sums(parents, [node.n_chars for node in containers])
     titles = _branch_sums(parents, [node.has_title for node in containers])
-    marks = _branch_sums(parents, [node.tag in ("article", "main") for node in containers])
-    in_article = _within(parents, [node.tag == "article" for node in containers])
-    # An article's own header, and wrappers such as <div class="with-sidebar">, only sound like furniture.
-    spared = [
-        title > 0 and (inside or mark > 0 or size > chars[0] / 2)
-        for title, inside, mark, size in zip(titles, in_article, marks, chars)
-    ]
-    furniture = _within(parents, [node.is_furniture and not is_spared for node, is_spared in zip(containers, spared)])
-
+    furniture = _furniture(containers, parents, titles)
     chars = _branch_sums(parents, [0 if dropped else node.n_chars for node, dropped in zip(containers, furniture)])
     for tag in ("article", "main"):
         marked = [number for number, node in enumerate(containers) if node.tag == tag and chars[number]]
@@ -216,12 +223,15 @@ def _prune(nodes: list[dict], threshold: float) -> list[bool]:
         held[parents[number]] += composite * branch_sizes[number]
         is_noise[number] = composite < least and not holds_core[number]
     stays = [value >= least and not dropped for value, dropped in zip(own, _within(parents, is_noise))]
-    if _within(parents, [node["label"].startswith("article.") for node in nodes])[core]:
-        return stays
+    is_marked = _within(parents, [node["label"].startswith("article.") for node in nodes])[core]
+    return stays if is_marked else _narrowed_to_article(nodes, stays, masses, holds_core)
+
 
-    # Unless marked, the article is the smallest branch with the title and most of what matters, whatever varies
-    # around it.
-    masses = [mass * keep for mass, keep in zip(masses, stays)]
+def _narrowed_to_article(
+    nodes: list[dict], stays: list[bool], masses: list[float], holds_core: list[int]
+) -> list[bool]:
+    """An unmarked article is the smallest branch with the title and most of what matters, whatever varies around it."""
+    parents, masses = [node["parent"] for node in nodes], [mass * keep for mass, keep in zip(masses, stays)]
     titles = _branch_sums(parents, [mass > 0 and node["has_title"] for mass, node in zip(masses, nodes)])
     masses = _branch_sums(parents, masses)
     whole = (number for number in range(len(nodes)) if titles[number] == titles[0] > 0 and holds_core[number])

@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.arrays import expand
+from segmentry.functions.literals import small_table
 from segmentry.llm.corpus import whole_text
 from segmentry.llm.packed import Columns, Table, Tally, as_part, each_part, look_up, pack
 from segmentry.llm.words import Words, slices
+from segmentry.operators.joins import lookup_join
 from segmentry.sources.storage import Workspace
 
 BYTES_PER_BLOCK = 6 * 2**20
@@ -89,11 +91,14 @@ def _hashed_blocks(docs: DataFrame, trains: Column) -> DataFrame:
 def _numbered(blocks: DataFrame) -> tuple[DataFrame, int, int]:
     """Number stored blocks from 0 by one offset for each task that wrote some. Also counts blocks and tokens."""
     tasks = blocks.groupBy("task").agg(F.min("serial"), F.count("*"), F.sum("n_tokens")).collect()
-    offsets, n_blocks = [0] * (1 + max((row[0] for row in tasks), default=0)), 0
-    for task, first_serial, count, _ in sorted(tasks):
-        offsets[task], n_blocks = n_blocks - first_serial, n_blocks + count
-    offset = F.from_json(F.lit(str(offsets)), "array<bigint>")[F.col("task")]
-    return blocks.select((F.col("serial") + offset).alias("part"), "payload"), n_blocks, sum(row[3] for row in tasks)
+    offsets, n_blocks, n_tokens = [], 0, 0
+    for task, first_serial, own_blocks, own_tokens in sorted(tasks):
+        offsets.append((task, n_blocks - first_serial))
+        n_blocks, n_tokens = n_blocks + own_blocks, n_tokens + own_tokens
+    shifted = lookup_join(
+        blocks, small_table(blocks.sparkSession, offsets, "task int, shift bigint"), "task", row_bytes="48"
+    )
+    return shifted.selectExpr("serial + shift AS part", "payload"), n_blocks, n_tokens
 
 
 def _vocabulary(hashed: DataFrame, n_shards: int) -> DataFrame:
