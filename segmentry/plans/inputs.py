@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.functions.literals import literal, stack
 from segmentry.operators.features import FEATURES, customer_totals, derive_features
-from segmentry.operators.order_facts import dated_facts, latest_purchase
+from segmentry.operators.order_facts import dated_facts, dated_purchases, latest_purchase
 from segmentry.operators.points import Points
 from segmentry.operators.scaling import EQUAL_WEIGHTS, RFM_WEIGHTS, Scaled
 from segmentry.sources.schemas import CUSTOMER
@@ -76,7 +76,7 @@ def current_features(spark: SparkSession, data_dir: str) -> DataFrame:
                 f"{stored.path(FEATURE_TABLE)} has the options {options}, but {FeatureOptions()} is needed."
             )
         return table
-    return derive_features(totals_of(dated_facts(shop)))
+    return derive_features(checkpoint(customer_totals(dated_facts(shop), latest_purchase(dated_purchases(shop)))))
 
 
 def scaled_customers(spark: SparkSession, data_dir: str) -> Scaled:

@@ -43,7 +43,8 @@ def _case_sensitive(spark: SparkSession) -> SparkSession:
     """A session with the same settings in which Spark compares headers exactly."""
     strict = spark.newSession()
     for name, value in spark.conf.getAll.items() - strict.conf.getAll.items():
-        strict.conf.set(name, value)
+        if strict.conf.isModifiable(name):
+            strict.conf.set(name, value)
     strict.conf.set("spark.sql.caseSensitive", "true")
     return strict
 

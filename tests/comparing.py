@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from segmentry.definitions import definition
-from segmentry.sources.schemas import SCHEMAS
 
 
 def run_jobs(spark, jobs: Iterable[Callable], data_dir: str) -> dict[str, Future]:
@@ -26,9 +25,8 @@ def run_jobs(spark, jobs: Iterable[Callable], data_dir: str) -> dict[str, Future
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(sql))
 
 
