@@ -9,10 +9,11 @@ import base64
 import heapq
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import count, islice
+from functools import partial
+from itertools import batched, count, islice
 from pathlib import Path
 
 import duckdb
@@ -33,32 +34,44 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LONGEST_RECURSIVE_WORD = 128
 # A task forgets the words it has encoded once it knows this many.
 REMEMBERED_WORDS = 400_000
-TOKENS_PER_QUERY = 500_000
+WORDS_PER_QUERY = 40_000
+TOKENS_PER_QUERY = 100_000
 # Bounds the broadcast vocabulary.
 MAX_RANK_FILE_BYTES = 64 * 2**20
 
-# Of a word's pairs, the least value of rank, start and stop in one number is the leftmost pair of minimum rank.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# For each byte, whether some white space character begins with it in UTF-8.
+_MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r\xc2\xe1\xe2\xe3"))
+
+# A row is a token from ``start`` to ``middle``, with the ``next`` one up to ``stop`` and the rank of their merge. The
+# least value of rank and position in one number is a word's leftmost pair of minimum rank. That row goes, the rows on
+# either side take in the merged token, and only these two look up a new rank.
 CONTRACT_SQL = """
 WITH RECURSIVE tokens AS (
-    SELECT word, start, start + 1 AS stop, token, false AS settled FROM letters
+    SELECT word, start, start + 1 AS middle, start + 2 AS stop, token, next, rank, false AS settled
+    FROM letters LEFT JOIN merges ON pair = token::BIGINT * 4294967296 + next
     UNION ALL
-    SELECT word, own.start,
-           CASE WHEN own.start = best.start THEN best.stop ELSE own.stop END,
-           CASE WHEN own.start = best.start THEN best.rank ELSE own.token END,
-           best.rank IS NULL
-    FROM tokens AS own
-    LEFT JOIN (
-        SELECT word, (pair >> 32)::INTEGER AS rank, (pair >> 16 & 65535)::INTEGER AS start,
-               (pair & 65535)::INTEGER AS stop
-        FROM (
-            SELECT head.word, min(merges.rank * 4294967296 + head.start * 65536 + tail.stop) AS pair
-            FROM tokens AS head
-            JOIN tokens AS tail ON tail.word = head.word AND tail.start = head.stop
-            JOIN merges ON merges.head = head.token AND merges.tail = tail.token
-            GROUP BY head.word
-        )
-    ) AS best USING (word)
-    WHERE NOT own.settled AND own.stop IS DISTINCT FROM best.stop
+    SELECT word, start, middle, stop, token, next, CASE WHEN changed THEN merges.rank ELSE own.rank END, settled
+    FROM (
+        SELECT word, own.middle, own.rank,
+               CASE WHEN own.start = best.middle THEN best.start ELSE own.start END AS start,
+               CASE WHEN own.start = best.middle THEN best.rank ELSE token END AS token,
+               CASE WHEN own.middle = best.start THEN best.stop ELSE own.stop END AS stop,
+               CASE WHEN own.middle = best.start THEN best.rank ELSE next END AS next,
+               own.start = best.middle OR own.middle = best.start AS changed,
+               best.rank IS NULL AS settled
+        FROM tokens AS own
+        LEFT JOIN (
+            SELECT word, (least >> 24)::INTEGER AS rank, (least >> 16 & 255)::INTEGER AS start,
+                   (least >> 8 & 255)::INTEGER AS middle, (least & 255)::INTEGER AS stop
+            FROM (
+                SELECT word, min(rank::BIGINT * 16777216 + (start * 65536 + middle * 256 + stop)) AS least
+                FROM tokens WHERE rank IS NOT NULL GROUP BY word
+            )
+        ) AS best USING (word)
+        WHERE NOT own.settled AND own.start IS DISTINCT FROM best.start
+    ) AS own
+    LEFT JOIN merges ON pair = CASE WHEN changed THEN token::BIGINT * 4294967296 + next END
 )
 SELECT word, token FROM tokens WHERE settled ORDER BY word, start
 """
@@ -88,15 +101,16 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def merge_table(self) -> pa.Table:
-        """Every two tokens that together spell a third, with the rank of that one."""
+        """Every two tokens that together spell a third, as one number, with the rank of that third."""
         ranks = self.ranks
         merges = [
-            (ranks[token[:cut]], ranks[token[cut:]], rank)
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         ]
-        return pa.table(list(np.array(merges, np.int32).reshape(-1, 3).T), names=["head", "tail", "rank"])
+        pairs, merged = np.array(merges, np.int64).reshape(-1, 2).T
+        return pa.table({"pair": pairs, "rank": merged.astype(np.int32)})
 
 
 def _contract_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -123,12 +137,39 @@ def _contract_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:stop]] for start, stop in stop_of.items()]
 
 
+def _chunks(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where no match of the pattern can go across, and tell at which chunk each text begins.
+
+    Chunks repeat like words, so few of them have to be matched. With ``SPLIT_PATTERN`` a word surely ends between an
+    ASCII letter and any other ASCII character, and before the last blank of a gap. Other patterns get whole texts.
+    """
+    offsets = np.concatenate([[0], np.cumsum(np.asarray(pc.binary_length(texts)))])
+    data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
+    is_cut = np.zeros(len(data) + 1, bool)
+    if pattern == SPLIT_PATTERN:
+        is_letter = (data | 32) - np.uint8(ord("a")) < 26
+        is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
+        blanks = np.flatnonzero(data[:-1] == ord(" "))
+        is_cut[blanks[~_MAY_BEGIN_SPACE[data[blanks + 1]]]] = True
+        # What follows the last byte of a text is another text, and says nothing about it.
+        is_cut[offsets - 1] = False
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return chunks, np.searchsorted(cuts, offsets)
+
+
+def _joined(parts: pa.ListArray, firsts: np.ndarray) -> pa.ListArray:
+    """Concatenate the lists from each of ``firsts`` up to the next."""
+    return pa.ListArray.from_arrays(parts.offsets.take(firsts), parts.values)
+
+
 class _Codec:
-    """One task's database, and the words it has already encoded."""
+    """One task's database, and the chunks it has already encoded."""
 
     def __init__(self, vocabulary: Vocabulary, merges: pa.Table):
-        self.ranks = vocabulary.ranks
-        self.split = regex.compile(vocabulary.pattern).findall
+        self.ranks, self.pattern = vocabulary.ranks, vocabulary.pattern
+        self.split = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
         self.byte_tokens = np.array([self.ranks[bytes([byte])] for byte in range(256)], np.int32)
         self.database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         # Sizes inside a recursion are unknown to the optimiser, and the joins are written in their best order.
@@ -139,7 +180,10 @@ class _Codec:
         self._forget()
 
     def close(self) -> None:
+        """Give the memory back, as the worker process stays for further tasks."""
         self.database.close()
+        self._forget()
+        pa.default_memory_pool().release_unused()
 
     def _forget(self) -> None:
         self.numbers = defaultdict(count().__next__)
@@ -149,10 +193,11 @@ class _Codec:
         self.database.register(name, pa.table(columns))
         return pa.table(self.database.sql(sql))
 
-    def _contract(self, words: list[bytes]) -> pa.ListArray:
+    def _contract(self, words: Sequence[bytes]) -> pa.ListArray:
         word, start = expand(np.fromiter(map(len, words), np.int64, len(words)))
         tokens = self.byte_tokens[np.frombuffer(b"".join(words), np.uint8)]
-        letters = {"word": word.astype(np.int32), "start": start.astype(np.int32), "token": tokens}
+        following = pa.array(np.roll(tokens, -1), mask=np.roll(start, -1) == 0)
+        letters = {"word": word.astype(np.int32), "start": start.astype(np.int32), "token": tokens, "next": following}
         settled = self._query(CONTRACT_SQL, "letters", letters)
         return lists(np.asarray(settled["token"]), np.bincount(settled["word"], minlength=len(words)))
 
@@ -164,21 +209,21 @@ class _Codec:
             if word in self.ranks or len(word) > LONGEST_RECURSIVE_WORD
         }
         others = [place for place in range(len(words)) if place not in direct]
-        contracted = self._contract([words[place] for place in others])
-        both = pa.concat_arrays([pa.array(direct.values(), contracted.type), contracted])
+        contracted = map(self._contract, batched((words[place] for place in others), WORDS_PER_QUERY))
+        both = pa.concat_arrays([pa.array(direct.values(), self.encoded.type), *contracted])
         return both.take(np.argsort([*direct, *others]))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if len(self.numbers) > REMEMBERED_WORDS:
             self._forget()
-        numbered = [
-            np.fromiter(map(self.numbers.__getitem__, self.split(text)), np.int32) for text in texts.to_pylist()
-        ]
-        new_words = [word.encode() for word in islice(self.numbers, len(self.encoded), None)]
-        self.encoded = pa.concat_arrays([self.encoded, self._encode_words(new_words)])
-        by_word = self.encoded.take(np.concatenate(numbered))
-        first_words = np.concatenate([[0], np.cumsum([len(numbers) for numbers in numbered])])
-        return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
+        chunks, first_chunks = _chunks(texts, self.pattern)
+        chunks = chunks.dictionary_encode()
+        numbers = np.fromiter(map(self.numbers.__getitem__, chunks.dictionary.to_numpy(zero_copy_only=False)), np.int32)
+        new_chunks = list(map(self.split, islice(self.numbers, len(self.encoded), None)))
+        if new_chunks:
+            by_word = self._encode_words([word.encode() for words in new_chunks for word in words])
+            self.encoded = pa.concat_arrays([self.encoded, _joined(by_word, np.cumsum([0, *map(len, new_chunks)]))])
+        return _joined(self.encoded.take(numbers[chunks.indices]), first_chunks)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         tokens, texts = token_ids.flatten(), pc.list_parent_indices(token_ids)
@@ -199,7 +244,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, round_trip: bool = False)
     """``doc_id`` and ``token_ids`` for every row. A null or empty text has no tokens, and no token is special.
 
     With ``round_trip``, the same task also decodes the ids again, into the bytes ``decoded``.
+
+    To leave room for the database, this lowers the session's Arrow batches to 6 MB unless a size was chosen.
     """
+    settings = docs.sparkSession.conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, "6m"))
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, vocabulary.merge_table()))
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
