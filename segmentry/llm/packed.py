@@ -24,20 +24,34 @@ Columns = list[np.ndarray]
 
 
 def pack(columns: Columns) -> bytes:
-    """Compress columns of 64-bit integers or floats, with the bytes of equal significance side by side."""
-    header = [len(columns), *(2 * len(column) + (column.dtype.kind == "f") for column in columns)]
-    planes = b"".join(np.ascontiguousarray(column).view(np.uint8).reshape(-1, 8).T.tobytes() for column in columns)
-    return np.array(header, "<i8").tobytes() + pa.compress(planes, "zstd", asbytes=True)
+    """Compress columns of 64-bit integers or floats, with the bytes of equal significance side by side.
+
+    High bytes on which a whole column agrees are stored once, as part of its first value.
+    """
+    header, planes = [len(columns)], []
+    for column in columns:
+        bits = np.ascontiguousarray(column).view(np.uint64)
+        width = ((int(bits.min()) ^ int(bits.max())).bit_length() + 7) // 8 if len(bits) else 0
+        header += [len(bits), column.dtype.kind == "f", width, int(bits[:1].sum())]
+        planes.append(bits.view(np.uint8).reshape(-1, 8).T[:width].copy())
+    return np.array(header, np.uint64).tobytes() + pa.compress(b"".join(planes), "zstd", asbytes=True)
 
 
 def unpack(payload: bytes) -> Columns:
-    n_columns = int.from_bytes(payload[:8], "little")
-    lengths, is_float = np.divmod(np.frombuffer(payload, "<i8", n_columns, 8), 2)
-    planes = pa.decompress(memoryview(payload)[8 * (n_columns + 1) :], 8 * lengths.sum(), "zstd")
-    return [
-        column.reshape(8, -1).T.copy().view("<f8" if floats else "<i8").ravel()
-        for column, floats in zip(np.split(np.frombuffer(planes, np.uint8), 8 * np.cumsum(lengths)[:-1]), is_float)
-    ]
+    header = np.frombuffer(payload, np.uint64, 4 * int.from_bytes(payload[:8], "little"), 8).reshape(-1, 4)
+    planes = pa.decompress(memoryview(payload)[8 + header.nbytes :], int(header[:, 0] @ header[:, 2]), "zstd")
+    planes, columns = np.frombuffer(planes, np.uint8), []
+    for length, is_float, width, first in header.tolist():
+        bits = np.full(length, first, np.uint64)
+        for byte in range(width):
+            bits.view(np.uint8)[byte::8], planes = planes[:length], planes[length:]
+        columns.append(bits.view(np.float64 if is_float else np.int64))
+    return columns
+
+
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    """Numbers of parts in the smallest type that holds them, in which a stable sort takes linear time."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
 
 
 def as_part(part: int, columns: Columns) -> pa.Table:
@@ -81,7 +95,7 @@ class _Route:
     @staticmethod
     def _split(columns: Columns, stride: int) -> pa.Table:
         targets, sources = columns[:2]
-        bundles = list(groups(targets // stride))
+        bundles = list(groups(_narrow(targets // stride)))
         relays = [bundle * stride + sources[0] % stride for bundle, _ in bundles]
         payloads = [pack([column[entries] for column in columns]) for _, entries in bundles]
         return pa.table({"part": pa.array(relays, pa.int64()), "payload": pa.array(payloads, pa.binary())})
@@ -109,6 +123,12 @@ def _codes(keys: Columns) -> np.ndarray:
 def distinct(keys: Columns) -> tuple[Columns, np.ndarray]:
     """The distinct keys in ascending order, and the place of each given key among them."""
     codes = _codes(keys)
+    if len(keys) == 1 and len(codes) and 0 <= codes.min() <= codes.max() < 8 * len(codes):
+        is_used = np.zeros(codes.max() + 1, bool)
+        is_used[codes] = True
+        used, places = np.flatnonzero(is_used), np.empty(len(is_used), np.int32)
+        places[used] = np.arange(len(used))
+        return [used], places[codes]
     order = np.argsort(codes)
     firsts, places = run_starts(codes[order]), np.empty(len(codes), np.int64)
     places[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(codes)))
@@ -193,8 +213,9 @@ def look_up(
             _, shards, *values = answer or [np.empty(0, kind) for kind in (int, int, *value_types)]
             keys, places = distinct(keys_of(columns))
             # Answers carry no keys: each shard's are in the order in which it was asked.
+            sent, received = (np.argsort(_narrow(order), kind="stable") for order in (_shards(keys, n_shards), shards))
             arrivals = np.empty(len(shards), np.int64)
-            arrivals[np.argsort(_shards(keys, n_shards), kind="stable")] = np.argsort(shards, kind="stable")
+            arrivals[sent] = received
             yield [column[arrivals][places] for column in values]
 
     def apply(part: int, columns: Columns, *answers: Columns) -> pa.Table:

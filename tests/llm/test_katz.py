@@ -105,6 +105,13 @@ def test_every_context_sums_to_one_and_a_model_scores_other_documents(spark, sam
     assert_same_scores(found, [(doc_id, False, *plain.describe(text)) for doc_id, text in others])
 
 
+def test_packing_keeps_every_bit():
+    integers = [[], [7] * 5, [255, 256], [-1, 0, 1], [-(2**63), 2**63 - 1], [2**40 + 3, 2**40 + 900]]
+    columns = [*(np.array(values, np.int64) for values in integers), np.array([0.1, -0.0, np.inf])]
+    unpacked = packed.unpack(packed.pack(columns))
+    assert [(column.dtype, column.tobytes()) for column in unpacked] == [(own.dtype, own.tobytes()) for own in columns]
+
+
 def test_keys_too_large_for_one_number_are_still_told_apart():
     keys, places = packed.distinct([np.array([2**62, 5, 2**62, 5]), np.array([7, 2**62, 7, 3])])
     assert [column.tolist() for column in keys] == [[5, 5, 2**62], [3, 2**62, 7]] and places.tolist() == [2, 1, 2, 0]
