@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from segmentry.functions.arrays import groups, matrix
+from segmentry.functions.literals import is_one_of
 from segmentry.sources.storage import checkpoint
 
 # With more partitions than this, partial sums are combined by tasks before they are fetched.
@@ -46,6 +47,11 @@ class Points:
     def only(self, set_id: int) -> "Points":
         return Points(self.frame.where(f"set_id = {set_id}"), {set_id: self.sizes.get(set_id, 0)}, self.dimensions)
 
+    def among(self, set_ids: Sequence[int]) -> "Points":
+        """Those of the listed sets that have points."""
+        sizes = {set_id: size for set_id, size in self.sizes.items() if set_id in set_ids}
+        return Points(self.frame.where(is_one_of("set_id", sizes)), sizes, self.dimensions)
+
     def repeated(self, set_ids: Sequence[int]) -> "Points":
         """A single set once for each of the ids, to try several parameters at a time."""
         copies = self.frame.selectExpr(f"explode(array({', '.join(map(str, set_ids))})) AS set_id", "id", "vec")
