@@ -17,6 +17,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 # Class names such as "has-comments" or "tag-social" say what an element holds, not what it is.
 _QUALIFIER = re.compile(r"(?<!\S)(?:has|with|no|category|tag)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses numbers of thousands of digits, and eight are enough to tell that a reference lies beyond Unicode.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # HTML elements by their part in the layout. Any other is inline and does not interrupt a block.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote caption figcaption summary address".split())
@@ -77,7 +79,7 @@ class _Reader:
 
     def text(self, text: str) -> None:
         if not self.stack[-1][2]:
-            self.pieces.append(unescape(text))
+            self.pieces.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text))
             if self.in_link:
                 self.n_link_chars += len(self.pieces[-1].strip())
 
