@@ -3,9 +3,11 @@
 import numpy as np
 
 from segmentry.operators import silhouette
+from segmentry.session import side_by_side
+from segmentry.sources import storage
 from tests import brute_force
 from tests.brute_force import as_points
-from tests.footprints import shuffled_bytes
+from tests.footprints import intermediate_tables, shuffled_bytes
 
 
 def uniform(n: int, dimensions: int) -> np.ndarray:
@@ -20,3 +22,23 @@ def test_no_shuffle_of_exact_silhouettes_grows_with_the_number_of_blocks(spark,
         found = silhouette.silhouettes(points).toPandas().sort_values("id")
     np.testing.assert_allclose(found.silhouette, brute_force.silhouettes(spots, labels), atol=1e-11)
     assert max(sizes) < 15 * spots.nbytes
+
+
+def test_mean_silhouettes_leave_no_table_behind(spark):
+    spots, before = uniform(90, 3), intermediate_tables(spark)
+    means = silhouette.mean_silhouettes(as_points(spark, spots).frame.selectExpr("*", "array(int(id) % 3) AS labels"))
+    np.testing.assert_allclose(means[0, 0], brute_force.silhouettes(spots, np.arange(90) % 3).mean())
+    assert intermediate_tables(spark) <= before
+
+
+def test_a_step_removes_its_own_tables_and_no_others(spark):
+    earlier = storage.checkpoint(spark.range(5))
+    before = intermediate_tables(spark)
+
+    def twice():
+        one, other = side_by_side(spark, lambda: storage.checkpoint(earlier), lambda: storage.scratch_table(earlier))
+        return one.union(other)
+
+    result = storage.result_only(spark, twice)
+    assert len(intermediate_tables(spark) - before) == 1
+    assert (earlier.count(), result.count()) == (5, 10)
