@@ -10,11 +10,15 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from segmentry.functions.literals import literal
+from segmentry.functions.arrays import groups
+from segmentry.functions.literals import is_one_of
 from segmentry.operators.features import FEATURES
-from segmentry.operators.segment_model import SegmentModel, centre_distances, score_by
+from segmentry.operators.scaling import IS_COMPLETE
+from segmentry.operators.segment_model import SegmentModel
 
 
 class Review(NamedTuple):
@@ -53,17 +57,27 @@ def _overlaps(history: DataFrame, models: Mapping[int, SegmentModel]) -> dict[tu
     Centres that are equally near are all listed, because renumbering a model changes which of them wins.
     """
     places = range(max(len(model.centres) for model in models.values()))
-    unscaled = history.selectExpr("months", *FEATURES, f"struct({', '.join(FEATURES)}) AS unscaled")
-    under_earlier = (
-        score_by(unscaled, models, "months")
-        .selectExpr("months", "segment", "unscaled.*", f"explode({literal(list(models))}) AS model_months")
-        .where("model_months < months")
-    )
-    bits = " + ".join(f"if(squared[{place}] = array_min(squared), {1 << place}, 0)" for place in places)
-    keys = ["months", "model_months", "segment"]
-    marked = centre_distances(under_earlier, models, "model_months").selectExpr(*keys, f"{bits} AS nearest")
+    keys = ["months", "model_months", "segment", "nearest"]
+
+    def count_month(months: int, features: np.ndarray) -> Iterator[np.ndarray]:
+        segments = models[months].squared_distances(features).argmin(axis=0)
+        for earlier in (other for other in models if other < months):
+            squared = models[earlier].squared_distances(features)
+            bits = (1 << np.arange(len(squared))) @ (squared == squared.min(axis=0))
+            codes, counts = np.unique(bits * len(places) + segments, return_counts=True)
+            yield np.array(np.broadcast_arrays(months, earlier, codes % len(places), codes // len(places), counts))
+
+    def count_batches(batches):
+        for batch in batches:
+            features = np.array([np.asarray(batch[name]) for name in FEATURES])
+            by_month = groups(np.asarray(batch["months"]))
+            if parts := [part for months, rows in by_month for part in count_month(months, features.take(rows, 1))]:
+                yield pa.record_batch(list(np.hstack(parts)), names=[*keys, "count"])
+
+    complete = history.where(IS_COMPLETE).where(is_one_of("months", models)).select("months", *FEATURES)
+    counted = complete.mapInArrow(count_batches, ", ".join(f"{name} bigint" for name in (*keys, "count")))
     found = defaultdict(list)
-    for months, model_months, segment, nearest, count in marked.groupBy(*keys, "nearest").count().collect():
+    for months, model_months, segment, nearest, count in counted.groupBy(*keys).sum("count").collect():
         found[months, model_months].append(([place for place in places if nearest >> place & 1], segment, count))
     return found
 

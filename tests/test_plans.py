@@ -2,9 +2,14 @@
 
 import re
 
+import numpy as np
+
+from segmentry.operators.features import FEATURES
 from segmentry.operators.merge import merge_orders
 from segmentry.operators.neighbours import NeighbourSearch
 from segmentry.operators.order_facts import TOP_PRICE, dated_facts
+from segmentry.operators.scaling import RFM_WEIGHTS, Ranges, apply_ranges
+from segmentry.operators.segment_model import SegmentModel, score_by
 from segmentry.plans.marketing import repeat_customers
 from segmentry.sources.shop import Shop
 from tests.brute_force import as_points, cloud
@@ -45,3 +50,20 @@ def test_a_crowd_of_equal_points_enlarges_no_cell(spark, tiny_tasks):
     cells = NeighbourSearch.prepare(as_points(spark, cloud(n=1500)), 5).cells.rows
     loads = cells.selectExpr("cell", "size(members) AS members").groupBy("cell").sum("members").collect()
     assert max(load for _, load in loads) < 1500 / 10
+
+
+def test_scoring_by_a_year_of_models_stays_within_what_the_jvm_compiles(spark, capsys):
+    random, longest_compiled_method = np.random.default_rng(0), 8000
+    models = {
+        months: SegmentModel(Ranges([-0.1 * months] * 11, [1.5] * 11), RFM_WEIGHTS, random.uniform(size=(5, 11)))
+        for months in range(13)
+    }
+    values = (f"abs(sin(id * {place + 1})) AS {name}" for place, name in enumerate(FEATURES))
+    features = spark.range(130).selectExpr("int(id % 13) AS months", *values)
+    scored = score_by(features, models, "months")
+    scored.explain("codegen")
+    apply_ranges(features, {months: model.ranges for months, model in models.items()}, "months").explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < longest_compiled_method
+    for months in (0, 7):
+        in_month = f"months = {months}"
+        assert scored.where(in_month).collect() == models[months].score(features.where(in_month)).collect()
