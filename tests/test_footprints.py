@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from segmentry.operators import silhouette
+from segmentry.operators import embedding, silhouette
 from segmentry.session import side_by_side
 from segmentry.sources import storage
 from tests import brute_force
@@ -42,3 +42,16 @@ def test_a_step_removes_its_own_tables_and_no_others(spark):
     result = storage.result_only(spark, twice)
     assert len(intermediate_tables(spark) - before) == 1
     assert (earlier.count(), result.count()) == (5, 10)
+
+
+def test_the_passes_of_a_map_do_not_shuffle_its_links(spark, monkeypatch):
+    n_points, n_passes, perplexity = 1000, 6, 100
+    monkeypatch.setattr(embedding, "PHASES", ((n_passes, 4.0, 0.5),))
+    monkeypatch.setattr(embedding, "POINTS_PER_CELL", 600)
+    tables = spark.catalog.listTables()
+    with shuffled_bytes(spark) as sizes:
+        placed = embedding.tsne_map(as_points(spark, uniform(n_points, 3)), {0: perplexity}).toPandas()
+    assert len(placed.drop_duplicates(["x", "y"])) == n_points
+    affinity_bytes = 4 * n_points * 2 * perplexity
+    assert sum(sizes) < n_passes * affinity_bytes
+    assert spark.catalog.listTables() == tables
