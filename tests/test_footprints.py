@@ -3,6 +3,8 @@
 import numpy as np
 
 from segmentry.operators import embedding, silhouette
+from segmentry.plans.comparison import MODELS, fit_three_models
+from segmentry.plans.inputs import PLAIN
 from segmentry.session import side_by_side
 from segmentry.sources import storage
 from tests import brute_force
@@ -55,3 +57,10 @@ def test_the_passes_of_a_map_do_not_shuffle_its_links(spark, monkeypatch):
     affinity_bytes = 4 * n_points * 2 * perplexity
     assert sum(sizes) < n_passes * affinity_bytes
     assert spark.catalog.listTables() == tables
+
+
+def test_fitted_models_leave_only_the_points_and_their_labels_behind(spark):
+    before = intermediate_tables(spark)
+    labels = fit_three_models(as_points(spark, uniform(80, 3)), {0: PLAIN}).labels
+    assert len(intermediate_tables(spark) - before) <= 1 + len(MODELS)
+    assert labels.distinct().count() == 80 * len(MODELS)
