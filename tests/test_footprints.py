@@ -2,7 +2,9 @@
 
 import numpy as np
 
+from segmentry.functions.arrays import matrix
 from segmentry.operators import embedding, silhouette
+from segmentry.operators.cells import by_cell
 from segmentry.plans import study
 from segmentry.plans.comparison import MODELS, fit_three_models
 from segmentry.plans.inputs import PLAIN
@@ -80,3 +82,20 @@ def test_a_large_study_holds_the_intermediate_tables_of_one_part_at_a_time(spark
         monkeypatch.setattr(study._Study, name, part)
     study.segmentation_study(spark, odd_dir, str(tmp_path))
     assert held == [1, 1, 1] and intermediate_tables(spark) <= before
+
+
+def test_rows_reach_many_cells_whole_in_a_fraction_of_a_plain_shuffle(spark):
+    n_rows, n_cells = 120_000, 16
+    rows = spark.range(0, n_rows, 1, 2).selectExpr(f"int(id % {n_cells}) AS cell", "id", "array(id % 7, id % 5) AS vec")
+
+    def add_up(residents, visitors):
+        seen = sum(np.asarray(batch["id"]).sum() for batch in visitors)
+        yield {"cell": residents["cell"][:1], "own": matrix(residents["vec"]).sum(), "seen": seen}
+
+    with shuffled_bytes(spark) as plain:
+        rows.unionByName(rows.drop("vec"), True).repartition(n_cells, "cell").write.save(format="noop", mode="append")
+    with shuffled_bytes(spark) as packed:
+        found = by_cell(rows, rows.drop("vec"), add_up, "cell int, own bigint, seen bigint", n_cells).collect()
+    ids = np.arange(n_rows).reshape(-1, n_cells)
+    assert sorted(found) == list(zip(range(n_cells), (ids % 7 + ids % 5).sum(axis=0), ids.sum(axis=0)))
+    assert sum(packed) < sum(plain) * 0.6
