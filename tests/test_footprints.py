@@ -4,7 +4,9 @@ import numpy as np
 
 from segmentry.functions.arrays import matrix
 from segmentry.operators import embedding, silhouette
+from segmentry.operators.agglomerative import agglomerate
 from segmentry.operators.cells import by_cell
+from segmentry.operators.graph import NeighbourGraph
 from segmentry.plans import study
 from segmentry.plans.comparison import MODELS, fit_three_models
 from segmentry.plans.inputs import PLAIN
@@ -99,3 +101,12 @@ def test_rows_reach_many_cells_whole_in_a_fraction_of_a_plain_shuffle(spark):
     ids = np.arange(n_rows).reshape(-1, n_cells)
     assert sorted(found) == list(zip(range(n_cells), (ids % 7 + ids % 5).sum(axis=0), ids.sum(axis=0)))
     assert sum(packed) < sum(plain) * 0.6
+
+
+def test_merging_shuffles_less_than_the_lengths_of_the_links_would_take(spark):
+    n_points, n_neighbours = 1500, 60
+    graph = NeighbourGraph.build(as_points(spark, uniform(n_points, 3)), n_neighbours)
+    with shuffled_bytes(spark) as sizes:
+        segments = agglomerate(graph, "ward", {0: 3}).segments().toPandas().segment
+    assert (len(segments), segments.nunique()) == (n_points, 3)
+    assert sum(sizes) < 8 * n_points * n_neighbours
