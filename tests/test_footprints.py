@@ -7,6 +7,7 @@ from segmentry.operators import embedding, silhouette
 from segmentry.operators.agglomerative import agglomerate
 from segmentry.operators.cells import by_cell
 from segmentry.operators.graph import NeighbourGraph
+from segmentry.operators.segment_silhouette import segment_silhouettes
 from segmentry.plans import study
 from segmentry.plans.comparison import MODELS, fit_three_models
 from segmentry.plans.inputs import PLAIN
@@ -110,3 +111,15 @@ def test_merging_shuffles_less_than_the_lengths_of_the_links_would_take(spark):
         segments = agglomerate(graph, "ward", {0: 3}).segments().toPandas().segment
     assert (len(segments), segments.nunique()) == (n_points, 3)
     assert sum(sizes) < 8 * n_points * n_neighbours
+
+
+def test_segments_of_any_size_are_rated_over_several_waves_of_bounded_shuffles(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "LARGEST_BLOCK", 25)
+    counts = np.array([700, 1, 1, *[3] * 60, 420, 30, 268])
+    spots, labels = uniform(counts.sum(), 11), np.repeat(np.arange(len(counts)), counts)
+    rows = list(zip(spots.tolist(), labels.tolist(), counts[labels].tolist()))
+    with shuffled_bytes(spark) as sizes:
+        found = segment_silhouettes(spark.createDataFrame(rows, "vec array<double>, segment long, size long")).collect()
+    expected = np.bincount(labels, brute_force.silhouettes(spots, labels)) / counts
+    np.testing.assert_allclose([mean for _, mean in sorted(found)], expected, atol=1e-11)
+    assert max(sizes) < 15 * spots.nbytes
