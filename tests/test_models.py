@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from segmentry.operators import embedding
+from segmentry.operators import embedding, kmeans
 from segmentry.operators import points as point_sets
 from segmentry.operators.kmeans import assign, fit_kmeans, fit_per_set
 from segmentry.operators.mixture import fit_mixtures, memberships
@@ -140,3 +140,11 @@ def test_a_map_laid_out_in_many_cells_keeps_neighbourhoods(spark, monkeypatch):
     assert (planted[on_map] == planted[:, None]).mean() > 0.99
     assert np.mean([np.isin(shown, true).mean() for shown, true in zip(on_map, in_space)]) > 0.8
     np.testing.assert_allclose(placed[0], placed[1], atol=1e-3)
+
+
+def test_stacked_starts_place_points_like_single_ones_despite_ties_and_close_centres():
+    spots = np.random.default_rng(0).integers(0, 5, (20_000, 2)).astype(float)
+    stack = np.array([[[0, 0], [2, 0], [4, 4]], [[0.3, 0.1], [2.2, 3.9], [3.7, 1]], [[1, 1 + 1e-9], [1, 1], [4, 0.1]]])
+    members = kmeans._members(np.column_stack([spots, np.ones(len(spots))]), stack)
+    for centres, found in zip(stack, members):
+        assert np.array_equal(found, np.arange(3)[:, None] == kmeans.nearest_centre(spots, centres))
