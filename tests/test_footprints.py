@@ -7,6 +7,7 @@ from segmentry.operators import embedding, silhouette
 from segmentry.operators.agglomerative import agglomerate
 from segmentry.operators.cells import by_cell
 from segmentry.operators.graph import NeighbourGraph
+from segmentry.operators.points import Points, repeated_passes
 from segmentry.operators.segment_silhouette import segment_silhouettes
 from segmentry.plans import study
 from segmentry.plans.comparison import MODELS, fit_three_models
@@ -123,3 +124,10 @@ def test_segments_of_any_size_are_rated_over_several_waves_of_bounded_shuffles(s
     expected = np.bincount(labels, brute_force.silhouettes(spots, labels)) / counts
     np.testing.assert_allclose([mean for _, mean in sorted(found)], expected, atol=1e-11)
     assert max(sizes) < 15 * spots.nbytes
+
+
+def test_finely_mixed_sets_are_scanned_in_large_blocks(spark):
+    frame = spark.range(0, 13 * 5000, 1, 1).selectExpr("int(id % 13) AS set_id", "id", "array(double(id % 13)) AS vec")
+    with repeated_passes(Points(frame, dict.fromkeys(range(13), 5000), 1)) as scan:
+        found = scan([(set_id, None) for set_id in range(13)], lambda _, spots, __: [np.array([1, spots.sum()])])
+    assert np.array(found).tolist() == [[1, 5000 * set_id] for set_id in range(13)]
