@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.functions.literals import small_table
 from segmentry.operators.aggregates import aggregate
-from segmentry.operators.cells import Cells
-from segmentry.operators.density import NOISE, approximate_dbscan, dbscan, label_sites
+from segmentry.operators.density import NOISE, approximate_dbscan, dbscan, sweep_radii
 from segmentry.plans.inputs import MIN_POINTS, PLAIN, WEIGHTED, customer_points
 from segmentry.sources.schemas import CUSTOMER
 from segmentry.sources.storage import checkpoint
@@ -30,8 +29,8 @@ def dbscan_radius_sweep(
     spark: SparkSession, data_dir: str, *, hundredths: Sequence[int] = (15, 20, 25, 30, 35)
 ) -> DataFrame:
     """Show how segments and noise on the weighted features change with the radius."""
-    points = customer_points(spark, data_dir, WEIGHTED).repeated(hundredths)
-    labels = label_sites(Cells.of_distinct(points), {radius: radius / 100 for radius in hundredths}, MIN_POINTS)
+    points = customer_points(spark, data_dir, WEIGHTED)
+    labels = sweep_radii(points, {radius: radius / 100 for radius in hundredths}, MIN_POINTS)
     roles = {f"n_{role}": f"sum(if(role = '{role}', weight, 0))" for role in ("core", "border", "noise")}
     measures = {
         "n_segments": f"count_if(segment != {NOISE})",

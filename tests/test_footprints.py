@@ -1,9 +1,11 @@
 """Disk, memory and traffic that decide whether a job fits on large inputs, measured on small ones."""
 
+from collections import Counter
+
 import numpy as np
 
 from segmentry.functions.arrays import matrix
-from segmentry.operators import embedding, silhouette
+from segmentry.operators import density, embedding, silhouette
 from segmentry.operators.agglomerative import agglomerate
 from segmentry.operators.cells import by_cell
 from segmentry.operators.graph import NeighbourGraph
@@ -131,3 +133,20 @@ def test_finely_mixed_sets_are_scanned_in_large_blocks(spark):
     with repeated_passes(Points(frame, dict.fromkeys(range(13), 5000), 1)) as scan:
         found = scan([(set_id, None) for set_id in range(13)], lambda _, spots, __: [np.array([1, spots.sum()])])
     assert np.array(found).tolist() == [[1, 5000 * set_id] for set_id in range(13)]
+
+
+def test_several_radii_share_one_search_and_keep_their_own_segments(spark, tiny_tasks, monkeypatch):
+    spots, radii = brute_force.cloud(5), {7: 0.07, 15: 0.15, 30: 0.3}
+    halo, searched = density.halo, []
+
+    def watched_halo(cells, *more, **options):
+        searched.append(cells.rows.count())
+        return halo(cells, *more, **options)
+
+    monkeypatch.setattr(density, "halo", watched_halo)
+    sites = density.sweep_radii(as_points(spark, spots), radii, 6).toPandas()
+    assert searched == [len(np.unique(spots, axis=0))]
+    for key, radius in radii.items():
+        found = sites[sites.set_id == key].groupby(["segment", "role"]).weight.sum().to_dict()
+        segments, is_core = brute_force.dbscan(spots, radius, 6)
+        assert found == Counter(zip(segments, np.select([is_core, segments >= 0], ["core", "border"], "noise")))
