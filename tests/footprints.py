@@ -1,9 +1,10 @@
-"""What a job moves between its tasks and leaves on disk."""
+"""What a job holds in memory, moves between its tasks and leaves on disk."""
 
 import json
 import tempfile
+import tracemalloc
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import urlparse
@@ -41,3 +42,12 @@ def shuffled_bytes(spark) -> Iterator[list[int]]:
         if "Task Metrics" in event:
             by_stage[event["Stage ID"]] += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
     sizes += by_stage.values()
+
+
+def peak_memory(step: Callable) -> tuple[object, int]:
+    """The step's result, and the most bytes that it had allocated at any time."""
+    tracemalloc.start()
+    try:
+        return step(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 
 from segmentry.functions.arrays import matrix
-from segmentry.operators import density, embedding, silhouette
+from segmentry.operators import density, embedding, mixture, silhouette
 from segmentry.operators.agglomerative import agglomerate
 from segmentry.operators.cells import by_cell
 from segmentry.operators.graph import NeighbourGraph
@@ -19,7 +19,7 @@ from segmentry.sources import storage
 from segmentry.sources.shop import Shop
 from tests import brute_force
 from tests.brute_force import as_points
-from tests.footprints import intermediate_tables, shuffled_bytes
+from tests.footprints import intermediate_tables, peak_memory, shuffled_bytes
 
 
 def uniform(n: int, dimensions: int) -> np.ndarray:
@@ -150,3 +150,16 @@ def test_several_radii_share_one_search_and_keep_their_own_segments(spark, tiny_
         found = sites[sites.set_id == key].groupby(["segment", "role"]).weight.sum().to_dict()
         segments, is_core = brute_force.dbscan(spots, radius, 6)
         assert found == Counter(zip(segments, np.select([is_core, segments >= 0], ["core", "border"], "noise")))
+
+
+def test_the_expectation_step_works_in_short_runs_of_points():
+    spots = uniform(40_000, 11)
+    mixtures = [
+        mixture.Mixture(np.ones(k) / k, spots[first : first + k], np.array([np.eye(11)] * k))
+        for first, k in enumerate([3, 2, 3])
+    ]
+    summaries, peak = peak_memory(lambda: list(mixture._summarise(mixtures, spots, None)))
+    assert peak < spots.nbytes * 2
+    for fit, summary in zip(mixtures, summaries, strict=True):
+        shares, log_density = fit.score(spots)
+        np.testing.assert_allclose(summary, np.r_[log_density.sum(), (mixture._monomials(spots) @ shares).T.ravel()])
