@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 
 from segmentry.functions.arrays import matrix
+from segmentry.functions.graphs import Links, merge_ward
 from segmentry.operators import density, embedding, mixture, silhouette
 from segmentry.operators.agglomerative import agglomerate
 from segmentry.operators.cells import by_cell
@@ -163,3 +164,13 @@ def test_the_expectation_step_works_in_short_runs_of_points():
     for fit, summary in zip(mixtures, summaries, strict=True):
         shares, log_density = fit.score(spots)
         np.testing.assert_allclose(summary, np.r_[log_density.sum(), (mixture._monomials(spots) @ shares).T.ravel()])
+
+
+def test_ward_merging_holds_no_coordinates_per_link():
+    n, spots = 3000, uniform(3000, 11)
+    a, b = np.repeat(np.arange(n), 60), np.random.default_rng(0).integers(n, size=60 * n)
+    (merges, _), peak = peak_memory(
+        lambda: merge_ward(spots.copy(), np.ones(n, int), np.ones(n, bool), Links(a, b, np.empty(0)), 1)
+    )
+    np.testing.assert_allclose(sum(merge.height**2 / 2 for merge in merges), n * spots.var(axis=0).sum())
+    assert peak < len(a) * 2 * spots[0].nbytes
