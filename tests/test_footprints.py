@@ -1,5 +1,6 @@
 """Disk, memory and traffic that decide whether a job fits on large inputs, measured on small ones."""
 
+import hashlib
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ from segmentry.functions.graphs import Links, merge_ward
 from segmentry.operators import density, embedding, mixture, silhouette
 from segmentry.operators.agglomerative import agglomerate
 from segmentry.operators.cells import by_cell
-from segmentry.operators.graph import NeighbourGraph
+from segmentry.operators.graph import NeighbourGraph, symmetric_weights
 from segmentry.operators.points import Points, repeated_passes
 from segmentry.operators.segment_silhouette import segment_silhouettes
 from segmentry.plans import study
@@ -174,3 +175,17 @@ def test_ward_merging_holds_no_coordinates_per_link():
     )
     np.testing.assert_allclose(sum(merge.height**2 / 2 for merge in merges), n * spots.var(axis=0).sum())
     assert peak < len(a) * 2 * spots[0].nbytes
+
+
+def test_links_are_made_symmetric_without_shuffling_an_id_for_each(spark):
+    spots, n_neighbours, id_bytes = np.vstack([uniform(900, 3), np.full((100, 3), 0.5)]), 60, 32
+    ids = np.sort([hashlib.md5(str(number).encode()).hexdigest() for number in range(len(spots))])
+    rows = [(0, name, vec) for name, vec in zip(ids.tolist(), spots.tolist())]
+    points = Points(spark.createDataFrame(rows, "set_id int, id string, vec array<double>"), {0: len(rows)}, 3)
+    with shuffled_bytes(spark) as sizes:
+        found = symmetric_weights(points, n_neighbours).toPandas().sort_values(["src", "dst"])
+    chosen = np.zeros((len(spots), len(spots)))
+    np.put_along_axis(chosen, brute_force.nearest_others(spots, n_neighbours), 0.5, axis=1)
+    src, dst = np.nonzero(weights := chosen + chosen.T)
+    assert list(zip(found.src, found.dst, found.weight)) == list(zip(ids[src], ids[dst], weights[src, dst]))
+    assert max(sizes) < len(spots) * n_neighbours * id_bytes / 4
